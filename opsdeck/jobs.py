@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import timesheets, tracker
+from .plans import crm, subscriptions, timesheets, tracker
+from .sources.views import replace_view
 from .sources.tables import Tables
 
 
@@ -103,3 +104,84 @@ def team_issues(spark: SparkSession, root: str, team_key: str = "CORE") -> DataF
 def issue_cycle_throughput(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return tracker.issue_cycle_throughput(t.tracker_issues, t.tracker_teams)
+
+
+# ---- CRM -------------------------------------------------------------------
+
+def crm_values_exploded(spark: SparkSession, root: str) -> DataFrame:
+    return crm.crm_values_exploded(Tables(spark, root).crm_record_values)
+
+
+def crm_email_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the e-mail view as ``crm_email_addresses`` for later SQL."""
+    df = crm.crm_email_addresses(Tables(spark, root).crm_record_values)
+    return replace_view(df, "crm_email_addresses")
+
+
+def crm_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the company view as ``crm_companies`` for later SQL."""
+    df = crm.crm_companies(Tables(spark, root).crm_record_values)
+    return replace_view(df, "crm_companies")
+
+
+def crm_attribute_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return crm.crm_attribute_pivot(Tables(spark, root).crm_record_values)
+
+
+def crm_domain_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return crm.crm_domain_conflicts(Tables(spark, root).crm_record_values)
+
+
+def crm_shared_domains(spark: SparkSession, root: str) -> DataFrame:
+    return crm.crm_shared_domains(Tables(spark, root).crm_record_values)
+
+
+def crm_shared_emails(spark: SparkSession, root: str) -> DataFrame:
+    return crm.crm_shared_emails(Tables(spark, root).crm_record_values)
+
+
+def crm_value_parse_errors(spark: SparkSession, root: str) -> DataFrame:
+    return crm.crm_value_parse_errors(Tables(spark, root).crm_record_values)
+
+
+def top_email_domains(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return crm.top_email_domains(Tables(spark, root).crm_record_values, k)
+
+
+def account_link_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return crm.account_link_conflicts(Tables(spark, root).account_links)
+
+
+# ---- billing ---------------------------------------------------------------
+
+def latest_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return subscriptions.latest_subscriptions(Tables(spark, root).subscription_history)
+
+
+def active_subscriptions_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return subscriptions.active_subscriptions_as_of(Tables(spark, root).subscription_history, as_of)
+
+
+def subscription_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return subscriptions.subscription_status_changes(Tables(spark, root).subscription_history)
+
+
+def resolve_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return subscriptions.resolve_accounts(t.subscription_history, t.crm_record_values, t.account_links)
+
+
+def unmatched_subscriptions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = Tables(spark, root)
+    return subscriptions.unmatched_subscriptions(t.subscription_history, t.crm_record_values, t.account_links,
+                                                 as_of)
+
+
+def points_tracker(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = Tables(spark, root)
+    return subscriptions.points_tracker(t.subscription_history, t.crm_record_values, t.account_links,
+                                        t.tracker_issues, t.tracker_teams, as_of)
+
+
+def points_usage_vs_allowance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return subscriptions.points_usage_vs_allowance(points_tracker(spark, root, as_of))
