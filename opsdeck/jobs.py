@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import crm, subscriptions, timesheets, tracker
+from .plans import automation, crm, subscriptions, timesheets, tracker, workspace
+from .session import shared_work_dir
+from .sources.csv import write_csv
+from .sources.pages import read_envelopes
 from .sources.views import replace_view
 from .sources.tables import Tables
 
@@ -185,3 +188,90 @@ def points_tracker(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def points_usage_vs_allowance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return subscriptions.points_usage_vs_allowance(points_tracker(spark, root, as_of))
+
+
+# ---- workspace pages -------------------------------------------------------
+
+def _envelopes(spark: SparkSession, root: str) -> DataFrame:
+    return read_envelopes(spark, f"{root.rstrip('/')}/page_envelopes.parquet")
+
+
+def _export(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    write_csv(df, f"{shared_work_dir(spark)}/exports/{name}")
+    return df
+
+
+def page_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the distinct page table to the work folder and returns it."""
+    path = f"{shared_work_dir(spark)}/tables/page_rows"
+    workspace.page_rows(_envelopes(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def collection_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
+    return workspace.collection_fetch_summary(_envelopes(spark, root))
+
+
+def page_properties_long(spark: SparkSession, root: str) -> DataFrame:
+    return workspace.page_properties_long(_envelopes(spark, root))
+
+
+def page_property_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return workspace.page_property_catalog(_envelopes(spark, root))
+
+
+def export_companies(spark: SparkSession, root: str) -> DataFrame:
+    return _export(spark, workspace.export_companies(_envelopes(spark, root)), "companies")
+
+
+def export_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return _export(spark, workspace.export_invoices(_envelopes(spark, root)), "invoices")
+
+
+def export_contact_emails(spark: SparkSession, root: str) -> DataFrame:
+    return _export(spark, workspace.export_contact_emails(_envelopes(spark, root)), "contact_emails")
+
+
+def export_meetings(spark: SparkSession, root: str) -> DataFrame:
+    return _export(spark, workspace.export_meetings(_envelopes(spark, root)), "meetings")
+
+
+def export_tasks(spark: SparkSession, root: str) -> DataFrame:
+    return _export(spark, workspace.export_tasks(_envelopes(spark, root)), "tasks")
+
+
+def task_page_issue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return workspace.task_page_issue_reconciliation(_envelopes(spark, root), Tables(spark, root).tracker_issues)
+
+
+def contact_email_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    emails = crm.crm_email_addresses(Tables(spark, root).crm_record_values)
+    return workspace.contact_email_reconciliation(_envelopes(spark, root), emails)
+
+
+def backfill_title_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the plan as CSV (before anything is sent) and returns it."""
+    return _export(spark, workspace.backfill_title_plan(_envelopes(spark, root)), "backfill_title_plan")
+
+
+def cover_update_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the plan as CSV (before anything is sent) and returns it."""
+    return _export(spark, workspace.cover_update_plan(_envelopes(spark, root)), "cover_update_plan")
+
+
+# ---- automation exports ----------------------------------------------------
+
+def automation_roots(spark: SparkSession, root: str) -> DataFrame:
+    return automation.automation_roots(Tables(spark, root).automation_exports)
+
+
+def automation_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return automation.automation_nodes(Tables(spark, root).automation_exports)
+
+
+def automation_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """Also writes the invalid files' names to a quarantine table."""
+    exports = Tables(spark, root).automation_exports
+    automation.invalid_export_files(exports).write.mode("overwrite").parquet(
+        f"{shared_work_dir(spark)}/quarantine/automation_exports")
+    return automation.automation_export_files(exports)
