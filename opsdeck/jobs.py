@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import automation, crm, subscriptions, timesheets, tracker, workspace
+from .plans import automation, contracts, crm, subscriptions, timesheets, tracker, workspace
 from .session import shared_work_dir
 from .sources.csv import write_csv
 from .sources.pages import read_envelopes
@@ -275,3 +275,29 @@ def automation_export_files(spark: SparkSession, root: str) -> DataFrame:
     automation.invalid_export_files(exports).write.mode("overwrite").parquet(
         f"{shared_work_dir(spark)}/quarantine/automation_exports")
     return automation.automation_export_files(exports)
+
+
+# ---- contracts -------------------------------------------------------------
+
+def billing_periods(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.billing_periods(Tables(spark, root).contracts)
+
+
+def amortization_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.amortization_schedule(Tables(spark, root).contracts)
+
+
+def contract_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Also writes the rejected contracts to a quarantine table."""
+    c = Tables(spark, root).contracts
+    contracts.with_validation_reason(c).where("reason IS NOT NULL").write.mode("overwrite").parquet(
+        f"{shared_work_dir(spark)}/quarantine/contracts")
+    return contracts.contract_validation(c)
+
+
+def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.revenue_by_month(Tables(spark, root).contracts)
+
+
+def deferred_revenue_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return contracts.deferred_revenue_as_of(Tables(spark, root).contracts, as_of)
