@@ -1,4 +1,4 @@
--- Prorated first period, equal later periods, rounding remainder in the last (cents, half-even).
+-- Prorated first_cents period, equal later periods, rounding remainder in the last (cents, half-even).
 WITH c AS (SELECT DISTINCT ON (id) * FROM contracts ORDER BY id),
 ok AS (SELECT * FROM c WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date > start_date),
 m AS (
@@ -29,16 +29,16 @@ n AS (
 ), s1 AS (SELECT *, floor(t / n) AS q1, t - n * floor(t / n) AS r1 FROM n),
 s2 AS (SELECT *, CASE WHEN 2 * r1 > n OR (2 * r1 = n AND abs(q1) % 2 = 1) THEN q1 + 1 ELSE q1 END AS monthly FROM s1),
 s3 AS (SELECT *, floor(monthly * d1 / d2) AS q2, monthly * d1 - d2 * floor(monthly * d1 / d2) AS r2 FROM s2),
-s4 AS (SELECT *, CASE WHEN 2 * r2 > d2 OR (2 * r2 = d2 AND abs(q2) % 2 = 1) THEN q2 + 1 ELSE q2 END AS first FROM s3),
-s5 AS (SELECT *, floor((t - first) / (n - 1)) AS q3, (t - first) - (n - 1) * floor((t - first) / (n - 1)) AS r3 FROM s4 WHERE n > 1),
-s6 AS (SELECT *, CASE WHEN 2 * r3 > n - 1 OR (2 * r3 = n - 1 AND abs(q3) % 2 = 1) THEN q3 + 1 ELSE q3 END AS full FROM s5),
+s4 AS (SELECT *, CASE WHEN 2 * r2 > d2 OR (2 * r2 = d2 AND abs(q2) % 2 = 1) THEN q2 + 1 ELSE q2 END AS first_cents FROM s3),
+s5 AS (SELECT *, floor((t - first_cents) / (n - 1)) AS q3, (t - first_cents) - (n - 1) * floor((t - first_cents) / (n - 1)) AS r3 FROM s4 WHERE n > 1),
+s6 AS (SELECT *, CASE WHEN 2 * r3 > n - 1 OR (2 * r3 = n - 1 AND abs(q3) % 2 = 1) THEN q3 + 1 ELSE q3 END AS full_cents FROM s5),
 cents AS (
-    SELECT id, n, t, NULL AS first, NULL AS full FROM n WHERE n = 1
-    UNION ALL SELECT id, n, t, first, full FROM s6
+    SELECT id, n, t, NULL AS first_cents, NULL AS full_cents FROM n WHERE n = 1
+    UNION ALL SELECT id, n, t, first_cents, full_cents FROM s6
 ), amounts AS (
     SELECT p.id AS contract_id, p.currency, p.total_amount, p.period_no, p.period_start, p.period_end,
-           CAST(CASE WHEN c.n = 1 THEN c.t WHEN p.period_no = 1 THEN c.first WHEN p.period_no = c.n
-                     THEN c.t - c.first - c.full * (c.n - 2) ELSE c.full END / 100 AS DECIMAL(18,2)) AS amount
+           CAST(CASE WHEN c.n = 1 THEN c.t WHEN p.period_no = 1 THEN c.first_cents WHEN p.period_no = c.n
+                     THEN c.t - c.first_cents - c.full_cents * (c.n - 2) ELSE c.full_cents END / 100 AS DECIMAL(18,2)) AS amount
     FROM periods p JOIN cents c ON c.id = p.id
 )
 SELECT contract_id, period_no, period_start, period_end, amount FROM amounts
