@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import automation, contracts, crm, subscriptions, timesheets, tracker, workspace
+from .plans import automation, contracts, crm, hierarchy, subscriptions, timesheets, tracker, workspace
 from .session import shared_work_dir
 from .sources.csv import write_csv
 from .sources.pages import read_envelopes
@@ -301,3 +301,13 @@ def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def deferred_revenue_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return contracts.deferred_revenue_as_of(Tables(spark, root).contracts, as_of)
+
+
+# ---- graphs ----------------------------------------------------------------
+
+def issue_tree_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchy.issue_tree_rollup(Tables(spark, root).tracker_issues)
+
+
+def crm_company_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchy.crm_company_clusters(Tables(spark, root).crm_record_values)
