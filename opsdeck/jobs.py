@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import automation, contracts, crm, hierarchy, subscriptions, timesheets, tracker, workspace
+from .plans import automation, contracts, crm, hierarchy, quality, subscriptions, timesheets, tracker, workspace
 from .session import shared_work_dir
 from .sources.csv import write_csv
 from .sources.pages import read_envelopes
@@ -311,3 +311,25 @@ def issue_tree_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def crm_company_clusters(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.crm_company_clusters(Tables(spark, root).crm_record_values)
+
+
+# ---- data quality ----------------------------------------------------------
+
+FLAT_TABLES = ["time_entries", "work_tasks", "work_clients", "tracker_issues", "issue_attachments",
+               "subscription_history", "crm_record_values", "account_links", "contracts"]
+
+
+def dangling_references(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.dangling_references(t.time_entries, t.work_tasks, t.work_clients, t.tracker_issues,
+                                       t.tracker_teams, t.issue_attachments, t.account_links)
+
+
+def version_ties(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.version_ties(t.time_entries, t.work_tasks, t.work_clients, t.subscription_history)
+
+
+def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.duplicate_row_report({name: t[name] for name in FLAT_TABLES})
