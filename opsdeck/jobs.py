@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import automation, contracts, crm, hierarchy, quality, subscriptions, timesheets, tracker, workspace
+from .plans import automation, contracts, crm, hierarchy, merges, quality, subscriptions, timesheets, tracker, workspace
 from .session import shared_work_dir
 from .sources.csv import write_csv
 from .sources.pages import read_envelopes
 from .sources.views import replace_view
+from .streaming import jobs as streaming
 from .sources.tables import Tables
 
 
@@ -333,3 +334,55 @@ def version_ties(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return quality.duplicate_row_report({name: t[name] for name in FLAT_TABLES})
+
+
+# ---- incremental upkeep ----------------------------------------------------
+
+def _table_path(root: str, name: str) -> tuple[str, str]:
+    """Stream source for one table: the folder and the table's file pattern."""
+    return root.rstrip("/"), f"{name}.parquet"
+
+
+def _work(spark: SparkSession, name: str, root: str) -> str:
+    """Per-job folder below the shared work folder, one per source folder."""
+    import hashlib
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+    return f"{shared_work_dir(spark)}/{name}/{tag}"
+
+
+def time_entries_merge(spark: SparkSession, root: str) -> DataFrame:
+    return merges.time_entries_merge(spark, Tables(spark, root).time_entries, _work(spark, "time_entries_merge", root))
+
+
+def issues_merge(spark: SparkSession, root: str) -> DataFrame:
+    return merges.issues_merge(spark, Tables(spark, root).tracker_issues, _work(spark, "issues_merge", root))
+
+
+def stream_current_time_entries(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_current_time_entries(spark, _table_path(root, "time_entries"),
+                                                 _work(spark, "stream_current_time_entries", root))
+
+
+def stream_daily_client_hours(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_daily_client_hours(spark, _table_path(root, "time_entries"),
+                                               _work(spark, "stream_daily_client_hours", root))
+
+
+def stream_slack_links(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_slack_links(spark, _table_path(root, "issue_attachments"),
+                                        _work(spark, "stream_slack_links", root))
+
+
+def stream_crm_email_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_crm_email_addresses(spark, _table_path(root, "crm_record_values"),
+                                                _work(spark, "stream_crm_email_addresses", root))
+
+
+def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_page_ingest(spark, _table_path(root, "page_envelopes"),
+                                        _work(spark, "stream_page_ingest", root))
+
+
+def stream_automation_roots(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.stream_automation_roots(spark, _table_path(root, "automation_exports"),
+                                             _work(spark, "stream_automation_roots", root))

@@ -30,7 +30,11 @@ def _first_rich_text(name: str) -> Column:
 
 def page_rows(envelopes: DataFrame) -> DataFrame:
     """One row per distinct page with its summary columns (archived kept)."""
-    pages = distinct_pages(envelopes)
+    return page_rows_from_pages(distinct_pages(envelopes))
+
+
+def page_rows_from_pages(pages: DataFrame) -> DataFrame:
+    """Summary columns of page rows (collection_id, collection_kind, page_id, page)."""
     return pages.select(
         "collection_id", "collection_kind", "page_id", F.col("page.created_time").alias("created_time"),
         F.col("page.last_edited_time").alias("last_edited_time"), F.col("page.archived").alias("archived"),
