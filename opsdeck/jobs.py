@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import automation, contracts, crm, hierarchy, merges, quality, subscriptions, timesheets, tracker, workspace
+from .plans import automation, contracts, crm, estimates, hierarchy, merges, quality, subscriptions, timesheets, tracker, workspace
 from .session import shared_work_dir
 from .sources.csv import write_csv
 from .sources.pages import read_envelopes
@@ -386,3 +386,13 @@ def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_automation_roots(spark: SparkSession, root: str) -> DataFrame:
     return streaming.stream_automation_roots(spark, _table_path(root, "automation_exports"),
                                              _work(spark, "stream_automation_roots", root))
+
+
+# ---- estimates -------------------------------------------------------------
+
+def issue_estimate_model(spark: SparkSession, root: str) -> DataFrame:
+    """Also stores the held-out evaluation next to the predictions."""
+    t = Tables(spark, root)
+    estimates.evaluate_estimates(t.tracker_issues).write.mode("overwrite").parquet(
+        f"{_work(spark, 'issue_estimate_model', root)}/evaluation")
+    return estimates.issue_estimate_model(t.tracker_issues)
