@@ -25,6 +25,25 @@ def newest_first(*cols: str) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in cols]
 
 
+# Content columns used, after the version columns, to break ties between rows
+# that carry the same version stamps but differ: any of them is a valid
+# latest version, and a fixed choice keeps results stable across runs.
+TIE_BREAK = {
+    "time_entries": ["task_id", "client_id", "user_id", "spent_date", "hours", "rounded_hours", "is_billable",
+                     "notes", "external_reference", DELETED],
+    "work_tasks": ["name", "billable_by_default", "default_hourly_rate", DELETED],
+    "work_clients": ["name", "currency", "is_active", "address", DELETED],
+    "tracker_issues": ["updated_at", "identifier", "title", "description", "url", "team_id", "state_id", "cycle_id",
+                       "project_id", "parent_id", "estimate", "priority", "priority_label", "created_at",
+                       "started_at", "completed_at", "due_date", DELETED],
+}
+
+
+def tie_break(table: str) -> list[Column]:
+    """The fixed tie-break ordering for a replicated table (descending, NULL last)."""
+    return newest_first(*TIE_BREAK[table])
+
+
 def live_rows(df: DataFrame, flag: str = DELETED) -> DataFrame:
     """Rows whose soft-delete flag is false; NULL and true are both dropped.
 

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.merge import VersionedMerge
-from ..operators.versions import SYNCED, newest_first
+from ..operators.versions import SYNCED, newest_first, tie_break
 from .timesheets import ENTRY_COLUMNS
 from .tracker import ISSUE_COLUMNS
 
 
 def time_entry_store(spark: SparkSession, path: str) -> VersionedMerge:
     """Per id, the row with greatest updated_at (NULL lowest), then sync time."""
-    return VersionedMerge(spark, path, ["id"], newest_first("updated_at", SYNCED))
+    return VersionedMerge(spark, path, ["id"], newest_first("updated_at", SYNCED) + tie_break("time_entries"))
 
 
 def issue_store(spark: SparkSession, path: str) -> VersionedMerge:
     """Per id, the latest delivered row (sync time, then updated_at)."""
-    return VersionedMerge(spark, path, ["id"], newest_first(SYNCED, "updated_at"))
+    return VersionedMerge(spark, path, ["id"], newest_first(SYNCED) + tie_break("tracker_issues"))
 
 
 def batch_ids_by_sync_year(rows: DataFrame) -> list[str]:

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start, utc_date, week_start
 from ..functions.json import is_valid_json, json_scalar
 from ..operators.versions import (SYNCED, latest_per_key, live_rows, newest_first,
-                                  numbered_versions, value_runs)
+                                  numbered_versions, tie_break, value_runs)
 from .tracker import live_issues, team_states
 
 ENTRY_COLUMNS = ["id", "task_id", "client_id", "user_id", "spent_date", "hours", "rounded_hours",
                  "is_billable", "notes", "external_reference", "updated_at"]
 
-def version_order():
-    """Newest version first: updated_at, then sync time, NULL lowest."""
-    return newest_first("updated_at", SYNCED)
+def version_order(table: str = "time_entries"):
+    """Newest version first: updated_at, then sync time, NULL lowest; then a
+    fixed tie-break over the content columns."""
+    return newest_first("updated_at", SYNCED) + tie_break(table)
 
 
 def current_time_entries(time_entries: DataFrame) -> DataFrame:
@@ -28,13 +29,13 @@ def current_time_entries(time_entries: DataFrame) -> DataFrame:
 
 def current_tasks(work_tasks: DataFrame) -> DataFrame:
     """Newest live version of every task; names kept as stored."""
-    return latest_per_key(live_rows(work_tasks), ["id"], version_order()).select(
+    return latest_per_key(live_rows(work_tasks), ["id"], version_order("work_tasks")).select(
         "id", "name", "billable_by_default", "default_hourly_rate", "updated_at")
 
 
 def current_clients(work_clients: DataFrame) -> DataFrame:
     """Newest version of every client, deleted or not (``deleted`` reports it)."""
-    return latest_per_key(work_clients, ["id"], version_order()).select(
+    return latest_per_key(work_clients, ["id"], version_order("work_clients")).select(
         "id", "name", "currency", "is_active", "updated_at", F.col("_fivetran_deleted").alias("deleted"))
 
 
@@ -49,9 +50,7 @@ def hours_spent(time_entries: DataFrame, work_tasks: DataFrame, work_clients: Da
     """
     tasks = current_tasks(work_tasks).select(F.col("id").alias("task_id"), F.col("name").alias("task"))
     clients = current_clients(work_clients).select(F.col("id").alias("client_id"), F.col("name").alias("client"))
-    entries = (live_rows(time_entries)
-               .select("id", "task_id", "client_id", "rounded_hours", "external_reference", "updated_at", SYNCED)
-               .join(tasks, "task_id").join(clients, "client_id"))
+    entries = live_rows(time_entries).join(tasks, "task_id").join(clients, "client_id")
     entries = latest_per_key(entries, ["id"], version_order()).withColumn(
         "linear_identifier", json_scalar("external_reference", "$.id"))
     issues = live_rows(tracker_issues).select(

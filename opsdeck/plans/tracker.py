@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
-from ..operators.versions import SYNCED, latest_per_key, live_rows, newest_first
+from ..operators.versions import SYNCED, latest_per_key, live_rows, newest_first, tie_break
 
 ISSUE_COLUMNS = ["id", "identifier", "title", "team_id", "state_id", "cycle_id", "project_id", "parent_id",
                  "estimate", "priority", "created_at", "started_at", "completed_at", "due_date"]
 
 def issue_version_order():
     """Latest delivery first: sync time, then updated_at, NULL lowest."""
-    return newest_first(SYNCED, "updated_at")
+    return newest_first(SYNCED) + tie_break("tracker_issues")
 
 
 def live_issues(tracker_issues: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def issue_export(tracker_issues: DataFrame, tracker_teams: DataFrame, issue_atta
         F.col("issue_id").alias("id"), "slack_link", "slack_created_at")
     joined = (issues.join(teams, "team_id").join(states, "state_id").join(cycles, "cycle_id", "left")
               .join(links, "id", "left"))
-    ranked = latest_per_key(joined, ["id"], newest_first("slack_created_at", "slack_link", SYNCED))
+    ranked = latest_per_key(joined, ["id"], newest_first("slack_created_at", "slack_link", SYNCED)
+                            + tie_break("tracker_issues"))
     return ranked.select(
         F.col("id").alias("issue_id"), "identifier", "title", "description", "created_at", "started_at",
         "completed_at", "team_key", "team_id", "status", "status_type", "cycle_id", "estimate",
