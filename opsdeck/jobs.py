@@ -396,3 +396,13 @@ def issue_estimate_model(spark: SparkSession, root: str) -> DataFrame:
     estimates.evaluate_estimates(t.tracker_issues).write.mode("overwrite").parquet(
         f"{_work(spark, 'issue_estimate_model', root)}/evaluation")
     return estimates.issue_estimate_model(t.tracker_issues)
+
+
+def project_update(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = Tables(spark, root)
+    return subscriptions.project_update(t.subscription_history, t.crm_record_values, t.account_links,
+                                        t.tracker_issues, t.tracker_teams, as_of)
+
+
+def points_by_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return subscriptions.points_by_status(project_update(spark, root, as_of))

@@ -36,3 +36,19 @@ def join_latest_child(parent: DataFrame, child: DataFrame, parent_key: str, chil
     """
     newest = latest_per_key(child, [child_key], order)
     return parent.join(newest, parent[parent_key] == newest[child_key], "left")
+
+
+def join_in_period(periods: DataFrame, items: DataFrame, on: str, at: Column, start: str, end: str,
+                   or_else: Column | None = None) -> DataFrame:
+    """Range join: same ``on`` key, and the item's date ``at`` lies in the period
+    (both ends inclusive) **or** ``or_else`` holds.
+
+    The key keeps it an equi-join (hash or sort-merge on ``on``); the period
+    test is a residual condition, so no cross product is ever formed.  A union
+    of two joins would count an item matching both tests twice.
+    """
+    joined = periods.join(items, on)
+    cond = at.between(F.col(start), F.col(end))
+    if or_else is not None:
+        cond = cond | or_else
+    return joined.where(cond)

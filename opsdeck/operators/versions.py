@@ -77,3 +77,8 @@ def value_runs(df: DataFrame, key: str, order: Sequence[Column], value: str) ->
     return df.withColumn("_changed", changed.cast("int")).withColumn(
         "run_no", F.sum("_changed").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     ).drop("_changed")
+
+
+def active_as_of(df: DataFrame, start: Column, end: Column, as_of: Column) -> DataFrame:
+    """Rows whose period contains ``as_of``, both ends inclusive, compared by day."""
+    return df.where(as_of.between(start, end))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_of_date, utc_date
 from ..functions.json import json_scalar
-from ..operators.versions import SYNCED, latest_per_key, newest_first
+from ..operators.joins import join_in_period
+from ..operators.versions import SYNCED, active_as_of, latest_per_key, newest_first
 from .crm import crm_companies, crm_email_addresses
 from .tracker import team_states
 
@@ -28,9 +29,12 @@ def latest_with_items(subscription_history: DataFrame) -> DataFrame:
 
 
 def _active(latest: DataFrame, as_of) -> DataFrame:
-    day = as_of_date(as_of)
-    return latest.where((F.col("status") == "active")
-                        & day.between(utc_date("current_period_start"), utc_date("current_period_end")))
+    """Latest versions that are active and whose current period holds ``as_of``.
+
+    The status test comes after choosing the latest version, so a canceled
+    newest version hides an older active one."""
+    active = latest.where(F.col("status") == "active")
+    return active_as_of(active, utc_date("current_period_start"), utc_date("current_period_end"), as_of_date(as_of))
 
 
 def active_subscriptions_as_of(subscription_history: DataFrame, as_of=None) -> DataFrame:
@@ -130,9 +134,8 @@ def points_tracker(subscription_history: DataFrame, record_values: DataFrame, ac
         F.col("project_id").alias("linear_project_id"), "state_id", "identifier", "url", "title", "estimate",
         "created_at", "started_at", "completed_at").join(states, "state_id")
     activity = utc_date(F.coalesce("completed_at", "started_at", "created_at"))
-    joined = accounts.join(issues, "linear_project_id").where(
-        activity.between(F.col("current_period_start"), F.col("current_period_end"))
-        | (F.col("state_type") == "started"))
+    joined = join_in_period(accounts, issues, "linear_project_id", activity, "current_period_start",
+                            "current_period_end", or_else=F.col("state_type") == "started")
     return joined.select(
         "company_name", "company_id", "linear_customer_id", "linear_project_id", "current_period_start",
         "current_period_end", "monthly_points", F.col("identifier").alias("linear_issue_identifier"),
@@ -151,3 +154,37 @@ def points_usage_vs_allowance(points: DataFrame) -> DataFrame:
                        F.col("monthly_points").try_cast("bigint"))
     return per.select(*keys, "issues", "points_used", allowance.alias("allowance")).withColumn(
         "over_allowance", F.when(F.col("allowance").isNotNull(), F.col("points_used") > F.col("allowance")))
+
+
+def project_update(subscription_history: DataFrame, record_values: DataFrame, account_links: DataFrame,
+                   tracker_issues: DataFrame, tracker_teams: DataFrame, as_of=None) -> DataFrame:
+    """The points tracker as a status report with display names, sorted by
+    status (NULL first) and then points (largest first).
+
+    It picks each subscription's latest version by ``_fivetran_start`` (then
+    sync time) rather than by ``created``.  Subscription items select nothing
+    but still filter and multiply rows, as in the tracker.
+    """
+    latest = latest_per_key(subscription_history, ["id"], newest_first("_fivetran_start", SYNCED))
+    subs = _active(latest, as_of).select(
+        "customer_email", utc_date("current_period_start").alias("current_period_start"),
+        utc_date("current_period_end").alias("current_period_end"), F.explode("items").alias("item"))
+    emails = crm_email_addresses(record_values).select(F.col("email_address").alias("customer_email"), "domain")
+    links = account_links.select(F.col("attio_company_id").alias("company_id"), "linear_project_id")
+    accounts = subs.join(emails, "customer_email").join(crm_companies(record_values), "domain").join(links, "company_id")
+    states = team_states(tracker_teams).select("state_id", "state_name", "state_type")
+    issues = tracker_issues.select(F.col("project_id").alias("linear_project_id"), "state_id", "identifier",
+                                   "estimate", "created_at", "started_at", "completed_at").join(states, "state_id")
+    activity = utc_date(F.coalesce("completed_at", "started_at", "created_at"))
+    joined = join_in_period(accounts, issues, "linear_project_id", activity, "current_period_start",
+                            "current_period_end", or_else=F.col("state_type") == "started")
+    report = joined.select(
+        F.col("identifier").alias("Linear Issue ID"), F.col("state_name").alias("Issue Status"),
+        F.col("estimate").alias("Points Assigned"), utc_date("created_at").alias("Created At"),
+        utc_date("started_at").alias("Started At"), utc_date("completed_at").alias("Completed At"))
+    return report.orderBy(F.col("`Issue Status`").asc_nulls_first(), F.col("`Points Assigned`").desc_nulls_last())
+
+
+def points_by_status(report: DataFrame) -> DataFrame:
+    """Points per status over the status report; copies count, as in the report."""
+    return report.groupBy("Issue Status").agg(F.sum("Points Assigned").alias("Points Assigned"))

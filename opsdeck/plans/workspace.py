@@ -9,25 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import blank, first_fragment_text, first_text, non_blank, prefixed_id
+from ..functions.text import backfill_candidates, blank, first_text, non_blank, prefixed_id
 from ..operators.reshape import unpivot_non_blank
-from ..sources.pages import delivered_pages, distinct_pages, page_property
+from ..sources.pages import delivered_pages, distinct_pages, flatten_properties, read_pages
 from .tracker import live_issues
 
 
 
-def _prop(name: str) -> Column:
-    return page_property(F.col("page"), name)
-
-
-def _first_title(name: str) -> Column:
-    return first_fragment_text(_prop(name).getField("title"))
-
-
-def _first_rich_text(name: str) -> Column:
-    return first_fragment_text(_prop(name).getField("rich_text"))
-
-
 def page_rows(envelopes: DataFrame) -> DataFrame:
     """One row per distinct page with its summary columns (archived kept)."""
     return page_rows_from_pages(distinct_pages(envelopes))
@@ -93,55 +81,47 @@ def page_property_catalog(envelopes: DataFrame) -> DataFrame:
 
 def export_companies(envelopes: DataFrame) -> DataFrame:
     """Company name, website and prefixed company number per page."""
-    pages = delivered_pages(envelopes, "companies")
-    return pages.select(F.col("page.id").alias("page_id"), _first_title("Company Name").alias("name"),
-                        _prop("Website").getField("url").alias("url"),
-                        prefixed_id("COM-", _prop("ID").getField("unique_id").getField("number")).alias("company_id"))
+    flat = flatten_properties(read_pages(envelopes, "companies"), {
+        "name": ("Company Name", "title"), "url": ("Website", "url"), "_number": ("ID", "unique_id.number")})
+    return flat.select("page_id", "name", "url", prefixed_id("COM-", "_number").alias("company_id"))
 
 
 def export_invoices(envelopes: DataFrame) -> DataFrame:
     """Invoice number (first title fragment) per page."""
-    pages = delivered_pages(envelopes, "invoices")
-    return pages.select(F.col("page.id").alias("page_id"), _first_title("Invoice Number").alias("invoice_number"))
+    return flatten_properties(read_pages(envelopes, "invoices"), {"invoice_number": ("Invoice Number", "title")})
 
 
-def contact_email_columns(pages: DataFrame) -> DataFrame:
-    return pages.select(F.col("page.id").alias("page_id"),
-                        _prop("Primary Email").getField("email").alias("primary"),
-                        _prop("Secondary Email").getField("email").alias("secondary"))
+CONTACT_EMAILS = {"primary": ("Primary Email", "email"), "secondary": ("Secondary Email", "email")}
 
 
 def export_contact_emails(envelopes: DataFrame) -> DataFrame:
     """Primary and secondary e-mails in long form; blank values dropped, none trimmed."""
-    wide = contact_email_columns(delivered_pages(envelopes, "contacts"))
+    wide = flatten_properties(read_pages(envelopes, "contacts"), CONTACT_EMAILS)
     return unpivot_non_blank(wide, ["page_id"], {"primary": "Primary", "secondary": "Secondary"},
                              "email_type", "email")
 
 
 def export_meetings(envelopes: DataFrame) -> DataFrame:
     """Calendar event id and raw date range for pages that carry an event id."""
-    pages = delivered_pages(envelopes, "meetings")
-    out = pages.select(F.col("page.id").alias("page_id"),
-                       _first_rich_text("Google Calendar Event ID").alias("event_id"),
-                       _prop("Date").getField("date").getField("start").alias("start_date"),
-                       _prop("Date").getField("date").getField("end").alias("end_date"))
-    return out.where(F.col("event_id").isNotNull())
+    flat = flatten_properties(read_pages(envelopes, "meetings"), {
+        "event_id": ("Google Calendar Event ID", "rich_text"), "start_date": ("Date", "date.start"),
+        "end_date": ("Date", "date.end")})
+    return flat.where(F.col("event_id").isNotNull())
+
+
+TASK_REFERENCES = {"identifier": ("Issue Identifier", "rich_text"), "issue_id": ("Issue ID", "rich_text")}
 
 
 def export_tasks(envelopes: DataFrame) -> DataFrame:
     """Tracker issue identifier and id text per task page, unfiltered."""
-    pages = delivered_pages(envelopes, "tasks")
-    return pages.select(F.col("page.id").alias("page_id"), _first_rich_text("Issue Identifier").alias("identifier"),
-                        _first_rich_text("Issue ID").alias("issue_id"))
+    return flatten_properties(read_pages(envelopes, "tasks"), TASK_REFERENCES)
 
 
 # ---- reconciliations -------------------------------------------------------
 
 def task_page_issue_reconciliation(envelopes: DataFrame, tracker_issues: DataFrame) -> DataFrame:
     """Check each distinct task page's tracker reference against live issues."""
-    pages = distinct_pages(envelopes, "tasks").select(
-        "page_id", _first_rich_text("Issue Identifier").alias("identifier"),
-        _first_rich_text("Issue ID").alias("issue_id"))
+    pages = flatten_properties(distinct_pages(envelopes, "tasks"), TASK_REFERENCES)
     live = live_issues(tracker_issues)
     known = live.select(F.col("identifier").alias("_ident")).distinct().withColumn("_known", F.lit(True))
     pairs = live.select(F.col("identifier").alias("_ident2"), F.col("id").cast("string").alias("_id_text")
@@ -165,7 +145,7 @@ def folded(c: Column | str) -> Column:
 
 def contact_email_reconciliation(envelopes: DataFrame, crm_emails: DataFrame) -> DataFrame:
     """Each distinct contact page e-mail checked against CRM addresses."""
-    wide = contact_email_columns(distinct_pages(envelopes, "contacts"))
+    wide = flatten_properties(distinct_pages(envelopes, "contacts"), CONTACT_EMAILS)
     emails = unpivot_non_blank(wide, ["page_id"], {"primary": "Primary", "secondary": "Secondary"},
                                "email_type", "email")
     crm = crm_emails.where(F.col("email_address").isNotNull())
@@ -197,9 +177,9 @@ def cover_patch(url: Column) -> Column:
 def backfill_title_plan(envelopes: DataFrame, kind: str = "books", target: str = "Name",
                         source: str = "bookTitle") -> DataFrame:
     """Pages whose name is blank and whose book title is not, with the update body."""
-    pages = distinct_pages(envelopes, kind).select(
-        "page_id", _first_title(target).alias("current_name"), first_text(_prop(source)).alias("book_title"))
-    plan = pages.where(blank("current_name") & non_blank("book_title"))
+    pages = flatten_properties(distinct_pages(envelopes, kind), {
+        "current_name": (target, "title"), "book_title": (source, "text")})
+    plan = backfill_candidates(pages, "current_name", "book_title")
     return plan.select("page_id", "current_name", "book_title", title_patch(target, F.col("book_title")).alias("patch"))
 
 
@@ -208,8 +188,7 @@ def cover_update_plan(envelopes: DataFrame, kind: str = "books", source: str = "
 
     Existing covers are not compared, so a page already showing the URL is
     planned again (the update is idempotent)."""
-    pages = distinct_pages(envelopes, kind).select(
-        "page_id", _prop(source).getField("url").alias("cover_url"),
-        F.col("page.cover.external.url").alias("current_cover_url"))
+    pages = flatten_properties(distinct_pages(envelopes, kind), {"cover_url": (source, "url")},
+                               keep=["page.cover.external.url"]).withColumnRenamed("url", "current_cover_url")
     plan = pages.where(non_blank("cover_url"))
     return plan.select("page_id", "cover_url", "current_cover_url", cover_patch(F.col("cover_url")).alias("patch"))

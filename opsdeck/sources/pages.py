@@ -50,3 +50,40 @@ def page_property(page: Column | str, name: str) -> Column:
     """The property struct called ``name`` (exact key), NULL when absent."""
     p = F.col(page) if isinstance(page, str) else page
     return F.try_element_at(p.getField("properties"), F.lit(name))
+
+
+def read_pages(envelopes: DataFrame, kind: str | None = None) -> DataFrame:
+    """Stored envelopes to one row per delivered page (the whole-database read)."""
+    return delivered_pages(envelopes, kind)
+
+
+# Property extractors for ``flatten_properties``: kind -> Column from the property struct.
+_EXTRACT = {
+    "title": lambda p: F.get(p.getField("title"), 0).getField("plain_text"),
+    "rich_text": lambda p: F.get(p.getField("rich_text"), 0).getField("plain_text"),
+    "text": lambda p: F.when(F.size(p.getField("rich_text")) > 0,
+                             F.get(p.getField("rich_text"), 0).getField("plain_text"))
+    .when(F.size(p.getField("title")) > 0, F.get(p.getField("title"), 0).getField("plain_text")),
+    "url": lambda p: p.getField("url"),
+    "email": lambda p: p.getField("email"),
+    "number": lambda p: p.getField("number"),
+    "date.start": lambda p: p.getField("date").getField("start"),
+    "date.end": lambda p: p.getField("date").getField("end"),
+    "unique_id.number": lambda p: p.getField("unique_id").getField("number"),
+}
+
+
+def flatten_properties(pages: DataFrame, spec: dict[str, tuple[str, str]], keep: list[str] | None = None,
+                       page: str = "page") -> DataFrame:
+    """Typed page properties to columns.
+
+    ``spec`` maps an output column to (property name, kind); kinds are
+    ``title``, ``rich_text`` (first fragment's text), ``text`` (first rich_text
+    fragment, else first title fragment), ``url``, ``email``, ``number``,
+    ``date.start``, ``date.end`` and ``unique_id.number``.  A missing property,
+    list or fragment gives NULL.  ``page_id`` is always the first column.
+    """
+    cols = [F.col(f"{page}.id").alias("page_id")] + [F.col(c) for c in (keep or [])]
+    for out, (prop, kind) in spec.items():
+        cols.append(_EXTRACT[kind](page_property(F.col(page), prop)).alias(out))
+    return pages.select(*cols)
