@@ -14,11 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
+CHECKPOINT_EVERY = 4
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    return df.checkpoint() if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else df
+    """Keep a round's result: cached for the next round, and every few rounds
+    written to the checkpoint folder so the lineage stays short."""
+    if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+        return df.checkpoint()
+    return df.persist()
+
+
+def _release(df: DataFrame | None) -> None:
+    if df is not None and df.storageLevel.useMemory or df is not None and df.storageLevel.useDisk:
+        df.unpersist()
 
 
 def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -32,7 +41,7 @@ def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     s = nodes.select("id", F.col("parent").alias("anc"),
                      F.when(F.col("parent").isNotNull(), 1).otherwise(0).cast("long").alias("dist"))
-    previous = None
+    previous, held = None, None
     for r in range(max_rounds):
         t = s.select(F.col("id").alias("_t_id"), F.col("anc").alias("_t_anc"), F.col("dist").alias("_t_dist"))
         j = s.join(t, s["anc"] == t["_t_id"], "left")
@@ -42,6 +51,8 @@ def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
                        advancing.alias("_advanced"))
         nxt = _cut(nxt, r)
         unresolved = nxt.where("_advanced").count()
+        _release(held)
+        held = nxt
         s = nxt.drop("_advanced")
         if unresolved == 0 or unresolved == previous:
             break
@@ -65,6 +76,7 @@ def subtree_totals(nodes: DataFrame, value: str, max_rounds: int = 64) -> DataFr
     s = nodes.select("id", F.col("parent").alias("anc"),
                      F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("total"),
                      F.lit(1).cast("long").alias("size"))
+    held = None
     for r in range(max_rounds):
         if s.where(F.col("anc").isNotNull()).limit(1).count() == 0:
             break
@@ -77,6 +89,8 @@ def subtree_totals(nodes: DataFrame, value: str, max_rounds: int = 64) -> DataFr
                        (F.col("total") + F.coalesce("_c_total", F.lit(0.0))).alias("total"),
                        (F.col("size") + F.coalesce("_c_size", F.lit(0))).alias("size")))
         s = _cut(nxt, r)
+        _release(held)
+        held = s
     return s.select("id", (F.col("size") - 1).alias("descendants"), F.col("total").alias(f"subtree_{value}"))
 
 
@@ -91,6 +105,7 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
     """
     e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
+    held = None
     for r in range(max_rounds):
         by_value = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("_vl"))
         best = e.join(by_value, "v").groupBy("n").agg(F.min("_vl").alias("_best"))
@@ -101,7 +116,8 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
         short = _cut(short, r)
         changed = short.join(labels.select("n", F.col("label").alias("_old")), "n").where(
             F.col("label") != F.col("_old")).limit(1).count()
-        labels = short
+        _release(held)
+        held = labels = short
         if changed == 0:
             break
     return labels.select(F.col("n").alias(node), "label")

@@ -21,17 +21,24 @@ def contract_schedules(contracts: DataFrame) -> DataFrame:
                          "start_date", "end_date", "total_amount").drop("start_date", "end_date")
 
 
+def _periods_rows(scheduled: DataFrame, *keep: str) -> DataFrame:
+    """One row per period.  ``explode_outer``: every schedulable contract has at
+    least one period, and unlike ``explode`` it does not make Spark add a
+    ``size(periods) > 0`` filter that would compute the schedule twice."""
+    return scheduled.select(*keep, F.explode_outer("periods").alias("p"))
+
+
 def billing_periods(contracts: DataFrame) -> DataFrame:
     """Every contract cut into a leading partial period and monthly periods."""
     c = schedulable(distinct_contracts(contracts))
     c = with_schedule(c.select("id", "start_date", "end_date"), "start_date", "end_date", None)
-    p = c.select(F.col("id").alias("contract_id"), F.explode("periods").alias("p"))
+    p = _periods_rows(c.withColumnRenamed("id", "contract_id"), "contract_id")
     return p.select("contract_id", "p.period_no", "p.period_start", "p.period_end", "p.days")
 
 
 def amortization_schedule(contracts: DataFrame) -> DataFrame:
     """Prorated first period, equal later periods, rounding remainder last."""
-    s = contract_schedules(contracts).select(F.col("id").alias("contract_id"), F.explode("periods").alias("p"))
+    s = _periods_rows(contract_schedules(contracts).withColumnRenamed("id", "contract_id"), "contract_id")
     return s.select("contract_id", "p.period_no", "p.period_start", "p.period_end", "p.amount")
 
 
@@ -55,7 +62,7 @@ def contract_validation(contracts: DataFrame) -> DataFrame:
 
 def revenue_by_month(contracts: DataFrame) -> DataFrame:
     """Amortized amounts per currency and calendar month of period start."""
-    s = contract_schedules(contracts).select("id", "currency", F.explode("periods").alias("p"))
+    s = _periods_rows(contract_schedules(contracts), "id", "currency")
     return s.groupBy("currency", month_start("p.period_start").alias("month")).agg(
         F.sum("p.amount").cast("decimal(28,2)").alias("amount"), F.countDistinct("id").alias("contracts"),
         F.count(F.lit(1)).alias("periods"))
