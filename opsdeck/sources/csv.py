@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "NA",           # missing values are written as NA
-    "emptyValue": '""',          # an empty string stays distinguishable from NA
+    "nullValue": "NA",           # missing values are written as NA; empty strings stay ""
     "quote": '"',
     "escape": '"',               # embedded quotes are doubled
     "ignoreLeadingWhiteSpace": "false",
@@ -31,4 +30,4 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
 
 def read_csv(spark, path: str, schema: str) -> DataFrame:
     """Read an export back with its schema (NA read as NULL)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
