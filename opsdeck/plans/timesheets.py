@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, utc_date, week_start
 from ..functions.json import is_valid_json, json_scalar
-from ..operators.versions import (SYNCED, latest_per_key, live_rows, newest_first,
+from ..operators.versions import (SYNCED, TIE_BREAK, latest_per_key, live_rows, newest_first,
                                   numbered_versions, tie_break, value_runs)
 from .tracker import live_issues, team_states
 
@@ -21,10 +21,19 @@ def version_order(table: str = "time_entries"):
     return newest_first("updated_at", SYNCED) + tie_break(table)
 
 
-def current_time_entries(time_entries: DataFrame) -> DataFrame:
+def current_time_entries(time_entries: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Newest live version of every time entry; an older live version stands in
-    for a deleted newest one (deletions are removed before ranking)."""
-    return latest_per_key(live_rows(time_entries), ["id"], version_order()).select(*ENTRY_COLUMNS)
+    for a deleted newest one (deletions are removed before ranking).
+
+    ``columns`` limits the output (``id`` is always kept).  Ties on the version
+    stamps are broken only over the kept columns: the output is the same
+    whichever tied row wins, and unused wide columns (notes) stay out of the
+    shuffle.
+    """
+    keep = ["id"] + [c for c in (columns or ENTRY_COLUMNS) if c != "id"]
+    order = newest_first("updated_at", SYNCED) + newest_first(
+        *[c for c in TIE_BREAK["time_entries"] if c in keep])
+    return latest_per_key(live_rows(time_entries), ["id"], order).select(*keep)
 
 
 def current_tasks(work_tasks: DataFrame) -> DataFrame:
@@ -50,8 +59,12 @@ def hours_spent(time_entries: DataFrame, work_tasks: DataFrame, work_clients: Da
     """
     tasks = current_tasks(work_tasks).select(F.col("id").alias("task_id"), F.col("name").alias("task"))
     clients = current_clients(work_clients).select(F.col("id").alias("client_id"), F.col("name").alias("client"))
-    entries = live_rows(time_entries).join(tasks, "task_id").join(clients, "client_id")
-    entries = latest_per_key(entries, ["id"], version_order()).withColumn(
+    entries = (live_rows(time_entries)
+               .select("id", "task_id", "client_id", "rounded_hours", "external_reference", "updated_at", SYNCED)
+               .join(tasks, "task_id").join(clients, "client_id"))
+    # Ties are broken over the columns that reach the output only.
+    order = newest_first("updated_at", SYNCED, "task_id", "client_id", "rounded_hours", "external_reference")
+    entries = latest_per_key(entries, ["id"], order).withColumn(
         "linear_identifier", json_scalar("external_reference", "$.id"))
     issues = live_rows(tracker_issues).select(
         F.col("identifier").alias("linear_identifier"), "estimate", "title", "state_id",
@@ -73,7 +86,7 @@ def _hours(cond=None):
 def hours_by_client_month(time_entries: DataFrame, work_clients: DataFrame) -> DataFrame:
     """Hours per client and calendar month; the partial aggregate runs before the
     shuffle, so a client holding a large share of the log costs one row per map task."""
-    current = current_time_entries(time_entries)
+    current = current_time_entries(time_entries, ["client_id", "spent_date", "rounded_hours", "is_billable"])
     agg = current.groupBy("client_id", month_start("spent_date").alias("month")).agg(
         F.count(F.lit(1)).alias("entries"), _hours().alias("hours"),
         _hours(F.col("is_billable")).alias("billable_hours"))
@@ -84,7 +97,9 @@ def hours_by_client_month(time_entries: DataFrame, work_clients: DataFrame) -> D
 
 def weekly_user_hours(time_entries: DataFrame) -> DataFrame:
     """Timesheet totals per person and ISO week (Monday start)."""
-    current = current_time_entries(time_entries).where(F.col("spent_date").isNotNull())
+    current = current_time_entries(
+        time_entries, ["user_id", "spent_date", "rounded_hours", "is_billable", "client_id"]).where(
+        F.col("spent_date").isNotNull())
     return current.groupBy("user_id", week_start("spent_date").alias("week_start")).agg(
         F.count(F.lit(1)).alias("entries"), _hours().alias("hours"),
         _hours(F.col("is_billable")).alias("billable_hours"),
@@ -97,7 +112,7 @@ def top_clients_by_hours(time_entries: DataFrame, work_clients: DataFrame, k: in
     Only k rows are ranked: ``orderBy().limit(k)`` plans a per-partition top-k
     merge instead of a global sort, and the total is a scalar subquery.
     """
-    current = current_time_entries(time_entries)
+    current = current_time_entries(time_entries, ["client_id", "rounded_hours"])
     per_client = current.groupBy("client_id").agg(_hours().alias("hours"))
     total = current.select(F.sum("rounded_hours")).scalar()
     top = per_client.orderBy(F.col("hours").desc(), F.col("client_id").asc()).limit(k)
@@ -110,7 +125,7 @@ def top_clients_by_hours(time_entries: DataFrame, work_clients: DataFrame, k: in
 
 def time_entry_issue_refs(time_entries: DataFrame, tracker_issues: DataFrame) -> DataFrame:
     """Classify each current entry's issue reference: none, invalid, matched, unmatched."""
-    current = current_time_entries(time_entries).select(
+    current = current_time_entries(time_entries, ["external_reference"]).select(
         "id", "external_reference", json_scalar("external_reference", "$.id").alias("issue_ref"))
     by_identifier = live_issues(tracker_issues).groupBy("identifier").agg(F.min("id").alias("issue_id"))
     joined = current.join(by_identifier, current["issue_ref"] == by_identifier["identifier"], "left")
@@ -124,7 +139,7 @@ def time_entry_issue_refs(time_entries: DataFrame, tracker_issues: DataFrame) ->
 def hours_vs_estimate_per_issue(time_entries: DataFrame, tracker_issues: DataFrame) -> DataFrame:
     """Hours logged against each matched live issue, and hours per point."""
     refs = time_entry_issue_refs(time_entries, tracker_issues).where(F.col("ref_status") == "matched")
-    current = current_time_entries(time_entries).select("id", "rounded_hours")
+    current = current_time_entries(time_entries, ["rounded_hours"])
     per_issue = current.join(refs, current["id"] == refs["time_entry_id"]).groupBy("issue_id").agg(
         F.count(F.lit(1)).alias("entries"), _hours().alias("hours"))
     issues = live_issues(tracker_issues).select(F.col("id").alias("issue_id"), "identifier", "estimate")
@@ -136,7 +151,7 @@ def hours_vs_estimate_per_issue(time_entries: DataFrame, tracker_issues: DataFra
 def approx_distinct_users_per_client_month(time_entries: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct people per client and month by HyperLogLog++ (mergeable sketches,
     so the partial aggregate is a fixed-size sketch per group and map task)."""
-    current = current_time_entries(time_entries).where(
+    current = current_time_entries(time_entries, ["client_id", "spent_date", "user_id"]).where(
         F.col("spent_date").isNotNull() & F.col("user_id").isNotNull())
     return current.groupBy("client_id", month_start("spent_date").alias("month")).agg(
         F.count(F.lit(1)).alias("entries"), F.approx_count_distinct("user_id", rsd).alias("users"))
@@ -144,7 +159,8 @@ def approx_distinct_users_per_client_month(time_entries: DataFrame, rsd: float =
 
 def approx_hours_percentiles_per_task(time_entries: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, p90 and p99 of hours per task from a mergeable quantile sketch."""
-    current = current_time_entries(time_entries).where(F.col("rounded_hours").isNotNull())
+    current = current_time_entries(time_entries, ["task_id", "rounded_hours"]).where(
+        F.col("rounded_hours").isNotNull())
     q = F.percentile_approx("rounded_hours", [0.5, 0.9, 0.99], accuracy)
     return current.groupBy("task_id").agg(F.count(F.lit(1)).alias("entries"), q.alias("_q")).select(
         "task_id", "entries", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
