@@ -41,6 +41,30 @@ def committed_markers(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
+class Rollup:
+    """Totals over the present rows of a merged table, kept up to date by deltas.
+
+    ``keys`` group the rows; the rollup holds a row count (``count``) and sums of
+    the ``sums`` columns (output name -> input column, NULLs ignored).  A group
+    whose count falls to zero disappears.
+    """
+
+    def __init__(self, keys: Sequence[str], count: str, sums: dict[str, str]):
+        self.keys = list(keys)
+        self.count = count
+        self.sums = dict(sums)
+
+    def contributions(self, rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*self.keys, F.lit(sign).cast("long").alias(self.count), *[
+            (F.coalesce(F.col(src).cast("double"), F.lit(0.0)) * sign).alias(out) for out, src in self.sums.items()])
+
+    def fold(self, previous: DataFrame | None, delta: DataFrame) -> DataFrame:
+        parts = delta if previous is None else previous.unionByName(delta)
+        totals = parts.groupBy(*self.keys).agg(F.sum(self.count).alias(self.count), *[
+            F.sum(out).alias(out) for out in self.sums])
+        return totals.where(F.col(self.count) != 0)
+
+
 class VersionedMerge:
     """A stored table of the newest row per key, updated batch by batch.
 
@@ -50,12 +74,13 @@ class VersionedMerge:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column],
-                 deleted: str | None = "_fivetran_deleted"):
+                 deleted: str | None = "_fivetran_deleted", rollup: Rollup | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.deleted = deleted
+        self.rollup_spec = rollup
 
     def _progress(self) -> list[str]:
         return committed_markers(self.spark, f"{self.path}/_progress")
@@ -79,15 +104,41 @@ class VersionedMerge:
         applied = self.applied_batches()
         if batch_id in applied:
             return False
-        seq = f"{len(self._progress()):08d}"
+        markers = self._progress()
+        seq = f"{len(markers):08d}"
         previous = self.state()
         rows = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
         latest_per_key(rows, self.keys, self.order).write.mode("overwrite").parquet(
             f"{self.path}/snapshots/{seq}")
+        if self.rollup_spec is not None:
+            self._write_rollup(markers, seq, previous, batch)
         marker = self.spark.createDataFrame([(sorted(applied | {batch_id}),)], "applied array<string>")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_progress/{seq}")
         return True
 
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows if self.deleted is None else rows.where(F.col(self.deleted).eqNullSafe(False))
+
+    def _write_rollup(self, markers: list[str], seq: str, previous: DataFrame | None, batch: DataFrame) -> None:
+        """Fold the change of the keys this batch touched into the stored totals."""
+        spec = self.rollup_spec
+        touched = batch.select(*self.keys).distinct()
+        new_rows = self._present(self.spark.read.parquet(f"{self.path}/snapshots/{seq}")).join(
+            touched, self.keys, "left_semi")
+        delta = spec.contributions(new_rows, 1)
+        if previous is not None:
+            old_rows = self._present(previous).join(touched, self.keys, "left_semi")
+            delta = delta.unionByName(spec.contributions(old_rows, -1))
+        before = self.spark.read.parquet(f"{self.path}/rollups/{markers[-1]}") if markers else None
+        spec.fold(before, delta).write.mode("overwrite").parquet(f"{self.path}/rollups/{seq}")
+
+    def rollup(self) -> DataFrame | None:
+        """The stored totals as of the last recorded batch."""
+        markers = self._progress()
+        if not markers or self.rollup_spec is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/rollups/{markers[-1]}")
+
     def current(self) -> DataFrame | None:
         """Present keys only: winning rows whose delete flag is false."""
         s = self.state()

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.merge import VersionedMerge
+from ..operators.merge import Rollup, VersionedMerge
 from ..operators.versions import SYNCED, newest_first, tie_break
 from .timesheets import ENTRY_COLUMNS
 from .tracker import ISSUE_COLUMNS
 
 
-def time_entry_store(spark: SparkSession, path: str) -> VersionedMerge:
+def time_entry_store(spark: SparkSession, path: str, rollup: Rollup | None = None) -> VersionedMerge:
     """Per id, the row with greatest updated_at (NULL lowest), then sync time."""
-    return VersionedMerge(spark, path, ["id"], newest_first("updated_at", SYNCED) + tie_break("time_entries"))
+    return VersionedMerge(spark, path, ["id"], newest_first("updated_at", SYNCED) + tie_break("time_entries"),
+                          rollup=rollup)
+
+
+DAILY_CLIENT_HOURS = Rollup(["client_id", "spent_date"], "entries", {"hours": "rounded_hours"})
 
 
 def issue_store(spark: SparkSession, path: str) -> VersionedMerge:

@@ -44,3 +44,20 @@ def test_any_split_gives_the_same_table(spark, sf001):
         got = sorted(tuple(r) for r in store.current().select(*ENTRY_COLUMNS).collect())
         expected = expected or got
         assert got == expected
+
+
+def test_rollup_follows_changes_and_deletions(spark, sf001):
+    from opsdeck.plans.merges import DAILY_CLIENT_HOURS
+    te = scan_table(spark, sf001, "time_entries")
+    store = time_entry_store(spark, tempfile.mkdtemp(prefix="merge-"), rollup=DAILY_CLIENT_HOURS)
+    parts = te.withColumn("_b", F.abs(F.hash("id")) % 4)
+    for b in [3, 1, 0, 2]:
+        store.merge(parts.where(F.col("_b") == b).drop("_b"), f"part-{b}")
+    store.merge(te.where(F.col("_fivetran_deleted")), "deletions-again")  # a re-delivery of deletions
+    expected = store.current().groupBy("client_id", "spent_date").agg(
+        F.count(F.lit(1)).alias("entries"), F.coalesce(F.sum("rounded_hours"), F.lit(0.0)).alias("hours"))
+    exp = {(r.client_id, r.spent_date): (r.entries, r.hours) for r in expected.collect()}
+    got = {(r.client_id, r.spent_date): (r.entries, r.hours) for r in store.rollup().collect()}
+    assert got.keys() == exp.keys()
+    for k, (n, h) in exp.items():
+        assert got[k][0] == n and abs(got[k][1] - h) < 1e-9
