@@ -77,7 +77,14 @@ def client_name_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_entry_validation(spark: SparkSession, root: str) -> DataFrame:
-    return timesheets.time_entry_validation(Tables(spark, root).time_entries)
+    """Writes the failing rows (whole rows, with the reason) to a quarantine table
+    and the passing rows, unchanged, beside it; returns the quarantine list."""
+    te = Tables(spark, root).time_entries
+    work = _work(spark, "time_entry_validation", root)
+    timesheets.with_first_failure(te).where("reason IS NOT NULL").write.mode("overwrite").parquet(
+        f"{work}/quarantine")
+    timesheets.valid_time_entries(te).write.mode("overwrite").parquet(f"{work}/valid")
+    return timesheets.time_entry_validation(te)
 
 
 # ---- issue tracker ---------------------------------------------------------

@@ -166,6 +166,12 @@ def approx_hours_percentiles_per_task(time_entries: DataFrame, accuracy: int = 1
         "task_id", "entries", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
+def oldest_first(*cols: str):
+    """Ascending history order, NULL first; trailing content columns fix the
+    order of versions whose stamps are equal."""
+    return [F.col(c).asc_nulls_first() for c in cols]
+
+
 def distinct_versions(df: DataFrame, key: str) -> DataFrame:
     """Exact copies removed, shuffling once by ``key``: the de-duplication reuses
     the key partitioning that the version window needs next."""
@@ -175,7 +181,7 @@ def distinct_versions(df: DataFrame, key: str) -> DataFrame:
 def time_entry_history(time_entries: DataFrame) -> DataFrame:
     """Type-2 history: one row per distinct version with its validity interval."""
     versions = distinct_versions(time_entries.where(F.col("updated_at").isNotNull()), "id")
-    order = [F.col("updated_at").asc(), F.col(SYNCED).asc()]
+    order = oldest_first("updated_at", SYNCED, *TIE_BREAK["time_entries"])
     w = Window.partitionBy("id").orderBy(*order)
     out = numbered_versions(versions, "id", order).withColumn(
         "valid_to", F.lead("updated_at").over(w)).withColumn(
@@ -188,9 +194,9 @@ def time_entry_history(time_entries: DataFrame) -> DataFrame:
 def client_name_history(work_clients: DataFrame) -> DataFrame:
     """Periods during which each client carried each name (runs of equal names)."""
     versions = distinct_versions(work_clients.where(F.col("updated_at").isNotNull()), "id")
-    runs = value_runs(versions, "id", [F.col("updated_at").asc(), F.col(SYNCED).asc()], "name")
+    runs = value_runs(versions, "id", oldest_first("updated_at", SYNCED, *TIE_BREAK["work_clients"]), "name")
     per_run = runs.groupBy("id", "run_no").agg(
-        F.min_by("name", F.struct("updated_at", SYNCED)).alias("name"),
+        F.first("name").alias("name"),
         F.min("updated_at").alias("valid_from"), F.count(F.lit(1)).cast("int").alias("versions"))
     w = Window.partitionBy("id").orderBy("run_no")
     return per_run.select("id", "run_no", "name", "valid_from",
