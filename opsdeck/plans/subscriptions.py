@@ -46,9 +46,11 @@ def active_subscriptions_as_of(subscription_history: DataFrame, as_of=None) -> D
 
 def subscription_status_changes(subscription_history: DataFrame) -> DataFrame:
     """First version and every status change, in version order."""
-    versions = (subscription_history.where(F.col("_fivetran_start").isNotNull())
-                .repartition("id").dropDuplicates())
-    w = Window.partitionBy("id").orderBy(F.col("_fivetran_start").asc(), F.col(SYNCED).asc())
+    versions = subscription_history.where(F.col("_fivetran_start").isNotNull()).dropDuplicates()
+    # Versions with equal stamps are ordered by their content, so the sequence is reproducible.
+    tie = ["status", "customer_id", "customer_email", "created", "current_period_start", "current_period_end",
+           "cancel_at_period_end", "canceled_at", "_fivetran_end", "_fivetran_active"]
+    w = Window.partitionBy("id").orderBy(*[F.col(c).asc_nulls_first() for c in ["_fivetran_start", SYNCED] + tie])
     seq = versions.select("id", "_fivetran_start", "status",
                           F.lag("status").over(w).alias("from_status"),
                           F.row_number().over(w).cast("int").alias("version_no"))

@@ -173,9 +173,10 @@ def oldest_first(*cols: str):
 
 
 def distinct_versions(df: DataFrame, key: str) -> DataFrame:
-    """Exact copies removed, shuffling once by ``key``: the de-duplication reuses
-    the key partitioning that the version window needs next."""
-    return df.repartition(key).dropDuplicates()
+    """Exact copies removed.  The de-duplication is combined map-side before its
+    shuffle, so even a row delivered very many times costs one row per task;
+    the version window then shuffles by ``key``."""
+    return df.dropDuplicates()
 
 
 def time_entry_history(time_entries: DataFrame) -> DataFrame:
