@@ -413,3 +413,8 @@ def project_update(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def points_by_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return subscriptions.points_by_status(project_update(spark, root, as_of))
+
+
+def hours_by_issue_month(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return timesheets.hours_by_issue_month(t.time_entries, t.tracker_issues)

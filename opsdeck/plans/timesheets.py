@@ -232,3 +232,15 @@ def time_entry_validation(time_entries: DataFrame) -> DataFrame:
 def valid_time_entries(time_entries: DataFrame) -> DataFrame:
     """The rows that pass every rule, unchanged."""
     return with_first_failure(time_entries).where(F.col("reason").isNull()).drop("reason")
+
+
+def hours_by_issue_month(time_entries: DataFrame, tracker_issues: DataFrame) -> DataFrame:
+    """Hours logged per matched live issue and calendar month of the work,
+    to follow effort on issues that run for months."""
+    refs = time_entry_issue_refs(time_entries, tracker_issues).where(F.col("ref_status") == "matched")
+    current = current_time_entries(time_entries, ["spent_date", "rounded_hours", "external_reference"])
+    joined = current.join(refs.select(F.col("time_entry_id").alias("id"), "issue_id"), "id")
+    per = joined.groupBy("issue_id", month_start("spent_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("entries"), _hours().alias("hours"))
+    issues = live_issues(tracker_issues).select(F.col("id").alias("issue_id"), "identifier")
+    return per.join(issues, "issue_id", "left").select("issue_id", "identifier", "month", "entries", "hours")
