@@ -6,7 +6,7 @@ is distributed; the number of rounds is logarithmic in the tree depth
 (pointer jumping) or small in practice (min-label propagation with
 shortcutting).  The only driver-side values are one count per round.
 Lineage is cut with ``checkpoint()`` into the session's checkpoint folder
-every few rounds, so a lost executor recomputes at most a few rounds.
+every few rounds (from the fourth on), so a lost executor recomputes at most a few rounds.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ CHECKPOINT_EVERY = 4
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
     """Keep a round's result: cached for the next round, and every few rounds
     written to the checkpoint folder so the lineage stays short."""
-    if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+    if round_no and round_no % CHECKPOINT_EVERY == 0:
         return df.checkpoint()
     return df.persist()
 
@@ -64,21 +64,24 @@ def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
                         F.when(resolved, F.col("dist")).cast("int").alias("depth"))
 
 
-def subtree_totals(nodes: DataFrame, value: str, max_rounds: int = 64) -> DataFrame:
+def subtree_totals(nodes: DataFrame, value: str, max_depth: int | None = None, max_rounds: int = 64) -> DataFrame:
     """Descendant count and subtree sum of ``value`` for an acyclic forest.
 
     ``nodes`` has ``id``, ``parent`` and ``value``.  Round k adds, to each node,
     the totals of the descendants exactly 2^k levels below it (each of which
     already holds its own totals within 2^k levels), then doubles every
     ancestor pointer; after ceil(log2(depth + 1)) rounds every subtree is
-    complete.  No (node, ancestor) pairs are ever materialised.
+    complete.  No (node, ancestor) pairs are ever materialised.  When the
+    deepest level ``max_depth`` is known, exactly that many rounds run and no
+    per-round check is needed.
     """
     s = nodes.select("id", F.col("parent").alias("anc"),
                      F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("total"),
                      F.lit(1).cast("long").alias("size"))
     held = None
-    for r in range(max_rounds):
-        if s.where(F.col("anc").isNotNull()).limit(1).count() == 0:
+    rounds = max_rounds if max_depth is None else max(max_depth, 0).bit_length()
+    for r in range(rounds):
+        if max_depth is None and s.where(F.col("anc").isNotNull()).limit(1).count() == 0:
             break
         contrib = s.where(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("_c_id")).agg(
             F.sum("total").alias("_c_total"), F.sum("size").alias("_c_size"))

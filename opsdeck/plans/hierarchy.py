@@ -19,11 +19,13 @@ def issue_tree_rollup(tracker_issues: DataFrame) -> DataFrame:
     """
     live = live_issues(tracker_issues).select("id", "parent_id", "estimate")
     ids = live.select(F.col("id").alias("_pid"))
+    # The graph is read by every round; materialise it once (three narrow columns).
     nodes = live.join(ids, live["parent_id"] == ids["_pid"], "left").select(
-        "id", F.col("_pid").alias("parent"), "estimate")
-    roots = resolve_roots(nodes.select("id", "parent"))
+        "id", F.col("_pid").alias("parent"), "estimate").checkpoint()
+    roots = resolve_roots(nodes.select("id", "parent")).checkpoint()
     acyclic = nodes.join(roots.where(F.col("root_id").isNotNull()).select("id"), "id", "left_semi")
-    totals = subtree_totals(acyclic, "estimate")
+    deepest = roots.agg(F.max("depth")).first()[0] or 0
+    totals = subtree_totals(acyclic, "estimate", max_depth=deepest)
     out = nodes.join(roots, "id").join(totals, "id", "left")
     return out.select(
         F.col("id").alias("issue_id"), "root_id", "depth",
