@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.json import is_valid_json, json_array, parse_json, variant_scalar_text
-from ..operators.reshape import explode_json_array
+from ..operators.reshape import explode_json_array, pivot_attributes
 
 VALUE_COLUMNS = ["record_id", "object_noun", "name", "active_from", "active_until"]
 
@@ -35,10 +35,11 @@ def crm_companies(record_values: DataFrame) -> DataFrame:
     """One row per Company record: greatest name and greatest domain."""
     rows = record_values.where(F.col("object_noun") == "Company").select("record_id", "name", "value")
     ex = explode_json_array(rows, "value")
-    name = F.when(F.col("name") == "name", variant_scalar_text(F.col("element"), "$.value"))
-    domain = F.when(F.col("name") == "domains", variant_scalar_text(F.col("element"), "$.domain"))
-    return ex.groupBy("record_id").agg(F.max(name).alias("company_name"), F.max(domain).alias("domain")).select(
-        F.col("record_id").alias("company_id"), "company_name", "domain")
+    # Each attribute reads its own field of the element.
+    value = (F.when(F.col("name") == "name", variant_scalar_text(F.col("element"), "$.value"))
+             .when(F.col("name") == "domains", variant_scalar_text(F.col("element"), "$.domain")))
+    pivoted = pivot_attributes(ex, "record_id", "name", value, {"company_name": "name", "domain": "domains"})
+    return pivoted.select(F.col("record_id").alias("company_id"), "company_name", "domain")
 
 
 def crm_attribute_pivot(record_values: DataFrame) -> DataFrame:

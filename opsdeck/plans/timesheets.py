@@ -10,6 +10,7 @@ from ..functions.dates import month_start, utc_date, week_start
 from ..functions.json import is_valid_json, json_scalar
 from ..operators.versions import (SYNCED, TIE_BREAK, latest_per_key, live_rows, newest_first,
                                   numbered_versions, tie_break, value_runs)
+from ..operators.joins import left_join_live
 from .tracker import live_issues, team_states
 
 ENTRY_COLUMNS = ["id", "task_id", "client_id", "user_id", "spent_date", "hours", "rounded_hours",
@@ -66,11 +67,12 @@ def hours_spent(time_entries: DataFrame, work_tasks: DataFrame, work_clients: Da
     order = newest_first("updated_at", SYNCED, "task_id", "client_id", "rounded_hours", "external_reference")
     entries = latest_per_key(entries, ["id"], order).withColumn(
         "linear_identifier", json_scalar("external_reference", "$.id"))
-    issues = live_rows(tracker_issues).select(
-        F.col("identifier").alias("linear_identifier"), "estimate", "title", "state_id",
-        "created_at", "started_at", "completed_at")
+    issues = tracker_issues.select(
+        F.col("identifier").alias("issue_identifier"), "estimate", "title", "state_id",
+        "created_at", "started_at", "completed_at", "_fivetran_deleted")
     states = team_states(tracker_teams).select("state_id", F.col("state_name").alias("issue_status"))
-    joined = entries.join(issues, "linear_identifier", "left").join(states, "state_id", "left")
+    joined = left_join_live(entries, issues, F.col("linear_identifier") == F.col("issue_identifier")).join(
+        states, "state_id", "left")
     return joined.select(
         F.col("id").alias("time_entry_id"), "client", "task", "rounded_hours", "linear_identifier",
         "estimate", "title", "issue_status",
