@@ -28,8 +28,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_markers(spark: SparkSession, folder: str) -> list[str]:
-    """Names of completed marker folders (those holding ``_SUCCESS``), sorted."""
+def committed_markers(spark: SparkSession, folder: str, full: bool = False) -> list[str]:
+    """Names (or full paths) of completed folders (those holding ``_SUCCESS``), sorted."""
     fs, p = _hadoop_fs(spark, folder)
     if not fs.exists(p):
         return []
@@ -37,10 +37,17 @@ def committed_markers(spark: SparkSession, folder: str) -> list[str]:
     for status in fs.listStatus(p):
         child = status.getPath()
         if status.isDirectory() and fs.exists(child.suffix("/_SUCCESS")):
-            names.append(child.getName())
+            names.append(f"{folder.rstrip('/')}/{child.getName()}" if full else child.getName())
     return sorted(names)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this merge created itself (its staging area)."""
+    fs, p = _hadoop_fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 class Rollup:
     """Totals over the present rows of a merged table, kept up to date by deltas.
 
@@ -71,16 +78,25 @@ class VersionedMerge:
     ``order`` ranks rows newest first (e.g. ``updated_at`` desc with NULL
     lowest, then sync time); ``deleted`` names the soft-delete flag.  A key is
     present in ``current()`` iff its winning row has the flag false.
+
+    The state is stored partitioned by a hash bucket of the key.  A merge reads
+    and rewrites only the buckets its keys fall into (dynamic partition
+    overwrite), so a small late batch costs a small write.  Each merge first
+    writes a staging folder with the new rows of those buckets and the old rows
+    of the batch's keys; a replay after a stop reuses a complete staging folder,
+    so a half-finished overwrite is completed from it rather than recomputed
+    from partly updated state.  The progress marker is written last.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column],
-                 deleted: str | None = "_fivetran_deleted", rollup: Rollup | None = None):
+                 deleted: str | None = "_fivetran_deleted", rollup: Rollup | None = None, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.deleted = deleted
         self.rollup_spec = rollup
+        self.buckets = buckets
 
     def _progress(self) -> list[str]:
         return committed_markers(self.spark, f"{self.path}/_progress")
@@ -92,12 +108,18 @@ class VersionedMerge:
         rows = self.spark.read.json(f"{self.path}/_progress/{markers[-1]}").collect()
         return set(rows[0]["applied"]) if rows else set()
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _stored(self) -> DataFrame | None:
+        if not self._progress():
+            return None
+        return self.spark.read.parquet(f"{self.path}/state")
+
     def state(self) -> DataFrame | None:
         """All winning rows, tombstones included; None before the first batch."""
-        markers = self._progress()
-        if not markers:
-            return None
-        return self.spark.read.parquet(f"{self.path}/snapshots/{markers[-1]}")
+        stored = self._stored()
+        return None if stored is None else stored.drop("_bucket")
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Fold one batch into the state; returns False when it was already applied."""
@@ -106,29 +128,48 @@ class VersionedMerge:
             return False
         markers = self._progress()
         seq = f"{len(markers):08d}"
-        previous = self.state()
-        rows = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
-        latest_per_key(rows, self.keys, self.order).write.mode("overwrite").parquet(
-            f"{self.path}/snapshots/{seq}")
+        staging = f"{self.path}/staging/{seq}"
+        if staging not in committed_markers(self.spark, f"{self.path}/staging", full=True):
+            self._stage(batch, staging)
+        staged = self.spark.read.parquet(staging)
         if self.rollup_spec is not None:
-            self._write_rollup(markers, seq, previous, batch)
+            self._write_rollup(markers, seq, staged)
+        (staged.where(F.col("_role") == "new").drop("_role", "_in_batch").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(f"{self.path}/state"))
         marker = self.spark.createDataFrame([(sorted(applied | {batch_id}),)], "applied array<string>")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_progress/{seq}")
+        _delete(self.spark, staging)
         return True
 
+    def _stage(self, batch: DataFrame, staging: str) -> None:
+        incoming = batch.withColumn("_bucket", self._bucket())
+        # One value per bucket at most: the list of buckets this batch touches.
+        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
+        batch_keys = incoming.select(*self.keys).distinct().withColumn("_in_batch", F.lit(True))
+        stored = self._stored()
+        if stored is None:
+            new = latest_per_key(incoming, self.keys, self.order)
+            old = None
+        else:
+            before = stored.where(F.col("_bucket").isin(touched))
+            new = latest_per_key(before.unionByName(incoming.select(*before.columns)), self.keys, self.order)
+            old = before.join(batch_keys.select(*self.keys), self.keys, "left_semi")
+        new = new.join(batch_keys, self.keys, "left").withColumn(
+            "_in_batch", F.coalesce(F.col("_in_batch"), F.lit(False))).withColumn("_role", F.lit("new"))
+        staged = new if old is None else new.unionByName(
+            old.withColumn("_in_batch", F.lit(True)).withColumn("_role", F.lit("old")))
+        staged.write.mode("overwrite").parquet(staging)
+
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows if self.deleted is None else rows.where(F.col(self.deleted).eqNullSafe(False))
 
-    def _write_rollup(self, markers: list[str], seq: str, previous: DataFrame | None, batch: DataFrame) -> None:
-        """Fold the change of the keys this batch touched into the stored totals."""
+    def _write_rollup(self, markers: list[str], seq: str, staged: DataFrame) -> None:
+        """Fold the change of the keys this batch touched into the stored totals:
+        their new present rows count up, their previous present rows count down."""
         spec = self.rollup_spec
-        touched = batch.select(*self.keys).distinct()
-        new_rows = self._present(self.spark.read.parquet(f"{self.path}/snapshots/{seq}")).join(
-            touched, self.keys, "left_semi")
-        delta = spec.contributions(new_rows, 1)
-        if previous is not None:
-            old_rows = self._present(previous).join(touched, self.keys, "left_semi")
-            delta = delta.unionByName(spec.contributions(old_rows, -1))
+        new = self._present(staged.where((F.col("_role") == "new") & F.col("_in_batch")))
+        old = self._present(staged.where(F.col("_role") == "old"))
+        delta = spec.contributions(new, 1).unionByName(spec.contributions(old, -1))
         before = self.spark.read.parquet(f"{self.path}/rollups/{markers[-1]}") if markers else None
         spec.fold(before, delta).write.mode("overwrite").parquet(f"{self.path}/rollups/{seq}")
 

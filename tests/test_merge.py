@@ -61,3 +61,26 @@ def test_rollup_follows_changes_and_deletions(spark, sf001):
     assert got.keys() == exp.keys()
     for k, (n, h) in exp.items():
         assert got[k][0] == n and abs(got[k][1] - h) < 1e-9
+
+
+def test_replay_after_stop_and_small_batches_touch_few_buckets(spark, sf001):
+    import os
+    te = scan_table(spark, sf001, "time_entries")
+    path = tempfile.mkdtemp(prefix="merge-")
+    store = time_entry_store(spark, path)
+    store.merge(te.where(F.year("_fivetran_synced") < 2025), "early")
+    # Stop after staging the next batch but before its commit, then run the batch again.
+    late = te.where(F.year("_fivetran_synced") >= 2025)
+    store._stage(late, f"{path}/staging/{len(store._progress()):08d}")
+    store.merge(late, "late")
+    reference = time_entry_store(spark, tempfile.mkdtemp(prefix="merge-"))
+    reference.merge(te, "all")
+    assert sorted(map(tuple, store.current().select(*ENTRY_COLUMNS).collect())) == sorted(
+        map(tuple, reference.current().select(*ENTRY_COLUMNS).collect()))
+    # A one-entry batch rewrites one bucket folder only.
+    folders = {d: os.path.getmtime(os.path.join(path, "state", d)) for d in os.listdir(os.path.join(path, "state"))
+               if d.startswith("_bucket=")}
+    one = te.where(F.col("id") == te.select(F.min("id")).first()[0])
+    store.merge(one, "one")
+    changed = [d for d, t in folders.items() if os.path.getmtime(os.path.join(path, "state", d)) != t]
+    assert len(folders) > 10 and len(changed) <= 1
