@@ -19,9 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SCHEDULE_TYPE = "array<struct<period_no: int, period_start: date, period_end: date, days: int, amount: decimal(18,2)>>"
-
-
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and hand it to ``body`` as a lambda variable.
 

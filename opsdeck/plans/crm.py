@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import is_valid_json, json_array, parse_json, variant_scalar_text
+from ..functions.json import is_valid_json, json_array, variant_scalar_text
 from ..operators.reshape import explode_json_array, pivot_attributes
 
 VALUE_COLUMNS = ["record_id", "object_noun", "name", "active_from", "active_until"]
@@ -42,20 +42,23 @@ def crm_companies(record_values: DataFrame) -> DataFrame:
     return pivoted.select(F.col("record_id").alias("company_id"), "company_name", "domain")
 
 
+def _named(attr: str):
+    return F.col("name") == attr
+
+
 def crm_attribute_pivot(record_values: DataFrame) -> DataFrame:
     """One row per record with its current (open-ended) attribute values as columns."""
     rows = record_values.where(F.col("active_until").isNull()).select("record_id", "object_noun", "name", "value")
     ex = explode_json_array(rows, "value")
     el = F.col("element")
-    is_ = lambda attr: F.col("name") == attr
     name_text = F.greatest(variant_scalar_text(el, "$.value"), variant_scalar_text(el, "$.full_name"))
     return ex.groupBy("record_id").agg(
         F.max("object_noun").alias("object_noun"),
-        F.max(F.when(is_("name"), name_text)).alias("name"),
-        F.array_sort(F.collect_set(F.when(is_("domains"), variant_scalar_text(el, "$.domain")))).alias("domains"),
-        F.array_sort(F.collect_set(F.when(is_("email_addresses"),
+        F.max(F.when(_named("name"), name_text)).alias("name"),
+        F.array_sort(F.collect_set(F.when(_named("domains"), variant_scalar_text(el, "$.domain")))).alias("domains"),
+        F.array_sort(F.collect_set(F.when(_named("email_addresses"),
                                           variant_scalar_text(el, "$.email_address")))).alias("email_addresses"),
-        F.max(F.when(is_("company"), variant_scalar_text(el, "$.target_record_id"))).alias("company_record_id"),
+        F.max(F.when(_named("company"), variant_scalar_text(el, "$.target_record_id"))).alias("company_record_id"),
         F.countDistinct("name").cast("int").alias("attributes"))
 
 
@@ -140,7 +143,3 @@ def crm_company_domain_edges(record_values: DataFrame) -> DataFrame:
         variant_scalar_text(F.col("element"), "$.domain").alias("domain")).where(
         F.col("domain").isNotNull()).distinct()
 
-
-def parsed_value(record_values: DataFrame) -> DataFrame:
-    """The value column as a variant (helper for ad-hoc inspection)."""
-    return record_values.withColumn("value_json", parse_json("value"))

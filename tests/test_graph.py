@@ -1,6 +1,5 @@
 """Graph operators against brute force on small made-up forests and on real data."""
 
-import os
 
 import pandas as pd
 
