@@ -112,10 +112,17 @@ class VersionedMerge:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def _stored(self) -> DataFrame | None:
-        if not self._progress():
+        fs, p = _hadoop_fs(self.spark, f"{self.path}/state")
+        if not self._progress() or not fs.exists(p):
             return None
         return self.spark.read.parquet(f"{self.path}/state")
 
+    def _latest_rollup(self) -> str | None:
+        """The newest rollup folder recorded by a progress marker."""
+        markers = set(self._progress())
+        done = [r for r in committed_markers(self.spark, f"{self.path}/rollups") if r in markers]
+        return f"{self.path}/rollups/{done[-1]}" if done else None
+
     def state(self) -> DataFrame | None:
         """All winning rows, tombstones included; None before the first batch."""
         stored = self._stored()
@@ -128,6 +135,9 @@ class VersionedMerge:
             return False
         markers = self._progress()
         seq = f"{len(markers):08d}"
+        if batch.limit(1).count() == 0:
+            self._commit(applied, batch_id, seq)
+            return True
         staging = f"{self.path}/staging/{seq}"
         if staging not in committed_markers(self.spark, f"{self.path}/staging", full=True):
             self._stage(batch, staging)
@@ -136,11 +146,14 @@ class VersionedMerge:
             self._write_rollup(markers, seq, staged)
         (staged.where(F.col("_role") == "new").drop("_role", "_in_batch").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(f"{self.path}/state"))
-        marker = self.spark.createDataFrame([(sorted(applied | {batch_id}),)], "applied array<string>")
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_progress/{seq}")
+        self._commit(applied, batch_id, seq)
         _delete(self.spark, staging)
         return True
 
+    def _commit(self, applied: set[str], batch_id: str, seq: str) -> None:
+        marker = self.spark.createDataFrame([(sorted(applied | {batch_id}),)], "applied array<string>")
+        marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_progress/{seq}")
+
     def _stage(self, batch: DataFrame, staging: str) -> None:
         incoming = batch.withColumn("_bucket", self._bucket())
         # One value per bucket at most: the list of buckets this batch touches.
@@ -170,15 +183,14 @@ class VersionedMerge:
         new = self._present(staged.where((F.col("_role") == "new") & F.col("_in_batch")))
         old = self._present(staged.where(F.col("_role") == "old"))
         delta = spec.contributions(new, 1).unionByName(spec.contributions(old, -1))
-        before = self.spark.read.parquet(f"{self.path}/rollups/{markers[-1]}") if markers else None
+        latest = self._latest_rollup()
+        before = self.spark.read.parquet(latest) if latest else None
         spec.fold(before, delta).write.mode("overwrite").parquet(f"{self.path}/rollups/{seq}")
 
     def rollup(self) -> DataFrame | None:
         """The stored totals as of the last recorded batch."""
-        markers = self._progress()
-        if not markers or self.rollup_spec is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/rollups/{markers[-1]}")
+        latest = self._latest_rollup() if self.rollup_spec is not None else None
+        return self.spark.read.parquet(latest) if latest else None
 
     def current(self) -> DataFrame | None:
         """Present keys only: winning rows whose delete flag is false."""

@@ -73,3 +73,18 @@ class Tables:
     @cached_property
     def contracts(self) -> DataFrame:
         return self["contracts"]
+
+
+# Declared schemas of the tables read as streams: a stream must not depend on
+# inferring its schema from whatever files have landed so far.
+TABLE_SCHEMAS = {
+    "time_entries": ("id bigint, task_id bigint, client_id bigint, user_id bigint, spent_date date, hours double, "
+                     "rounded_hours double, is_billable boolean, notes string, external_reference string, "
+                     "updated_at timestamp, _fivetran_deleted boolean, _fivetran_synced timestamp"),
+    "issue_attachments": ("id string, issue_id bigint, url string, source_type string, title string, "
+                          "metadata string, created_at timestamp, updated_at timestamp, _fivetran_deleted boolean, "
+                          "_fivetran_synced timestamp"),
+    "crm_record_values": ("record_id string, record_object_id bigint, object_noun string, name string, "
+                          "value string, active_from timestamp, active_until timestamp, _fivetran_synced timestamp"),
+    "automation_exports": "file_name string, exported_at timestamp, size_bytes bigint, body string",
+}

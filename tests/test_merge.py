@@ -84,3 +84,16 @@ def test_replay_after_stop_and_small_batches_touch_few_buckets(spark, sf001):
     store.merge(one, "one")
     changed = [d for d, t in folders.items() if os.path.getmtime(os.path.join(path, "state", d)) != t]
     assert len(folders) > 10 and len(changed) <= 1
+
+
+def test_streams_over_empty_input_give_typed_empty_results(spark, sf001):
+    import os
+    from opsdeck.plans.timesheets import ENTRY_COLUMNS
+    from opsdeck.streaming import jobs as streams
+    landing = os.path.join(tempfile.mkdtemp(prefix="landing-"), "time_entries")
+    scan_table(spark, sf001, "time_entries").limit(0).write.parquet(landing)  # one file, no rows
+    source = (landing, "*.parquet")
+    current = streams.stream_current_time_entries(spark, source, tempfile.mkdtemp(prefix="stream-"))
+    assert current.columns == ENTRY_COLUMNS and current.count() == 0
+    daily = streams.stream_daily_client_hours(spark, source, tempfile.mkdtemp(prefix="stream-"))
+    assert daily.columns == ["client_id", "spent_date", "entries", "hours"] and daily.count() == 0
