@@ -45,7 +45,11 @@ def _cuts(start: Column, end: Column) -> Column:
     lengths = F.transform(F.sequence(F.lit(0), months), lambda j: F.dayofmonth(F.last_day(F.add_months(m0, j))))
 
     def from_lengths(ls):
-        shortest = F.transform(ls, lambda x, i: F.array_min(F.slice(ls, F.lit(1), i + 1)))
+        # Running minimum of the month lengths, in one pass.
+        start_acc = F.struct(F.array().cast("array<int>").alias("out"), F.lit(31).alias("low"))
+        shortest = F.aggregate(ls, start_acc, lambda acc, x: F.struct(
+            F.array_append(acc["out"], F.least(acc["low"], x)).alias("out"), F.least(acc["low"], x).alias("low")),
+            lambda acc: acc["out"])
         bounds = F.transform(shortest, lambda m, i: F.make_date(
             F.year(F.add_months(m0, i)), F.month(F.add_months(m0, i)), F.least(F.dayofmonth(end), m)))
         return F.filter(bounds, lambda d: d > start)
