@@ -2,6 +2,7 @@
 WITH cur AS (
     SELECT * FROM time_entries WHERE _fivetran_deleted IS FALSE
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, _fivetran_synced DESC NULLS LAST,
+        spent_date DESC NULLS LAST, rounded_hours DESC NULLS LAST,
         external_reference DESC NULLS LAST) = 1
 ), li AS (
     SELECT * FROM (SELECT * FROM tracker_issues
@@ -25,11 +26,7 @@ WITH cur AS (
            m.issue_id
     FROM ref r LEFT JOIN (SELECT identifier, min(id) AS issue_id FROM li GROUP BY identifier) m ON m.identifier = r.issue_ref
 ),
-hrs AS (
-    SELECT * FROM time_entries WHERE _fivetran_deleted IS FALSE
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, _fivetran_synced DESC NULLS LAST,
-        spent_date DESC NULLS LAST, rounded_hours DESC NULLS LAST, external_reference DESC NULLS LAST) = 1
-), per AS (
+hrs AS (SELECT * FROM cur), per AS (
     SELECT refs.issue_id, CAST(date_trunc('month', h.spent_date) AS DATE) AS month, count(*) AS entries,
            coalesce(sum(h.rounded_hours), 0.0) AS hours
     FROM refs JOIN hrs h ON h.id = refs.time_entry_id WHERE refs.ref_status = 'matched' GROUP BY ALL

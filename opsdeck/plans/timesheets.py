@@ -125,10 +125,18 @@ def top_clients_by_hours(time_entries: DataFrame, work_clients: DataFrame, k: in
         "rank", "client_id", "client_name", "hours", (F.col("hours") / total).alias("share"))
 
 
-def time_entry_issue_refs(time_entries: DataFrame, tracker_issues: DataFrame) -> DataFrame:
-    """Classify each current entry's issue reference: none, invalid, matched, unmatched."""
-    current = current_time_entries(time_entries, ["external_reference"]).select(
-        "id", "external_reference", json_scalar("external_reference", "$.id").alias("issue_ref"))
+def time_entry_issue_refs(time_entries: DataFrame, tracker_issues: DataFrame,
+                          current: DataFrame | None = None) -> DataFrame:
+    """Classify each current entry's issue reference: none, invalid, matched, unmatched.
+
+    ``current`` may pass current entries already computed (with ``id`` and
+    ``external_reference``), so reports that also need other columns reduce
+    the versions once.
+    """
+    if current is None:
+        current = current_time_entries(time_entries, ["external_reference"])
+    current = current.select("id", "external_reference",
+                             json_scalar("external_reference", "$.id").alias("issue_ref"))
     by_identifier = live_issues(tracker_issues).groupBy("identifier").agg(F.min("id").alias("issue_id"))
     joined = current.join(by_identifier, current["issue_ref"] == by_identifier["identifier"], "left")
     status = (F.when(F.col("external_reference").isNull(), "none")
@@ -140,8 +148,8 @@ def time_entry_issue_refs(time_entries: DataFrame, tracker_issues: DataFrame) ->
 
 def hours_vs_estimate_per_issue(time_entries: DataFrame, tracker_issues: DataFrame) -> DataFrame:
     """Hours logged against each matched live issue, and hours per point."""
-    refs = time_entry_issue_refs(time_entries, tracker_issues).where(F.col("ref_status") == "matched")
-    current = current_time_entries(time_entries, ["rounded_hours"])
+    current = current_time_entries(time_entries, ["rounded_hours", "external_reference"])
+    refs = time_entry_issue_refs(time_entries, tracker_issues, current).where(F.col("ref_status") == "matched")
     per_issue = current.join(refs, current["id"] == refs["time_entry_id"]).groupBy("issue_id").agg(
         F.count(F.lit(1)).alias("entries"), _hours().alias("hours"))
     issues = live_issues(tracker_issues).select(F.col("id").alias("issue_id"), "identifier", "estimate")
@@ -239,8 +247,8 @@ def valid_time_entries(time_entries: DataFrame) -> DataFrame:
 def hours_by_issue_month(time_entries: DataFrame, tracker_issues: DataFrame) -> DataFrame:
     """Hours logged per matched live issue and calendar month of the work,
     to follow effort on issues that run for months."""
-    refs = time_entry_issue_refs(time_entries, tracker_issues).where(F.col("ref_status") == "matched")
     current = current_time_entries(time_entries, ["spent_date", "rounded_hours", "external_reference"])
+    refs = time_entry_issue_refs(time_entries, tracker_issues, current).where(F.col("ref_status") == "matched")
     joined = current.join(refs.select(F.col("time_entry_id").alias("id"), "issue_id"), "id")
     per = joined.groupBy("issue_id", month_start("spent_date").alias("month")).agg(
         F.count(F.lit(1)).alias("entries"), _hours().alias("hours"))
