@@ -112,11 +112,12 @@ def top_clients_by_hours(time_entries: DataFrame, work_clients: DataFrame, k: in
     """The k clients with most hours; ``share`` is relative to all current hours.
 
     Only k rows are ranked: ``orderBy().limit(k)`` plans a per-partition top-k
-    merge instead of a global sort, and the total is a scalar subquery.
+    merge instead of a global sort, and the total is a scalar subquery over the
+    per-client totals (one row per client, not per entry).
     """
     current = current_time_entries(time_entries, ["client_id", "rounded_hours"])
     per_client = current.groupBy("client_id").agg(_hours().alias("hours"))
-    total = current.select(F.sum("rounded_hours")).scalar()
+    total = per_client.select(F.sum("hours")).scalar()
     top = per_client.orderBy(F.col("hours").desc(), F.col("client_id").asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("hours").desc(), F.col("client_id").asc())).cast("int"))
