@@ -6,6 +6,8 @@ list do so under the session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import automation, contracts, crm, estimates, hierarchy, merges, quality, subscriptions, timesheets, tracker, workspace
@@ -352,7 +354,6 @@ def _table_path(root: str, name: str) -> tuple[str, str]:
 
 def _work(spark: SparkSession, name: str, root: str) -> str:
     """Per-job folder below the shared work folder, one per source folder."""
-    import hashlib
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
     return f"{shared_work_dir(spark)}/{name}/{tag}"
 
