@@ -92,6 +92,7 @@ def subtree_totals(nodes: DataFrame, value: str, max_depth: int | None = None, m
                        (F.col("total") + F.coalesce("_c_total", F.lit(0.0))).alias("total"),
                        (F.col("size") + F.coalesce("_c_size", F.lit(0))).alias("size")))
         s = _cut(nxt, r)
+        s.count()  # materialise this round so the next one reads it, not its whole lineage
         _release(held)
         held = s
     return s.select("id", (F.col("size") - 1).alias("descendants"), F.col("total").alias(f"subtree_{value}"))

@@ -79,3 +79,15 @@ def test_issue_tree_rollup_on_tables(spark, sf001):
         assert (g[0], g[1]) == (root, depth), k
         if root is not None:
             assert g[2] == d and abs(g[3] - t) < 1e-9, k
+
+
+def test_deep_chain_rolls_up_without_plan_growth(spark):
+    # A made-up chain of 300 issues, each the parent of the next.
+    n = 300
+    nodes = spark.createDataFrame([(i, i - 1 if i > 0 else None, 1.0) for i in range(n)],
+                                  "id bigint, parent bigint, estimate double")
+    roots = {r.id: (r.root_id, r.depth) for r in resolve_roots(nodes.select("id", "parent")).collect()}
+    assert all(roots[i] == (0, i) for i in range(n))
+    totals = {r.id: (r.descendants, r.subtree_estimate)
+              for r in subtree_totals(nodes, "estimate", max_depth=n - 1).collect()}
+    assert all(totals[i] == (n - 1 - i, float(n - i)) for i in range(n))
