@@ -78,7 +78,7 @@ def subtree_totals(nodes: DataFrame, value: str, max_depth: int | None = None, m
     s = nodes.select("id", F.col("parent").alias("anc"),
                      F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("total"),
                      F.lit(1).cast("long").alias("size"))
-    held = None
+    pending: list[DataFrame] = []
     rounds = max_rounds if max_depth is None else max(max_depth, 0).bit_length()
     for r in range(rounds):
         if max_depth is None and s.where(F.col("anc").isNotNull()).limit(1).count() == 0:
@@ -92,9 +92,14 @@ def subtree_totals(nodes: DataFrame, value: str, max_depth: int | None = None, m
                        (F.col("total") + F.coalesce("_c_total", F.lit(0.0))).alias("total"),
                        (F.col("size") + F.coalesce("_c_size", F.lit(0))).alias("size")))
         s = _cut(nxt, r)
-        s.count()  # materialise this round so the next one reads it, not its whole lineage
-        _release(held)
-        held = s
+        pending.append(s)
+        if r % 2 == 1 or r == rounds - 1:
+            # Materialise every second round: each round's plan refers to the previous
+            # round three times, so the plan must not grow over many unmaterialised rounds.
+            s.count()
+            for done in pending[:-1]:
+                _release(done)
+            pending = [s]
     return s.select("id", (F.col("size") - 1).alias("descendants"), F.col("total").alias(f"subtree_{value}"))
 
 
