@@ -71,7 +71,10 @@ def approx_hours_percentiles_per_task(spark: SparkSession, root: str) -> DataFra
 
 
 def time_entry_history(spark: SparkSession, root: str) -> DataFrame:
-    return timesheets.time_entry_history(Tables(spark, root).time_entries)
+    """Writes the history table to the work folder and returns it."""
+    path = f"{_work(spark, 'time_entry_history', root)}/table"
+    timesheets.time_entry_history(Tables(spark, root).time_entries).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def client_name_history(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +275,11 @@ def cover_update_plan(spark: SparkSession, root: str) -> DataFrame:
 # ---- automation exports ----------------------------------------------------
 
 def automation_roots(spark: SparkSession, root: str) -> DataFrame:
-    return automation.automation_roots(Tables(spark, root).automation_exports)
+    """Also sets malformed export files aside in a quarantine table."""
+    exports = Tables(spark, root).automation_exports
+    automation.invalid_export_files(exports).write.mode("overwrite").parquet(
+        f"{_work(spark, 'automation_roots', root)}/quarantine")
+    return automation.automation_roots(exports)
 
 
 def automation_nodes(spark: SparkSession, root: str) -> DataFrame:

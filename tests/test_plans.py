@@ -12,7 +12,8 @@ from opsdeck import jobs
 SIDE_EFFECTS = {"page_rows", "export_companies", "export_invoices", "export_contact_emails", "export_meetings",
                 "export_tasks", "backfill_title_plan", "cover_update_plan", "automation_export_files",
                 "contract_validation", "time_entry_validation", "time_entries_merge", "issues_merge",
-                "issue_estimate_model", "issue_tree_rollup", "crm_company_clusters"}
+                "issue_estimate_model", "issue_tree_rollup", "crm_company_clusters", "time_entry_history",
+                "automation_roots"}
 REPORTS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                  if not name.startswith("_") and fn.__module__ == jobs.__name__
                  and not name.startswith("stream_") and name not in SIDE_EFFECTS)
