@@ -209,14 +209,14 @@ def _envelopes(spark: SparkSession, root: str) -> DataFrame:
     return read_envelopes(spark, f"{root.rstrip('/')}/page_envelopes.parquet")
 
 
-def _export(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    write_csv(df, f"{shared_work_dir(spark)}/exports/{name}")
+def _export(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
+    write_csv(df, f"{_work(spark, 'exports', root)}/{name}")
     return df
 
 
 def page_rows(spark: SparkSession, root: str) -> DataFrame:
     """Writes the distinct page table to the work folder and returns it."""
-    path = f"{shared_work_dir(spark)}/tables/page_rows"
+    path = f"{_work(spark, 'page_rows', root)}/table"
     workspace.page_rows(_envelopes(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -234,23 +234,23 @@ def page_property_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_companies(spark: SparkSession, root: str) -> DataFrame:
-    return _export(spark, workspace.export_companies(_envelopes(spark, root)), "companies")
+    return _export(spark, workspace.export_companies(_envelopes(spark, root)), "companies", root)
 
 
 def export_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return _export(spark, workspace.export_invoices(_envelopes(spark, root)), "invoices")
+    return _export(spark, workspace.export_invoices(_envelopes(spark, root)), "invoices", root)
 
 
 def export_contact_emails(spark: SparkSession, root: str) -> DataFrame:
-    return _export(spark, workspace.export_contact_emails(_envelopes(spark, root)), "contact_emails")
+    return _export(spark, workspace.export_contact_emails(_envelopes(spark, root)), "contact_emails", root)
 
 
 def export_meetings(spark: SparkSession, root: str) -> DataFrame:
-    return _export(spark, workspace.export_meetings(_envelopes(spark, root)), "meetings")
+    return _export(spark, workspace.export_meetings(_envelopes(spark, root)), "meetings", root)
 
 
 def export_tasks(spark: SparkSession, root: str) -> DataFrame:
-    return _export(spark, workspace.export_tasks(_envelopes(spark, root)), "tasks")
+    return _export(spark, workspace.export_tasks(_envelopes(spark, root)), "tasks", root)
 
 
 def task_page_issue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -264,12 +264,12 @@ def contact_email_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_title_plan(spark: SparkSession, root: str) -> DataFrame:
     """Writes the plan as CSV (before anything is sent) and returns it."""
-    return _export(spark, workspace.backfill_title_plan(_envelopes(spark, root)), "backfill_title_plan")
+    return _export(spark, workspace.backfill_title_plan(_envelopes(spark, root)), "backfill_title_plan", root)
 
 
 def cover_update_plan(spark: SparkSession, root: str) -> DataFrame:
     """Writes the plan as CSV (before anything is sent) and returns it."""
-    return _export(spark, workspace.cover_update_plan(_envelopes(spark, root)), "cover_update_plan")
+    return _export(spark, workspace.cover_update_plan(_envelopes(spark, root)), "cover_update_plan", root)
 
 
 # ---- automation exports ----------------------------------------------------
