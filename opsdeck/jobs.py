@@ -290,7 +290,7 @@ def automation_export_files(spark: SparkSession, root: str) -> DataFrame:
     """Also writes the invalid files' names to a quarantine table."""
     exports = Tables(spark, root).automation_exports
     automation.invalid_export_files(exports).write.mode("overwrite").parquet(
-        f"{shared_work_dir(spark)}/quarantine/automation_exports")
+        f"{_work(spark, 'automation_export_files', root)}/quarantine")
     return automation.automation_export_files(exports)
 
 
@@ -308,7 +308,7 @@ def contract_validation(spark: SparkSession, root: str) -> DataFrame:
     """Also writes the rejected contracts to a quarantine table."""
     c = Tables(spark, root).contracts
     contracts.with_validation_reason(c).where("reason IS NOT NULL").write.mode("overwrite").parquet(
-        f"{shared_work_dir(spark)}/quarantine/contracts")
+        f"{_work(spark, 'contract_validation', root)}/quarantine")
     return contracts.contract_validation(c)
 
 
