@@ -42,7 +42,7 @@ def committed_markers(spark: SparkSession, folder: str, full: bool = False) -> l
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this merge created itself (its staging area)."""
+    """Remove a folder this merge call created itself (its staging area)."""
     fs, p = _hadoop_fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -139,7 +139,8 @@ class VersionedMerge:
             self._commit(applied, batch_id, seq)
             return True
         staging = f"{self.path}/staging/{seq}"
-        if staging not in committed_markers(self.spark, f"{self.path}/staging", full=True):
+        made_here = staging not in committed_markers(self.spark, f"{self.path}/staging", full=True)
+        if made_here:
             self._stage(batch, staging)
         staged = self.spark.read.parquet(staging)
         if self.rollup_spec is not None:
@@ -147,7 +148,8 @@ class VersionedMerge:
         (staged.where(F.col("_role") == "new").drop("_role", "_in_batch").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(f"{self.path}/state"))
         self._commit(applied, batch_id, seq)
-        _delete(self.spark, staging)
+        if made_here:  # a staging folder left by an interrupted earlier run is kept
+            _delete(self.spark, staging)
         return True
 
     def _commit(self, applied: set[str], batch_id: str, seq: str) -> None:
