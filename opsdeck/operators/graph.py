@@ -3,14 +3,16 @@ connected components.
 
 Each round is a join plus an aggregate over all nodes, so the work per round
 is distributed; the number of rounds is logarithmic in the tree depth
-(pointer jumping) or small in practice (min-label propagation with
-shortcutting).  The only driver-side values are one count per round.
+(pointer jumping) or in the length of the longest chain (components).  The
+only driver-side values are a few numbers per round.
 Lineage is cut with ``checkpoint()`` into the session's checkpoint folder
 every few rounds (from the fourth on), so a lost executor recomputes at most a few rounds.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def _release(df: DataFrame | None) -> None:
         df.unpersist()
 
 
-def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(nodes: DataFrame) -> DataFrame:
     """Root and depth of every node of a parent-pointer forest.
 
     ``nodes`` has ``id`` and ``parent`` (NULL for a root; the parent must be an
@@ -42,7 +44,7 @@ def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     s = nodes.select("id", F.col("parent").alias("anc"),
                      F.when(F.col("parent").isNotNull(), 1).otherwise(0).cast("long").alias("dist"))
     previous, held = None, None
-    for r in range(max_rounds):
+    for r in count():
         t = s.select(F.col("id").alias("_t_id"), F.col("anc").alias("_t_anc"), F.col("dist").alias("_t_dist"))
         j = s.join(t, s["anc"] == t["_t_id"], "left")
         advancing = F.col("_t_anc").isNotNull()
@@ -64,7 +66,7 @@ def resolve_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
                         F.when(resolved, F.col("dist")).cast("int").alias("depth"))
 
 
-def subtree_totals(nodes: DataFrame, value: str, max_depth: int | None = None, max_rounds: int = 64) -> DataFrame:
+def subtree_totals(nodes: DataFrame, value: str, max_depth: int | None = None) -> DataFrame:
     """Descendant count and subtree sum of ``value`` for an acyclic forest.
 
     ``nodes`` has ``id``, ``parent`` and ``value``.  Round k adds, to each node,
@@ -79,8 +81,8 @@ def subtree_totals(nodes: DataFrame, value: str, max_depth: int | None = None, m
                      F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("total"),
                      F.lit(1).cast("long").alias("size"))
     pending: list[DataFrame] = []
-    rounds = max_rounds if max_depth is None else max(max_depth, 0).bit_length()
-    for r in range(rounds):
+    rounds = None if max_depth is None else max(max_depth, 0).bit_length()
+    for r in count() if rounds is None else range(rounds):
         if max_depth is None and s.where(F.col("anc").isNotNull()).limit(1).count() == 0:
             break
         contrib = s.where(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("_c_id")).agg(
@@ -93,7 +95,7 @@ def subtree_totals(nodes: DataFrame, value: str, max_depth: int | None = None, m
                        (F.col("size") + F.coalesce("_c_size", F.lit(0))).alias("size")))
         s = _cut(nxt, r)
         pending.append(s)
-        if r % 2 == 1 or r == rounds - 1:
+        if r % 2 == 1 or r + 1 == rounds:
             # Materialise every second round: each round's plan refers to the previous
             # round three times, so the plan must not grow over many unmaterialised rounds.
             s.count()
@@ -103,30 +105,47 @@ def subtree_totals(nodes: DataFrame, value: str, max_depth: int | None = None, m
     return s.select("id", (F.col("size") - 1).alias("descendants"), F.col("total").alias(f"subtree_{value}"))
 
 
-def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
-    """Components of nodes linked through shared ``via`` values.
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Smallest reachable node of every node that occurs in a table of links.
 
-    ``edges`` holds (node, via) pairs.  Each round gives every ``via`` value the
-    smallest label among its nodes, gives each node the smallest label among its
-    values, then shortcuts every label to its own label's label.  Labels only
-    decrease and stay inside the component, so at the fixed point every node
-    carries the smallest node of its component.  Returns (node, label).
+    ``links`` holds one undirected link per row.  Each round first hangs every
+    larger neighbour of a node below the node's smallest neighbour, then joins
+    the smaller neighbours themselves; the links of a component shrink to a star
+    around its smallest node in a logarithmic number of rounds, and the loop ends
+    only when a round changes nothing.  Minima are aggregated before the shuffle
+    and joined back, so a node with very many links is no single group.  Returns
+    (node, label); a link with a NULL end is ignored.
     """
-    e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
-    labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    held = None
-    for r in range(max_rounds):
-        by_value = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("_vl"))
-        best = e.join(by_value, "v").groupBy("n").agg(F.min("_vl").alias("_best"))
-        stepped = labels.join(best, "n", "left").select("n", F.least("label", "_best").alias("label"))
-        hop = stepped.select(F.col("n").alias("_h_n"), F.col("label").alias("_h_label"))
-        short = stepped.join(hop, stepped["label"] == hop["_h_n"], "left").select(
-            "n", F.least("label", F.coalesce("_h_label", "label")).alias("label"))
-        short = _cut(short, r)
-        changed = short.join(labels.select("n", F.col("label").alias("_old")), "n").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        _release(held)
-        held = labels = short
-        if changed == 0:
+    edges = links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull()).distinct().checkpoint()
+    nodes = edges.select(F.explode(F.array("hi", "lo")).alias("node")).distinct()
+    seen = None
+    while True:
+        both = edges.select(F.col("hi").alias("n"), F.col("lo").alias("m")).union(edges.select("lo", "hi"))
+        smallest = both.groupBy("n").agg(F.min("m").alias("m")).select("n", F.least("n", "m").alias("to"))
+        hung = both.where("m > n").join(smallest, "n").select(F.col("m").alias("hi"), F.col("to").alias("lo"))
+        hung = hung.where("hi != lo").distinct()
+        lowest = hung.groupBy("hi").agg(F.min("lo").alias("to"))
+        joined = hung.join(lowest, "hi").where("lo != to").select(F.col("lo").alias("hi"), F.col("to").alias("lo"))
+        edges = joined.union(lowest).distinct().checkpoint()
+        state = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(hi, lo))")).first()
+        if state == seen:
             break
-    return labels.select(F.col("n").alias(node), "label")
+        seen = state
+    labels = edges.withColumnsRenamed({"hi": "node", "lo": "label"})
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
+    """Components of nodes linked through shared ``via`` values.
+
+    ``edges`` holds (node, via) pairs.  The nodes of one ``via`` value are linked
+    to the smallest of them, never to each other, so a value shared by very many
+    nodes costs one link per node.  Returns (node, label), the label being the
+    smallest node of the component.
+    """
+    e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).where("n IS NOT NULL").distinct()
+    first = e.groupBy("v").agg(F.min("n").alias("first"))
+    # A node linked to itself stays in the result when nothing else links it.
+    links = e.join(first, "v", "left").select("n", F.coalesce("first", "n").alias("first"))
+    return linked_components(links, "n", "first").select(F.col("node").alias(node), "label")

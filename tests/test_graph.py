@@ -91,3 +91,12 @@ def test_deep_chain_rolls_up_without_plan_growth(spark):
     totals = {r.id: (r.descendants, r.subtree_estimate)
               for r in subtree_totals(nodes, "estimate", max_depth=n - 1).collect()}
     assert all(totals[i] == (n - 1 - i, float(n - i)) for i in range(n))
+
+
+def test_long_chain_of_companies_is_one_cluster(spark):
+    # Made-up companies 0..299; each shares one domain with the next. Company 900 stands alone.
+    n = 300
+    rows = [(i, f"d{i}") for i in range(n)] + [(i + 1, f"d{i}") for i in range(n - 1)] + [(900, "other"), (901, None)]
+    df = spark.createDataFrame(rows, "company bigint, domain string")
+    got = {r.company: r.label for r in connected_components(df, "company", "domain").collect()}
+    assert got == {**{i: 0 for i in range(n)}, 900: 900, 901: 901}
