@@ -11,8 +11,10 @@ back from the end of the word gives its ids.
 from __future__ import annotations
 
 import re
+import string
 from functools import cache, lru_cache
 from itertools import chain
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Words, and automaton steps and pairs of pieces, remembered by each Python worker. Others are worked out again.
-WORD_CACHE = 1 << 18
-LEARNED = 1 << 20
+#: Words, pairs of pieces and steps remembered by each Python worker. Others are worked out again.
+WORD_CACHE = 1 << 17
+PAIR_CACHE = 1 << 18
+STEPS = 1 << 19
 
 
 class PrefixTable:
@@ -38,31 +41,52 @@ class PrefixTable:
         ids = [i for i in range(self.model.vocab_size()) if not (
             self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i))]
         self.pieces = {self.model.id_to_piece(i): i for i in ids}
-        self.scores = {piece: self.model.get_score(i) for piece, i in self.pieces.items()}
+        self.costs = {piece: -self.model.get_score(i) for piece, i in self.pieces.items()}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("the model has pieces that reach across words")
         self.reachable = {piece for piece in self.pieces if self.merged(piece) == [piece]}
         self.prefixes = {piece[:n] for piece in self.reachable for n in range(1, len(piece) + 1)}
-        self._forget()
+        joined = {(a, b) for piece in self.pieces for a, b in zip(piece, piece[1:], strict=False)}
+        marks = [c for c in string.punctuation if not any(b == c and a.isalpha() for a, b in joined)]
+        before_mark = f"{SPACE}*[^\\W\\d_]+(?=[{re.escape(''.join(marks))}])|" if marks else ""
+        #: A word with the marks of the spaces before it, or the marks at the end of a text.  A word also
+        #: ends before punctuation that no piece joins to a letter.
+        self.words = re.compile(f"{before_mark}{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.stay_apart = lru_cache(PAIR_CACHE)(self._stay_apart)
         self.word_ids = lru_cache(WORD_CACHE)(self._word_ids)
+        self._forget()
 
     def _forget(self) -> None:
         self.learned = 0
-        #: For each piece, the pieces tried in front of it and whether the two stay apart.
-        self.apart: dict[str, dict[str, bool]] = {}
-        #: For each state of the automaton, the steps taken from it.
-        self.steps: dict[str, dict[str, tuple]] = {}
+        self.nodes: dict[tuple, dict] = {}
+        self.root = self._node("", ())
+
+    def _node(self, state: str, last: tuple[str, ...]) -> dict:
+        """The place reached in a word, as a table of the steps taken from there.
+
+        ``state`` is the longest end of the text read so far that begins some piece.
+        ``last`` has the last piece of every prefix that a piece begun in it can follow.
+        Places that agree in both go on alike.
+        """
+        return self.nodes.setdefault((state, last), {None: (state, last)})
 
     def merged(self, text: str) -> list[str]:
         """Pieces left when the best-scored neighbours, leftmost first, are merged until none fit."""
         parts = list(text)
-        while True:
-            fits = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))
-                    if a + b in self.scores]
-            if not fits:
-                return parts
-            i = min(fits)[1]
+        costs = [self.costs.get(a + b, inf) for a, b in zip(parts, parts[1:], strict=False)]
+        while costs and (least := min(costs)) < inf:
+            i = costs.index(least)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del costs[i]
+            if i:
+                costs[i - 1] = self.costs.get(parts[i - 1] + parts[i], inf)
+            if i < len(costs):
+                costs[i] = self.costs.get(parts[i] + parts[i + 1], inf)
+        return parts
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether the model leaves two pieces next to each other as they are."""
+        return left + right not in self.pieces and self.merged(left + right) == [left, right]
 
     def _outside(self, char: str) -> list[int]:
         """Ids of a character that is no piece: its bytes, or the unknown id in a model without byte pieces."""
@@ -70,39 +94,23 @@ class PrefixTable:
         unknown = self.model.unk_id()
         return [unknown] if unknown in ids else ids
 
-    def _step(self, state: str, char: str) -> tuple[str, dict, list[tuple[int, str, dict]]]:
-        """The state after a character, the steps known from there, and the pieces that end here, longest first.
-
-        A state is the longest end of the text read so far that begins some piece.
-        """
+    def _step(self, node: dict, char: str) -> tuple[str, dict]:
+        """The last piece of the prefix that ends with ``char``, and the place after it."""
+        state, last = node[None]
         read = state + char
-        ends = [read[i:] for i in range(len(read)) if read[i:] in self.reachable] or [char]
+        ends = [read[i:] for i in range(len(read)) if read[i:] in self.reachable]
+        piece = next((x for x in ends if len(x) > len(last) or self.stay_apart(last[-len(x)], x)), char)
         after = next((read[i:] for i in range(len(read)) if read[i:] in self.prefixes), "")
         self.learned += 1
-        taken = after, self.steps.setdefault(after, {}), [(len(x), x, self.apart.setdefault(x, {})) for x in ends]
-        self.steps.setdefault(state, {})[char] = taken
-        return taken
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether two pieces next to each other are left as they are."""
-        self.learned += 1
-        apart = self.apart[right][left] = self.merged(left + right) == [left, right]
-        return apart
+        node[char] = step = piece, self._node(after, (*last, piece)[-len(after) - 1:] if after else ())
+        return step
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
-        if self.learned >= LEARNED:
+        if self.learned >= STEPS:
             self._forget()
-        last: list[str] = []  # for each prefix, the piece that ends its encoding
-        state, steps = "", self.steps.setdefault("", {})
-        for end, char in enumerate(word):
-            state, steps, ends = steps.get(char) or self._step(state, char)
-            for size, piece, apart in ends:
-                if size > end:
-                    break
-                left = last[end - size]
-                fits = apart.get(left)
-                if fits or fits is None and self._stay_apart(left, piece):
-                    break
+        last, node = [], self.root  # for each prefix, the piece that ends its encoding
+        for char in word:
+            piece, node = node.get(char) or self._step(node, char)
             last.append(piece)
         ids, end = [], len(word)
         while end:
@@ -116,11 +124,7 @@ class PrefixTable:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, as the sentencepiece library's ``encode`` gives them."""
-        return list(chain.from_iterable(map(self.word_ids, WORDS.findall(self.model.normalize(text)))))
-
-
-#: A word with the marks of the spaces before it, or the marks at the end of a text.
-WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        return list(chain.from_iterable(map(self.word_ids, self.words.findall(self.model.normalize(text)))))
 
 
 @cache
