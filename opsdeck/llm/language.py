@@ -42,7 +42,7 @@ def codewords(languages: int) -> np.ndarray:
     """Codewords as rows of +1 and -1."""
     if languages <= EXHAUSTIVE:
         splits = [(1, *rest) for rest in product((1, -1), repeat=max(languages - 1, 0)) if -1 in rest]
-        return np.array(splits, dtype=np.float32).reshape(-1, languages).T
+        return np.array(splits, dtype=np.float32).reshape(len(splits), languages).T
     random, best = np.random.default_rng(1), None
     length = int(np.ceil(10 * np.log2(languages)))
     for _ in range(200):

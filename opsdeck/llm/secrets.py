@@ -4,7 +4,7 @@ The patterns find the well-known forms.  Every other token that could be a secre
 is read by a small convolutional network together with the characters around it.
 The network learns from the findings of the patterns and from tokens of the same
 texts that are none; its scores are calibrated on findings it has not seen, and
-the threshold is the highest that still finds the wanted share of those.
+the threshold always finds the wanted share of those.
 """
 
 from __future__ import annotations
@@ -138,8 +138,9 @@ def train(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, rounds:
           rate: float = 0.01) -> SecretModel:
     """Network learned from labelled windows.
 
-    Every fourth window is kept back: its scores are calibrated to chances, and the
-    threshold is the highest, a half at least, that finds ``recall`` of its secrets.
+    Every fourth window is kept back.  Their scores are calibrated to chances.  The
+    threshold, a half at least, shuts out all kept-back tokens that are no secret, but
+    is lowered where it would find less than ``recall`` of the kept-back secrets.
     Without both kinds of labels nothing can be learned, and the model finds none.
     """
     model, random = new_model(), np.random.default_rng(4)
@@ -161,24 +162,32 @@ def train(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, rounds:
         error = _squash(model.slope * output + model.offset) - labels[back]
         model.slope -= 0.1 * float((error * output).mean())
         model.offset -= 0.1 * float(error.mean())
-    found = np.sort(model.score(windows[back])[labels[back] == 1])
-    model.threshold = float(found[int(len(found) * (1 - recall))])
+    chance = model.score(windows[back])
+    found, others = np.sort(chance[labels[back] == 1]), chance[labels[back] == 0]
+    model.threshold = float(min(found[int(len(found) * (1 - recall))], max(0.5, np.nextafter(others.max(), 1))))
     return model
 
 
 def _examples(text: str) -> list[tuple[list[int], int]]:
-    """Windows of the secrets that patterns find in a text, and of as many other tokens and words, at least two."""
+    """Windows of the secrets that patterns find in a text, and of as many other tokens and words, at least two.
+
+    Each comes with its surroundings and without, so that what introduces a known
+    secret is not all that the network learns.
+    """
     found = pattern_spans(text)
     secrets = _merged({"access": found["access"], "hex": found["hex"]})
     values = [m.span(2) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     secrets += [span for span, known in _overlaps(values, secrets) if not known]
     words = [m.span() for m in WORD.finditer(text)]
     others = candidates(text, found) + [span for span, known in _overlaps(words, _merged(found)) if not known]
-    return [(window(text, s), 1) for s in secrets[:20]] + [(window(text, s), 0) for s in others[:2 + len(secrets)][:20]]
+    chosen = [(s, 1) for s in secrets[:20]] + [(s, 0) for s in others[:2 + len(secrets)][:20]]
+    alone = [(window(text[start:end], (0, end - start)), label) for (start, end), label in chosen]
+    return [(window(text, span), label) for span, label in chosen] + alone
 
 
 def fit(docs: DataFrame, text_col: str = "text", sample_rows: int = 4000) -> SecretModel:
-    """Model learned from at most ``sample_rows`` texts, half of them with findings, and 40 tokens of each."""
+    """Model learned from at most ``sample_rows`` texts, half of them with findings, and 40 tokens
+    of each."""
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
     likely = F.col("text").rlike("AKIA[A-Z0-9]{14}|[0-9a-f]{16}|(?i:passw|secret|token|api_?key)")
 
