@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Words, pairs of pieces and steps remembered by each Python worker. Others are worked out again.
-WORD_CACHE = 1 << 17
+WORD_CACHE = 1 << 18
 PAIR_CACHE = 1 << 18
 STEPS = 1 << 19
 
@@ -151,6 +151,7 @@ def text_of_ids(ids: Column | str, model_file: str) -> Column:
     """Text that a column of token ids stands for; NULL and no ids give the empty text."""
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        return pa.array([table(model_file).model.decode(x.as_py() or []) for x in lists], pa.string())
+        each = (x.values.to_numpy().tolist() if x.is_valid else [] for x in lists)
+        return pa.array([table(model_file).model.decode(x) for x in each], pa.string())
 
     return decoded(ids)
