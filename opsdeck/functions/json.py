@@ -19,9 +19,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Closes a text that is parsed as an array, to tell a whole document from one with text after it.
+_END = "~end~"
+
+
+def array_texts(text: Column | str) -> Column:
+    """The elements of a JSON array as JSON texts, of any size; NULL when it is malformed."""
+    return F.from_json(_col(text), "array<string>")
+
+
+def closed(text: Column | str) -> Column:
+    """The text as the first element of a JSON array whose second and last is a marker."""
+    return F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]'))
+
+
+def whole_document(text: Column | str) -> Column:
+    """The text itself if it is one whole JSON document, of any size, else NULL."""
+    parts = array_texts(closed(text))
+    return F.when((F.size(parts) == 2) & (F.element_at(parts, 2) == _END), F.element_at(parts, 1))
+
+
 def parse_json(text: Column | str) -> Column:
-    """Text to variant; NULL for NULL or malformed text."""
-    return F.try_parse_json(_col(text))
+    """Text to variant; NULL for NULL or malformed text, also when text follows the document."""
+    both = F.try_parse_json(closed(text))
+    whole = F.try_variant_get(both, "$[1]", "string").eqNullSafe(_END) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def variant_scalar_text(v: Column, path: str) -> Column:
@@ -55,4 +77,4 @@ def json_array(text: Column | str) -> Column:
 def is_valid_json(text: Column | str) -> Column:
     """True when the text parses as JSON, False when malformed, NULL for NULL."""
     c = _col(text)
-    return F.when(c.isNotNull(), F.try_parse_json(c).isNotNull())
+    return F.when(c.isNotNull(), parse_json(c).isNotNull())

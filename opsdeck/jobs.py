@@ -354,9 +354,15 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- incremental upkeep ----------------------------------------------------
 
-def _table_path(root: str, name: str) -> tuple[str, str]:
-    """Stream source for one table: the folder and the table's file pattern."""
-    return root.rstrip("/"), f"{name}.parquet"
+def _table_path(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Stream source for one table: a folder, and the pattern of the table's files in it.
+
+    A table stored as a folder takes every file that lands there.
+    """
+    folder = root.rstrip("/")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (f"{folder}/{name}.parquet", "*") if files.getFileStatus(path).isDirectory() else (folder, f"{name}.parquet")
 
 
 def _work(spark: SparkSession, name: str, root: str) -> str:
@@ -374,32 +380,32 @@ def issues_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_current_time_entries(spark: SparkSession, root: str) -> DataFrame:
-    return streaming.stream_current_time_entries(spark, _table_path(root, "time_entries"),
+    return streaming.stream_current_time_entries(spark, _table_path(spark, root, "time_entries"),
                                                  _work(spark, "stream_current_time_entries", root))
 
 
 def stream_daily_client_hours(spark: SparkSession, root: str) -> DataFrame:
-    return streaming.stream_daily_client_hours(spark, _table_path(root, "time_entries"),
+    return streaming.stream_daily_client_hours(spark, _table_path(spark, root, "time_entries"),
                                                _work(spark, "stream_daily_client_hours", root))
 
 
 def stream_slack_links(spark: SparkSession, root: str) -> DataFrame:
-    return streaming.stream_slack_links(spark, _table_path(root, "issue_attachments"),
+    return streaming.stream_slack_links(spark, _table_path(spark, root, "issue_attachments"),
                                         _work(spark, "stream_slack_links", root))
 
 
 def stream_crm_email_addresses(spark: SparkSession, root: str) -> DataFrame:
-    return streaming.stream_crm_email_addresses(spark, _table_path(root, "crm_record_values"),
+    return streaming.stream_crm_email_addresses(spark, _table_path(spark, root, "crm_record_values"),
                                                 _work(spark, "stream_crm_email_addresses", root))
 
 
 def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return streaming.stream_page_ingest(spark, _table_path(root, "page_envelopes"),
+    return streaming.stream_page_ingest(spark, _table_path(spark, root, "page_envelopes"),
                                         _work(spark, "stream_page_ingest", root))
 
 
 def stream_automation_roots(spark: SparkSession, root: str) -> DataFrame:
-    return streaming.stream_automation_roots(spark, _table_path(root, "automation_exports"),
+    return streaming.stream_automation_roots(spark, _table_path(spark, root, "automation_exports"),
                                              _work(spark, "stream_automation_roots", root))
 
 

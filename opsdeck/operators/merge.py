@@ -14,7 +14,7 @@ a path the caller chooses (normally below ``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,33 +128,46 @@ class VersionedMerge:
         stored = self._stored()
         return None if stored is None else stored.drop("_bucket")
 
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Fold one batch into the state; returns False when it was already applied."""
-        applied = self.applied_batches()
-        if batch_id in applied:
+    def merge(self, batch: DataFrame, *batch_ids: str) -> bool:
+        """Fold one batch into the state; returns False when all its ids were already applied.
+
+        A batch that an earlier run staged but did not finish is finished first.
+        """
+        self._finish()
+        if set(batch_ids) <= self.applied_batches():
             return False
-        markers = self._progress()
-        seq = f"{len(markers):08d}"
         if batch.limit(1).count() == 0:
-            self._commit(applied, batch_id, seq)
+            self._commit(batch_ids)
             return True
+        seq = self._next()
+        self._note(batch_ids, f"{self.path}/pending/{seq}")
+        self._stage(batch, f"{self.path}/staging/{seq}")
+        self._finish()
+        _delete(self.spark, f"{self.path}/staging/{seq}")
+        return True
+
+    def _next(self) -> str:
+        return f"{len(self._progress()):08d}"
+
+    def _finish(self) -> None:
+        """Apply the complete staging folder of the next number, if there is one, under its own batch ids."""
+        seq = self._next()
         staging = f"{self.path}/staging/{seq}"
-        made_here = staging not in committed_markers(self.spark, f"{self.path}/staging", full=True)
-        if made_here:
-            self._stage(batch, staging)
+        if staging not in committed_markers(self.spark, f"{self.path}/staging", full=True):
+            return
         staged = self.spark.read.parquet(staging)
         if self.rollup_spec is not None:
-            self._write_rollup(markers, seq, staged)
+            self._write_rollup(self._progress(), seq, staged)
         (staged.where(F.col("_role") == "new").drop("_role", "_in_batch").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(f"{self.path}/state"))
-        self._commit(applied, batch_id, seq)
-        if made_here:  # a staging folder left by an interrupted earlier run is kept
-            _delete(self.spark, staging)
-        return True
+        self._commit(self.spark.read.json(f"{self.path}/pending/{seq}").first()["applied"])
+
+    def _note(self, batch_ids: Iterable[str], path: str) -> None:
+        marker = self.spark.createDataFrame([(sorted(batch_ids),)], "applied array<string>")
+        marker.coalesce(1).write.mode("overwrite").json(path)
 
-    def _commit(self, applied: set[str], batch_id: str, seq: str) -> None:
-        marker = self.spark.createDataFrame([(sorted(applied | {batch_id}),)], "applied array<string>")
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_progress/{seq}")
+    def _commit(self, batch_ids: Iterable[str]) -> None:
+        self._note(self.applied_batches() | set(batch_ids), f"{self.path}/_progress/{self._next()}")
 
     def _stage(self, batch: DataFrame, staging: str) -> None:
         incoming = batch.withColumn("_bucket", self._bucket())

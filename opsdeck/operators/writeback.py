@@ -43,7 +43,7 @@ _SECRET = re.compile(r"(?i)(bearer\s+|token[=:]\s*|secret[=:]\s*|key[=:]\s*)\S+"
 
 def scrub(text: str) -> str:
     """Error text with anything that looks like a credential masked."""
-    return _SECRET.sub(lambda m: m.group(1) + "***", text)[:2000]
+    return _SECRET.sub(lambda m: m.group(1) + "***", text)
 
 
 def _fetch_partition(make_transport: Callable, page_size: int):
@@ -59,13 +59,16 @@ def _fetch_partition(make_transport: Callable, page_size: int):
                                 json.dumps(resp.get("results") or [])))
                     seq += 1
                     cursor = resp.get("next_cursor")
-                    if not resp.get("has_more") or not cursor:
+                    yield pd.DataFrame(out, columns=["collection_id", "collection_kind", "request_seq", "fetched_at",
+                                                     "has_more", "next_cursor", "results_json"])
+                    out = []
+                    if not resp.get("has_more"):
                         break
+                    if not cursor:
+                        raise RuntimeError(f"{row.collection_id} has more pages, but no cursor leads to them")
                     if cursor in seen:
                         raise RuntimeError(f"cursor repeated while paging {row.collection_id}")
                     seen.add(cursor)
-                yield pd.DataFrame(out, columns=["collection_id", "collection_kind", "request_seq", "fetched_at",
-                                                 "has_more", "next_cursor", "results_json"])
     return run
 
 
@@ -107,6 +110,7 @@ def apply_updates(plan: DataFrame, make_transport: Callable, audit_path: str, pa
     audit.  The audit is written once to ``audit_path`` and read back, so later
     actions never re-send.  An empty plan sends nothing and writes an empty audit.
     """
+    plan = plan.checkpoint()  # what is sent and what is reported are the same plan
     sent = plan.select("page_id", "patch").repartition(partitions, "page_id").mapInPandas(
         _patch_partition(make_transport), AUDIT_ROWS)
     sent.write.mode("overwrite").parquet(audit_path)

@@ -88,7 +88,7 @@ def evaluate_estimates(tracker_issues: DataFrame, seed: int = 7, shrink: float =
     return scored.agg(F.count(F.lit(1)).alias("test_rows"),
                       F.avg(F.abs(F.col("predicted_estimate") - F.col("estimate"))).alias("model_mae"),
                       F.avg(F.abs(F.col("baseline") - F.col("estimate"))).alias("baseline_mae")).withColumn(
-        "ratio", F.col("model_mae") / F.col("baseline_mae"))
+        "ratio", F.try_divide("model_mae", "baseline_mae"))
 
 
 def issue_estimate_model(tracker_issues: DataFrame) -> DataFrame:

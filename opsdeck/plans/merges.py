@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.merge import Rollup, VersionedMerge
 from ..operators.versions import SYNCED, newest_first, tie_break
@@ -25,24 +24,24 @@ def issue_store(spark: SparkSession, path: str) -> VersionedMerge:
     return VersionedMerge(spark, path, ["id"], newest_first(SYNCED) + tie_break("tracker_issues"))
 
 
-def batch_ids_by_sync_year(rows: DataFrame) -> list[str]:
-    """Batch labels for replaying a table in sync order (one per sync year).
-
-    Only the distinct years are collected, a handful of values.
-    """
-    years = rows.select(F.year(SYNCED).cast("string").alias("y")).distinct().collect()
-    return sorted(r["y"] for r in years if r["y"] is not None) + (["none"] if any(r["y"] is None for r in years) else [])
-
-
-def in_batch(rows: DataFrame, batch_id: str) -> DataFrame:
-    year = F.year(SYNCED).cast("string")
-    return rows.where(year.isNull() if batch_id == "none" else year == F.lit(batch_id))
+def new_files(rows: DataFrame, applied: set[str]) -> dict[str, str]:
+    """Files of a stored table that are not applied yet, by a mark of path, size and time of change."""
+    context, marks = rows.sparkSession.sparkContext, {}
+    for file in rows.inputFiles():
+        path = context._jvm.org.apache.hadoop.fs.Path(context._jvm.java.net.URI(file))
+        status = path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path)
+        marks[f"{file}:{status.getLen()}:{status.getModificationTime()}"] = file
+    return {mark: file for mark, file in marks.items() if mark not in applied}
 
 
 def replay(store: VersionedMerge, rows: DataFrame) -> VersionedMerge:
-    """Merge ``rows`` batch by batch (by sync year), skipping recorded batches."""
-    for batch_id in batch_ids_by_sync_year(rows):
-        store.merge(in_batch(rows, batch_id), batch_id)
+    """Merge the files of ``rows`` that are new or have changed since they were applied.
+
+    Merging a row twice changes nothing, so a file that was written again is read again.
+    """
+    files = new_files(rows, store.applied_batches())
+    if files:
+        store.merge(rows.sparkSession.read.schema(rows.schema).parquet(*files.values()), *files)
     return store
 
 

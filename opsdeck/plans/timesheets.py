@@ -123,7 +123,7 @@ def top_clients_by_hours(time_entries: DataFrame, work_clients: DataFrame, k: in
         Window.orderBy(F.col("hours").desc(), F.col("client_id").asc())).cast("int"))
     names = current_clients(work_clients).select(F.col("id").alias("client_id"), F.col("name").alias("client_name"))
     return ranked.join(names, "client_id", "left").select(
-        "rank", "client_id", "client_name", "hours", (F.col("hours") / total).alias("share"))
+        "rank", "client_id", "client_name", "hours", F.try_divide(F.col("hours"), total).alias("share"))
 
 
 def time_entry_issue_refs(time_entries: DataFrame, tracker_issues: DataFrame,

@@ -22,6 +22,8 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # JSON objects may repeat a key; the last one counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def __getitem__(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.root, name)

@@ -14,6 +14,7 @@ def spark():
     work = tempfile.mkdtemp(prefix="opsdeck-test-")
     session = (SparkSession.builder.master("local[8]").appName("opsdeck-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")

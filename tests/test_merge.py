@@ -69,10 +69,12 @@ def test_replay_after_stop_and_small_batches_touch_few_buckets(spark, sf001):
     path = tempfile.mkdtemp(prefix="merge-")
     store = time_entry_store(spark, path)
     store.merge(te.where(F.year("_fivetran_synced") < 2025), "early")
-    # Stop after staging the next batch but before its commit, then run the batch again.
+    # Stop after staging the next batch but before its commit, then go on with a different one.
     late = te.where(F.year("_fivetran_synced") >= 2025)
-    store._stage(late, f"{path}/staging/{len(store._progress()):08d}")
-    store.merge(late, "late")
+    store._note(["late"], f"{path}/pending/{store._next()}")
+    store._stage(late, f"{path}/staging/{store._next()}")
+    store.merge(te.where("_fivetran_synced IS NULL"), "rest")
+    assert {"early", "late", "rest"} == store.applied_batches() and not store.merge(late, "late")
     reference = time_entry_store(spark, tempfile.mkdtemp(prefix="merge-"))
     reference.merge(te, "all")
     assert sorted(map(tuple, store.current().select(*ENTRY_COLUMNS).collect())) == sorted(
