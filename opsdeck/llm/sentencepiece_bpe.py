@@ -54,9 +54,6 @@ class PrefixTable:
         self.words = re.compile(f"{before_mark}{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.stay_apart = lru_cache(PAIR_CACHE)(self._stay_apart)
         self.word_ids = lru_cache(WORD_CACHE)(self._word_ids)
-        self._forget()
-
-    def _forget(self) -> None:
         self.learned = 0
         self.nodes: dict[tuple, dict] = {}
         self.root = self._node("", ())
@@ -68,7 +65,13 @@ class PrefixTable:
         ``last`` has the last piece of every prefix that a piece begun in it can follow.
         Places that agree in both go on alike.
         """
-        return self.nodes.setdefault((state, last), {None: (state, last)})
+        place = state, last
+        node = self.nodes.get(place)
+        if node is None:
+            node = {None: place}
+            if self.learned < STEPS:
+                self.nodes[place] = node
+        return node
 
     def merged(self, text: str) -> list[str]:
         """Pieces left when the best-scored neighbours, leftmost first, are merged until none fit."""
@@ -101,13 +104,13 @@ class PrefixTable:
         ends = [read[i:] for i in range(len(read)) if read[i:] in self.reachable]
         piece = next((x for x in ends if len(x) > len(last) or self.stay_apart(last[-len(x)], x)), char)
         after = next((read[i:] for i in range(len(read)) if read[i:] in self.prefixes), "")
-        self.learned += 1
-        node[char] = step = piece, self._node(after, (*last, piece)[-len(after) - 1:] if after else ())
+        step = piece, self._node(after, (*last, piece)[-len(after) - 1:] if after else ())
+        if self.learned < STEPS:
+            self.learned += 1
+            node[char] = step
         return step
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
-        if self.learned >= STEPS:
-            self._forget()
         last, node = [], self.root  # for each prefix, the piece that ends its encoding
         for char in word:
             piece, node = node.get(char) or self._step(node, char)

@@ -12,7 +12,9 @@ from opsdeck.llm import sentencepiece_bpe as bpe
 from .conftest import ODD_ROWS
 
 
-def test_ids_equal_those_of_the_library(bpe_model):
+@pytest.mark.parametrize("steps", [200, 1 << 19])
+def test_ids_equal_those_of_the_library(bpe_model, monkeypatch, steps):
+    monkeypatch.setattr(bpe, "STEPS", steps)
     table, rng = bpe.PrefixTable(bpe_model), random.Random(1)
     texts = ["".join(rng.choices("aabbt he  in\n\t▁éß日🎉0019==--__.,  ", k=rng.randint(0, 60))) for _ in range(3000)]
     texts += ["x" * 5000 + " " * 900 + "a" * 999, "<s> </s> <0x0A> <unk>", "\x00", *(r[1] or "" for r in ODD_ROWS)]
