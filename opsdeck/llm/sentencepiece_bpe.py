@@ -11,22 +11,21 @@ back from the end of the word gives its ids.
 from __future__ import annotations
 
 import re
-import string
+from array import array
 from functools import cache, lru_cache
-from itertools import chain
 from math import inf
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Words, pairs of pieces and steps remembered by each Python worker. Others are worked out again.
-WORD_CACHE = 1 << 18
-PAIR_CACHE = 1 << 18
-STEPS = 1 << 19
+#: Words and pairs of pieces remembered by each Python worker. Others are worked out again.
+WORD_CACHE = 1 << 19
+PAIR_CACHE = 1 << 19
 
 
 class PrefixTable:
@@ -44,34 +43,31 @@ class PrefixTable:
         self.costs = {piece: -self.model.get_score(i) for piece, i in self.pieces.items()}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("the model has pieces that reach across words")
-        self.reachable = {piece for piece in self.pieces if self.merged(piece) == [piece]}
-        self.prefixes = {piece[:n] for piece in self.reachable for n in range(1, len(piece) + 1)}
-        joined = {(a, b) for piece in self.pieces for a, b in zip(piece, piece[1:], strict=False)}
-        marks = [c for c in string.punctuation if not any(b == c and a.isalpha() for a, b in joined)]
-        before_mark = f"{SPACE}*[^\\W\\d_]+(?=[{re.escape(''.join(marks))}])|" if marks else ""
-        #: A word with the marks of the spaces before it, or the marks at the end of a text.  A word also
-        #: ends before punctuation that no piece joins to a letter.
-        self.words = re.compile(f"{before_mark}{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.automaton = Automaton()
+        for piece in self.pieces:
+            if self.merged(piece) == [piece]:
+                self.automaton.add_word(piece, piece)
+        self.automaton.make_automaton()
+        self.words = re.compile(self._word_pattern())
         self.stay_apart = lru_cache(PAIR_CACHE)(self._stay_apart)
         self.word_ids = lru_cache(WORD_CACHE)(self._word_ids)
-        self.learned = 0
-        self.nodes: dict[tuple, dict] = {}
-        self.root = self._node("", ())
 
-    def _node(self, state: str, last: tuple[str, ...]) -> dict:
-        """The place reached in a word, as a table of the steps taken from there.
+    def _word_pattern(self) -> str:
+        """Pattern of a word with the marks of the spaces before it, or of the marks at the end of a text.
 
-        ``state`` is the longest end of the text read so far that begins some piece.
-        ``last`` has the last piece of every prefix that a piece begun in it can follow.
-        Places that agree in both go on alike.
+        Words also end where no piece reaches across: around line ends, and between a
+        letter or digit and the punctuation that no piece joins to one.
         """
-        place = state, last
-        node = self.nodes.get(place)
-        if node is None:
-            node = {None: place}
-            if self.learned < STEPS:
-                self.nodes[place] = node
-        return node
+        joined = {pair for piece in self.pieces for pair in zip(piece, piece[1:], strict=False) if pair[0] != SPACE}
+        # Larger characters would keep the pattern from using one table look-up for each character.
+        stops = {c for piece in self.pieces for c in piece
+                 if c < "\U00010000" and not (c.isalpha() or c.isdecimal() or c == SPACE)}
+        while bound := {b for a, b in joined if b in stops and a not in stops}:
+            stops -= bound
+        line_end = "" if any("\n" in piece for piece in self.pieces) else "\n"
+        marks = re.escape("".join(sorted(stops)))
+        inner = f"[^{SPACE}{line_end}{marks}]"
+        return "|".join([f"{SPACE}*{inner}+", *([f"{SPACE}*[{marks}]+{inner}*"] if marks else []), f"{SPACE}+|\n"])
 
     def merged(self, text: str) -> list[str]:
         """Pieces left when the best-scored neighbours, leftmost first, are merged until none fit."""
@@ -97,37 +93,33 @@ class PrefixTable:
         unknown = self.model.unk_id()
         return [unknown] if unknown in ids else ids
 
-    def _step(self, node: dict, char: str) -> tuple[str, dict]:
-        """The last piece of the prefix that ends with ``char``, and the place after it."""
-        state, last = node[None]
-        read = state + char
-        ends = [read[i:] for i in range(len(read)) if read[i:] in self.reachable]
-        piece = next((x for x in ends if len(x) > len(last) or self.stay_apart(last[-len(x)], x)), char)
-        after = next((read[i:] for i in range(len(read)) if read[i:] in self.prefixes), "")
-        step = piece, self._node(after, (*last, piece)[-len(after) - 1:] if after else ())
-        if self.learned < STEPS:
-            self.learned += 1
-            node[char] = step
-        return step
-
-    def _word_ids(self, word: str) -> tuple[int, ...]:
-        last, node = [], self.root  # for each prefix, the piece that ends its encoding
-        for char in word:
-            piece, node = node.get(char) or self._step(node, char)
-            last.append(piece)
-        ids, end = [], len(word)
+    def _word_ids(self, word: str) -> bytes:
+        last = []  # for each prefix, the piece that ends its encoding
+        for end, piece in self.automaton.iter(word):
+            known = len(last)
+            if end < known:
+                continue
+            if end > known:
+                last += word[known:end]
+            start = end + 1 - len(piece)
+            if not start or self.stay_apart(last[start - 1], piece):
+                last.append(piece)
+        last += word[len(last):]
+        ids, end = array("i"), len(word)
         while end:
             piece = last[end - 1]
             end -= len(piece)
             if piece in self.pieces:
                 ids.append(self.pieces[piece])
             else:
-                ids += reversed(self._outside(piece))
-        return tuple(reversed(ids))
+                ids.extend(reversed(self._outside(piece)))
+        ids.reverse()
+        return ids.tobytes()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text, as the sentencepiece library's ``encode`` gives them."""
-        return list(chain.from_iterable(map(self.word_ids, self.words.findall(self.model.normalize(text)))))
+        words = self.words.findall(self.model.normalize(text))
+        return np.frombuffer(b"".join(map(self.word_ids, words)), dtype=np.int32)
 
 
 @cache
@@ -143,7 +135,7 @@ def token_ids(text: Column | str, model_file: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids = [np.array(table(model_file).encode(t.as_py() or ""), dtype=np.int32) for t in texts]
+        ids = [table(model_file).encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]))
 

@@ -12,14 +12,12 @@ from opsdeck.llm import sentencepiece_bpe as bpe
 from .conftest import ODD_ROWS
 
 
-@pytest.mark.parametrize("steps", [200, 1 << 19])
-def test_ids_equal_those_of_the_library(bpe_model, monkeypatch, steps):
-    monkeypatch.setattr(bpe, "STEPS", steps)
+def test_ids_equal_those_of_the_library(bpe_model):
     table, rng = bpe.PrefixTable(bpe_model), random.Random(1)
-    texts = ["".join(rng.choices("aabbt he  in\n\t▁éß日🎉0019==--__.,  ", k=rng.randint(0, 60))) for _ in range(3000)]
+    texts = ["".join(rng.choices("aabbt he  in\n\t▁éß日🎉0019==--__.,’“²  ", k=rng.randint(0, 60))) for _ in range(3000)]
     texts += ["x" * 5000 + " " * 900 + "a" * 999, "<s> </s> <0x0A> <unk>", "\x00", *(r[1] or "" for r in ODD_ROWS)]
     for text in texts:
-        assert table.encode(text) == table.model.encode(text), text[:80]
+        assert table.encode(text).tolist() == table.model.encode(text), text[:80]
 
 
 def test_round_trip_of_odd_rows(odd_docs, bpe_model):
