@@ -89,7 +89,7 @@ def time_entry_validation(spark: SparkSession, root: str) -> DataFrame:
     timesheets.with_first_failure(te).where("reason IS NOT NULL").write.mode("overwrite").parquet(
         f"{work}/quarantine")
     timesheets.valid_time_entries(te).write.mode("overwrite").parquet(f"{work}/valid")
-    return timesheets.time_entry_validation(te)
+    return spark.read.parquet(f"{work}/quarantine").select("id", "updated_at", timesheets.SYNCED, "reason")
 
 
 # ---- issue tracker ---------------------------------------------------------

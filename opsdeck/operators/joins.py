@@ -9,13 +9,9 @@ the skew-join rule.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .versions import latest_per_key
-
 
 def left_join_live(left: DataFrame, right: DataFrame, on: Column, flag: str = "_fivetran_deleted",
                    where: Column | None = None) -> DataFrame:
@@ -27,15 +23,14 @@ def left_join_live(left: DataFrame, right: DataFrame, on: Column, flag: str = "_
     return left.join(right.where(cond), on, "left")
 
 
-def join_latest_child(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str,
-                      order: Sequence[Column]) -> DataFrame:
-    """Attach to each parent row its newest matching child, or NULLs.
+def match_or_spread(ref: str, target: str, row_key: str) -> Column:
+    """Condition ``ref = target`` for a left join in which many rows lack ``ref``.
 
-    The child is reduced to one row per key before the join, so the join cannot
-    multiply parent rows; it requires unique parent keys.
+    Those rows match nothing.  The second equality deals them out by ``row_key``;
+    with the first alone they would all meet in one task.
     """
-    newest = latest_per_key(child, [child_key], order)
-    return parent.join(newest, parent[parent_key] == newest[child_key], "left")
+    spread = F.coalesce(F.col(ref), F.col(row_key).cast("string"))
+    return (F.col(ref) == F.col(target)) & (spread == F.col(target))
 
 
 def join_in_period(periods: DataFrame, items: DataFrame, on: str, at: Column, start: str, end: str,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import json_array, variant_scalar_text
+from ..functions.json import json_array
 from ..functions.text import non_blank
 
 
@@ -24,11 +24,6 @@ def explode_json_array(df: DataFrame, col: str, position: str = "position",
     return df.select(*others, F.posexplode(json_array(col)).alias(position, element))
 
 
-def element_fields(element: str, fields: dict[str, str]) -> list[Column]:
-    """Scalar text fields of a variant element: ``{output name: json path}``."""
-    return [variant_scalar_text(F.col(element), path).alias(name) for name, path in fields.items()]
-
-
 def unpivot_non_blank(df: DataFrame, ids: Sequence[str], columns: dict[str, str],
                       name_col: str, value_col: str) -> DataFrame:
     """Wide to long, keeping only non-blank values and relabelling the source.

@@ -44,8 +44,8 @@ def dangling_references(time_entries: DataFrame, work_tasks: DataFrame, work_cli
 
 def ties_in(table_name: str, df: DataFrame, version: str, key: str = "id") -> DataFrame:
     """One row: keys whose newest versions tie on ``version`` yet differ in content."""
-    w = Window.partitionBy(key)
-    top = df.withColumn("_max", F.max(version).over(w)).where(F.col(version) == F.col("_max")).drop("_max")
+    newest = F.rank().over(Window.partitionBy(key).orderBy(F.col(version).desc()))
+    top = df.where(F.col(version).isNotNull()).withColumn("_rank", newest).where("_rank = 1").drop("_rank")
     distinct_top = top.dropDuplicates()
     per_key = distinct_top.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     tied = per_key.where(F.col("_rows") >= 2).agg(F.count(F.lit(1)).alias("tied_ids"),

@@ -3,6 +3,8 @@ clients, the hours report linked to tracker issues, and rollups."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ..functions.dates import month_start, utc_date, week_start
 from ..functions.json import is_valid_json, json_scalar
 from ..operators.versions import (SYNCED, TIE_BREAK, latest_per_key, live_rows, newest_first,
                                   numbered_versions, tie_break, value_runs)
-from ..operators.joins import left_join_live
+from ..operators.joins import left_join_live, match_or_spread
 from .tracker import live_issues, team_states
 
 ENTRY_COLUMNS = ["id", "task_id", "client_id", "user_id", "spent_date", "hours", "rounded_hours",
@@ -71,7 +73,7 @@ def hours_spent(time_entries: DataFrame, work_tasks: DataFrame, work_clients: Da
         F.col("identifier").alias("issue_identifier"), "estimate", "title", "state_id",
         "created_at", "started_at", "completed_at", "_fivetran_deleted")
     states = team_states(tracker_teams).select("state_id", F.col("state_name").alias("issue_status"))
-    joined = left_join_live(entries, issues, F.col("linear_identifier") == F.col("issue_identifier")).join(
+    joined = left_join_live(entries, issues, match_or_spread("linear_identifier", "issue_identifier", "id")).join(
         states, "state_id", "left")
     return joined.select(
         F.col("id").alias("time_entry_id"), "client", "task", "rounded_hours", "linear_identifier",
@@ -126,32 +128,27 @@ def top_clients_by_hours(time_entries: DataFrame, work_clients: DataFrame, k: in
         "rank", "client_id", "client_name", "hours", F.try_divide(F.col("hours"), total).alias("share"))
 
 
-def time_entry_issue_refs(time_entries: DataFrame, tracker_issues: DataFrame,
-                          current: DataFrame | None = None) -> DataFrame:
+def time_entry_issue_refs(time_entries: DataFrame, tracker_issues: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Classify each current entry's issue reference: none, invalid, matched, unmatched.
 
-    ``current`` may pass current entries already computed (with ``id`` and
-    ``external_reference``), so reports that also need other columns reduce
-    the versions once.
+    ``extra`` names further columns of the entry to keep, so reports that need them
+    read the time log once.
     """
-    if current is None:
-        current = current_time_entries(time_entries, ["external_reference"])
-    current = current.select("id", "external_reference",
-                             json_scalar("external_reference", "$.id").alias("issue_ref"))
+    current = current_time_entries(time_entries, ["external_reference", *extra]).select(
+        "id", "external_reference", json_scalar("external_reference", "$.id").alias("issue_ref"), *extra)
     by_identifier = live_issues(tracker_issues).groupBy("identifier").agg(F.min("id").alias("issue_id"))
-    joined = current.join(by_identifier, current["issue_ref"] == by_identifier["identifier"], "left")
+    joined = current.join(by_identifier, match_or_spread("issue_ref", "identifier", "id"), "left")
     status = (F.when(F.col("external_reference").isNull(), "none")
               .when(F.col("issue_ref").isNull(), "invalid")
               .when(F.col("issue_id").isNotNull(), "matched")
               .otherwise("unmatched"))
-    return joined.select(F.col("id").alias("time_entry_id"), "issue_ref", status.alias("ref_status"), "issue_id")
+    return joined.select(F.col("id").alias("time_entry_id"), "issue_ref", status.alias("ref_status"), "issue_id", *extra)
 
 
 def hours_vs_estimate_per_issue(time_entries: DataFrame, tracker_issues: DataFrame) -> DataFrame:
     """Hours logged against each matched live issue, and hours per point."""
-    current = current_time_entries(time_entries, ["rounded_hours", "external_reference"])
-    refs = time_entry_issue_refs(time_entries, tracker_issues, current).where(F.col("ref_status") == "matched")
-    per_issue = current.join(refs, current["id"] == refs["time_entry_id"]).groupBy("issue_id").agg(
+    matched = time_entry_issue_refs(time_entries, tracker_issues, ["rounded_hours"]).where("ref_status = 'matched'")
+    per_issue = matched.groupBy("issue_id").agg(
         F.count(F.lit(1)).alias("entries"), _hours().alias("hours"))
     issues = live_issues(tracker_issues).select(F.col("id").alias("issue_id"), "identifier", "estimate")
     out = per_issue.join(issues, "issue_id", "left")
@@ -248,10 +245,8 @@ def valid_time_entries(time_entries: DataFrame) -> DataFrame:
 def hours_by_issue_month(time_entries: DataFrame, tracker_issues: DataFrame) -> DataFrame:
     """Hours logged per matched live issue and calendar month of the work,
     to follow effort on issues that run for months."""
-    current = current_time_entries(time_entries, ["spent_date", "rounded_hours", "external_reference"])
-    refs = time_entry_issue_refs(time_entries, tracker_issues, current).where(F.col("ref_status") == "matched")
-    joined = current.join(refs.select(F.col("time_entry_id").alias("id"), "issue_id"), "id")
-    per = joined.groupBy("issue_id", month_start("spent_date").alias("month")).agg(
+    refs = time_entry_issue_refs(time_entries, tracker_issues, ["spent_date", "rounded_hours"])
+    per = refs.where("ref_status = 'matched'").groupBy("issue_id", month_start("spent_date").alias("month")).agg(
         F.count(F.lit(1)).alias("entries"), _hours().alias("hours"))
     issues = live_issues(tracker_issues).select(F.col("id").alias("issue_id"), "identifier")
     return per.join(issues, "issue_id", "left").select("issue_id", "identifier", "month", "entries", "hours")
