@@ -1,8 +1,8 @@
 """Allow and block verdicts for urls: written rules first, then a classifier of the words in the url.
 
 Host names run words together.  Each part of a host is split into the most likely
-sequence of words (Viterbi over single-word frequencies taken from the pages' own
-titles and urls), and a multinomial naive Bayes model scores the words of host and
+sequence of words (Viterbi over single-word frequencies taken from titles, paths and
+hyphenated hosts), and a multinomial naive Bayes model scores the words of host and
 path.  Only distinct parts and distinct sets of words are worked on, so a host with
 a third of all pages costs no more than any other.
 """
@@ -75,10 +75,20 @@ def _words(text: Column) -> Column:
 
 
 def word_counts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(word, count) over the titles and urls of all pages."""
+    """(word, count) over titles and paths of all pages, and the hyphenated parts of each different host.
+
+    A run-together name must not pass for a word because it names a site: undivided
+    parts of a host don't count, nor does their repetition in the site's own titles and paths.
+    """
     title = F.regexp_extract(html_col, r"(?is)<title[^>]*>([^<]*)", 1)
-    text = F.concat_ws(" ", url_host(url_col), url_path(url_col), title)
-    return pages.select(F.explode(_words(text)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    host = url_host(url_col)
+    texts = pages.select(F.regexp_extract_all(host, F.lit(r"(?<![\p{L}-])\p{L}+(?![\p{L}-])"), F.lit(0)).alias("names"),
+                         _words(F.concat_ws(" ", url_path(url_col), title)).alias("words"))
+    written = texts.select(F.explode(F.filter("words", lambda w: ~F.array_contains("names", w))).alias("word"))
+    parts = F.regexp_extract_all("host", F.lit(r"(?<!\p{L})\p{L}+(?=-)|(?<=-)\p{L}+"), F.lit(0))
+    joined = pages.select(host.alias("host")).where(F.contains("host", F.lit("-"))).distinct().select(
+        F.explode(parts).alias("word"))
+    return written.union(joined).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:

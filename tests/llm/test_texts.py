@@ -169,3 +169,17 @@ def test_urls(spark):
     assert got[6] == ("badexample.org", "", None, "allow")
     assert got[7][3] == "block" and got[8][3] == "allow"
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_site_names_are_split_whatever_the_number_of_their_pages(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("bdfgklmnprstvaeiou", k=rng.randint(5, 9))) for _ in range(40_000)]
+    titles = [" ".join(vocabulary[i:i + 20]) + " free" * (i % 3 == 0) + " bets" * (i % 200 == 0) for i in range(0, 40_000, 20)]
+    rows = [(i, f"http://site.net/{i}", f"<title>{t}</title>") for i, t in enumerate(titles)]
+    rows += [(10_000 + i, f"http://freebets.net/freebets/{i}", "<title>Freebets</title>") for i in range(300)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    counts = url_filter.word_counts(pages)
+    assert counts.count() > 30_000
+    hosts = spark.createDataFrame([("freebets.net",)], "host string")
+    assert set(url_filter.host_words(hosts, counts).first().words) >= {"free", "bets"}
+    assert {r.verdict for r in url_filter.judge_urls(pages, {}).where("page_id >= 10000").collect()} == {"block"}
