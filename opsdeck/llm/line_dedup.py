@@ -8,6 +8,8 @@ exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,61 +17,70 @@ from pyspark.sql import functions as F
 SKETCH_BITS = 12
 #: Estimates within this share of the threshold are counted exactly; over six standard errors.
 MARGIN = 0.1
+#: Lines under so many characters are short, and from so many on long (some 35 to 50 words).
+SHORT, LONG = 20, 200
 
 
-def _line_hashes(text: Column, min_chars: int) -> Column:
-    """Hash of each line of a text, without the white space around it; NULL for lines that are too short."""
-    def hashed(line: Column) -> Column:
-        line = F.trim(line)
-        return F.when(F.length(line) >= min_chars, F.xxhash64(line))
-
-    return F.transform(F.split(text, "\n"), hashed)
+def _line_hashes(text: Column) -> Column:
+    """Hash of each line of a text, without the spaces around it; NULL for blank lines."""
+    return F.transform(F.split(text, "\n"), lambda line: F.when(line.rlike(r"(?U)\S"), F.xxhash64(F.trim(line))))
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, min_chars: int) -> DataFrame:
-    """One row for each different line of each document."""
+def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, needed: Callable[[Column], Column]) -> DataFrame:
+    """One row for each different line of each document, with the number of sites at which it counts as shared."""
     row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
-    each = F.explode(F.array_distinct(_line_hashes(F.col(text_col), min_chars)))
-    return docs.select(row.alias("row"), F.col(site_col).cast("string").alias("site"), each.alias("line")).where(
+    text = F.col(text_col)
+    sites = F.transform(F.split(text, "\n"), lambda line: needed(F.length(F.trim(line))))
+    each = F.array_distinct(F.arrays_zip(_line_hashes(text).alias("line"), sites.alias("needed")))
+    return docs.select(row.alias("row"), F.col(site_col).cast("string").alias("site"), F.inline(each)).where(
         "line IS NOT NULL")
 
 
-def shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 20, id_col: str = "doc_id",
+def sites_needed(min_sites: int, short_sites: int, long_sites: int) -> Callable[[Column], Column]:
+    """Number of sites at which a line counts as shared, from its length."""
+    return lambda size: F.when(size < SHORT, short_sites).when(size < LONG, min_sites).otherwise(long_sites)
+
+
+def shared_lines(docs: DataFrame, min_sites: int = 3, short_sites: int = 15, long_sites: int = 2, id_col: str = "doc_id",
                  text_col: str = "text", site_col: str = "source") -> DataFrame:
-    """Lines on at least ``min_sites`` sites: (line, sites, first).
+    """Lines that many sites have: (line, sites, first).
 
-    ``line`` is the line's hash and ``first`` the row (id, text hash) with the
-    smallest id among those that have it.  Rows with a NULL site count for no site.
+    The shorter a line, the likelier sites have it by chance: ``min_sites`` is for
+    ordinary lines, ``short_sites`` for those under 20 characters and ``long_sites``
+    for passages from 200 characters.  ``line`` is the line's hash and ``first`` the
+    row (id, text hash) with the smallest id among those that have it.  Rows with a
+    NULL site count for no site.
     """
-    lines = _lines(docs, id_col, text_col, site_col, min_chars)
-    spread = lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"),
-                                       F.min("row").alias("first"))
-    wide = spread.select("line", "first", F.hll_sketch_estimate("sketch").alias("sites")).where(
-        F.col("sites") >= min_sites * (1 - MARGIN)).checkpoint()
-    near = wide.where(F.col("sites") <= min_sites * (1 + MARGIN))
+    lines = _lines(docs, id_col, text_col, site_col, sites_needed(min_sites, short_sites, long_sites))
+    spread = lines.groupBy("line", "needed").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"),
+                                                 F.min("row").alias("first"))
+    wide = spread.select("line", "needed", "first", F.hll_sketch_estimate("sketch").alias("sites")).where(
+        F.col("sites") >= F.col("needed") * (1 - MARGIN)).checkpoint()
+    near = wide.where(F.col("sites") <= F.col("needed") * (1 + MARGIN))
     exact = lines.join(near.select("line"), "line", "left_semi").select("line", "site").distinct().groupBy(
         "line").agg(F.count("site").alias("exact"))
     counted = wide.join(exact, "line", "left").withColumn("sites", F.coalesce("exact", "sites"))
-    return counted.where(F.col("sites") >= min_sites).select("line", "sites", "first")
+    return counted.where("sites >= needed").select("line", "sites", "first")
 
 
-def remove_shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 20, id_col: str = "doc_id",
-                        text_col: str = "text", site_col: str = "source") -> DataFrame:
-    """``docs`` without the lines that at least ``min_sites`` sites share; adds ``lines_removed``.
+def remove_shared_lines(docs: DataFrame, min_sites: int = 3, short_sites: int = 15, long_sites: int = 2,
+                        id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
+    """``docs`` without the lines that sites share (see ``shared_lines``); adds ``lines_removed``.
 
     The first document that has such a line keeps it, so that a text copied to many
-    sites is not lost from all of them.  Blank lines and lines under ``min_chars``
-    characters always stay.  Every row comes back, with an empty text if all its
-    lines went; NULL texts stay NULL.  A column named ``lines_removed`` is replaced.
+    sites is not lost from all of them.  Blank lines always stay.  Every row comes
+    back, with an empty text if all its lines went; NULL texts stay NULL.  A column
+    named ``lines_removed`` is replaced.
     """
     columns = [c for c in docs.columns if c != "lines_removed"]
-    shared = shared_lines(docs, min_sites, min_chars, id_col, text_col, site_col).checkpoint()
-    found = _lines(docs, id_col, text_col, site_col, min_chars).join(shared, "line").where("row != first")
+    shared = shared_lines(docs, min_sites, short_sites, long_sites, id_col, text_col, site_col).checkpoint()
+    lines = _lines(docs, id_col, text_col, site_col, sites_needed(min_sites, short_sites, long_sites))
+    found = lines.join(shared, "line").where("row != first")
     gone = found.groupBy("row").agg(F.collect_set("line").alias("_gone")).select(
         F.col("row.id").alias("_id"), F.col("row.hash").alias("_hash"), "_gone")
     keyed = docs.select(*columns).withColumn("_text_hash", F.xxhash64(text_col))
     joined = keyed.join(gone, keyed[id_col].eqNullSafe(gone["_id"]) & (F.col("_text_hash") == F.col("_hash")), "left")
-    lines = F.arrays_zip(F.split(text_col, "\n").alias("line"), _line_hashes(F.col(text_col), min_chars).alias("hash"))
+    lines = F.arrays_zip(F.split(text_col, "\n").alias("line"), _line_hashes(F.col(text_col)).alias("hash"))
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_gone", x["hash"]), F.lit(False)))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept["line"], "\n"))
     removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size(lines) - F.size(kept))

@@ -89,7 +89,7 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents without the lines that ten or more sources share."""
+    """The documents without the lines that several sources share."""
     return line_dedup.remove_shared_lines(_documents(spark, folder))
 
 

@@ -119,6 +119,17 @@ def test_lines_on_many_sites_stay_in_the_first_document_only(spark):
     assert line_dedup.shared_lines(docs, min_sites=13).count() == 0
 
 
+def test_longer_lines_need_fewer_sites(spark):
+    passage, licence, rare = "some words of a passage " * 12, "Released under a made-up licence.", "Found on two of the sites."
+    rows = [(i, "\n".join([f"own line number {i}", "Share", "\t", *[passage, rare] * (i < 2), *[licence] * (i < 3),
+                           *["Chance"] * (i < 9)]), f"site{i}") for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.remove_shared_lines(docs).collect()}
+    assert got[0] == rows[0][1].split("\n")
+    assert got[1] == ["own line number 1", "\t", rare, "Chance"] and got[2] == ["own line number 2", "\t", "Chance"]
+    assert got[15] == ["own line number 15", "\t"]
+
+
 def test_line_dedup_of_odd_rows(odd_docs):
     out = line_dedup.remove_shared_lines(odd_docs, min_sites=3)
     assert Counter((r.doc_id, r.text) for r in out.collect()) == Counter((r.doc_id, r.text) for r in odd_docs.collect())
