@@ -21,6 +21,9 @@ def _col(c: Column | str) -> Column:
 
 #: Closes a text that is parsed as an array, to tell a whole document from one with text after it.
 _END = "~end~"
+#: A text from this size on may not fit into one variant, or hold a string too long for its parser.
+_LARGE = 16_000_000
+_READ_OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false"}
 
 
 def array_texts(text: Column | str) -> Column:
@@ -39,6 +42,12 @@ def whole_document(text: Column | str) -> Column:
     return F.when((F.size(parts) == 2) & (F.element_at(parts, 2) == _END), F.element_at(parts, 1))
 
 
+def _is_whole(text: Column) -> Column:
+    """True if a text of any size is one whole JSON document."""
+    parts = F.from_json(closed(text), "array<string>", _READ_OPTIONS)
+    return F.coalesce((F.size(parts) == 2) & (F.element_at(parts, 2) == _END), F.lit(False))
+
+
 def parse_json(text: Column | str) -> Column:
     """Text to variant; NULL for NULL or malformed text, also when text follows the document."""
     both = F.try_parse_json(closed(text))
@@ -71,10 +80,14 @@ def json_array(text: Column | str) -> Column:
     NULL when the text is NULL, malformed, or any JSON value but an array (a lone
     object is not wrapped into a one-element array).
     """
-    return F.try_variant_get(parse_json(text), "$", "array<variant>")
+    c = _col(text)
+    # Large arrays become one variant for each element.
+    large = F.when(_is_whole(c), F.from_json(c, "array<variant>", _READ_OPTIONS))
+    return F.when(F.octet_length(c) >= _LARGE, large).otherwise(F.try_variant_get(parse_json(c), "$", "array<variant>"))
 
 
 def is_valid_json(text: Column | str) -> Column:
     """True when the text parses as JSON, False when malformed, NULL for NULL."""
     c = _col(text)
-    return F.when(c.isNotNull(), parse_json(c).isNotNull())
+    valid = F.when(F.octet_length(c) >= _LARGE, _is_whole(c)).otherwise(parse_json(c).isNotNull())
+    return F.when(c.isNotNull(), valid)

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from opsdeck.functions.json import is_valid_json, json_scalar
+from opsdeck.functions.json import is_valid_json, json_scalar, variant_scalar_text
 from opsdeck.functions.text import first_non_blank, first_text, prefixed_id
 from opsdeck.operators.reshape import explode_json_array
 from opsdeck.operators.writeback import classify_responses, failures, outcome_summary, scrub
@@ -102,3 +102,14 @@ def test_export_files_read_whole_and_parse(spark):
     assert exports.count() == 2
     got = sorted((tuple(r) for r in automation_roots(exports).collect()), key=repr)
     assert got == sorted([("5", "A"), (None, None)], key=repr)
+
+
+def test_large_json_arrays_keep_their_elements(spark):
+    row = '{"email_address": "a@example.org", "note": "'
+    df = spark.range(1, 4).selectExpr("id AS k", f"""CASE id WHEN 1 THEN concat('[{row}', repeat('x', 21000000 + int(id)), '"}}, "text", 7]')
+        WHEN 2 THEN concat('["', repeat('x', 21000000 + int(id)), '"] x') ELSE '["small"]' END AS v""")
+    assert [r.ok for r in df.orderBy("k").select(is_valid_json("v").alias("ok")).collect()] == [True, False, True]
+    found = explode_json_array(df, "v").select("k", "position", variant_scalar_text(F.col("element"), "$.email_address").alias("e"),
+                                               F.schema_of_variant("element").alias("type")).collect()
+    assert sorted((r.k, r.position, r.e) for r in found if r.e) == [(1, 0, "a@example.org")]
+    assert [r.type for r in sorted(found, key=lambda r: (r.k, r.position))][1:] == ["STRING", "BIGINT", "STRING"]
