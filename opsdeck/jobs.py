@@ -209,8 +209,8 @@ def _envelopes(spark: SparkSession, root: str) -> DataFrame:
     return read_envelopes(spark, f"{root.rstrip('/')}/page_envelopes.parquet")
 
 
-def _export(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
-    write_csv(df, f"{_work(spark, 'exports', root)}/{name}")
+def _export(spark: SparkSession, df: DataFrame, name: str, root: str, single_file: bool = True) -> DataFrame:
+    write_csv(df, f"{_work(spark, 'exports', root)}/{name}", single_file)
     return df
 
 
@@ -264,12 +264,14 @@ def contact_email_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_title_plan(spark: SparkSession, root: str) -> DataFrame:
     """Writes the plan as CSV (before anything is sent) and returns it."""
-    return _export(spark, workspace.backfill_title_plan(_envelopes(spark, root)), "backfill_title_plan", root)
+    plan = workspace.backfill_title_plan(_envelopes(spark, root))
+    return _export(spark, plan, "backfill_title_plan", root, single_file=False)
 
 
 def cover_update_plan(spark: SparkSession, root: str) -> DataFrame:
     """Writes the plan as CSV (before anything is sent) and returns it."""
-    return _export(spark, workspace.cover_update_plan(_envelopes(spark, root)), "cover_update_plan", root)
+    plan = workspace.cover_update_plan(_envelopes(spark, root))
+    return _export(spark, plan, "cover_update_plan", root, single_file=False)
 
 
 # ---- automation exports ----------------------------------------------------

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from opsdeck import jobs
 from opsdeck.functions.json import is_valid_json, json_scalar, variant_scalar_text
 from opsdeck.functions.text import first_non_blank, first_text, prefixed_id
 from opsdeck.operators.reshape import explode_json_array
@@ -113,3 +114,11 @@ def test_large_json_arrays_keep_their_elements(spark):
                                                F.schema_of_variant("element").alias("type")).collect()
     assert sorted((r.k, r.position, r.e) for r in found if r.e) == [(1, 0, "a@example.org")]
     assert [r.type for r in sorted(found, key=lambda r: (r.k, r.position))][1:] == ["STRING", "BIGINT", "STRING"]
+
+
+def test_only_exports_go_through_one_writer(spark, sf0001, monkeypatch):
+    written = {}
+    monkeypatch.setattr(jobs, "write_csv", lambda df, path, single_file=True: written.update({path.split("/")[-1]: single_file}))
+    for job in (jobs.backfill_title_plan, jobs.cover_update_plan, jobs.export_companies):
+        job(spark, sf0001)
+    assert written == {"backfill_title_plan": False, "cover_update_plan": False, "companies": True}
