@@ -42,8 +42,10 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, in the order of the mixture."""
-    return docs.select("doc_id", "source", bpe.token_ids("text", queries.bpe_model_path()).alias("ids"))
+    """Token ids of every document, in the order of the mixture, and the text they decode to."""
+    model = queries.bpe_model_path()
+    ids = docs.select("doc_id", "source", bpe.token_ids("text", model).alias("ids"))
+    return ids.withColumn("text", bpe.text_of_ids("ids", model))
 
 
 STAGES = [
@@ -51,7 +53,7 @@ STAGES = [
     ("line dedup", drop_shared_lines),
     ("SimHash near-dedup", keep_one_of_near_copies),
     ("mixing sources to target weights", mix),
-    ("SentencePiece encoding", tokenize),
+    ("SentencePiece encoding and decoding", tokenize),
 ]
 
 

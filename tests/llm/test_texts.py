@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from opsdeck.llm import language, neighbours, piecewise_hash, quality, secrets, url_filter
 from opsdeck.llm import sentencepiece_bpe as bpe
 
@@ -36,6 +37,11 @@ def slow_distance(a, b):
     return row[-1]
 
 
+def test_last_stage_gives_ids_and_their_text(spark, odd_docs, bpe_model):
+    for row in corpus_pipeline.tokenize(spark, odd_docs, "").collect():
+        assert row.text == bpe.table(bpe_model).model.decode(row.ids or [])
+
+
 def test_edit_distance():
     rng = random.Random(3)
     for _ in range(500):
