@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from random import Random
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +30,17 @@ ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 HEX = re.compile("(?<![0-9a-f])[0-9a-f]{16,}")
 PATTERN_KINDS = ("assign", "access", "hex")
 LEARNED_KIND = "learned"
-#: Tokens that may be a secret: 12 or more characters with a digit among them.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+")
-LEAST_CANDIDATE = 12
-#: Long words without a digit, which the network learns to leave alone.
-WORD = re.compile(r"\b[^\W\d_]{12,}\b")
+#: Tokens that may be a secret, with or without digits.
+CANDIDATE = re.compile("[A-Za-z0-9+/_=-]{12,}")
 
 BEFORE, INSIDE, AFTER = 24, 48, 16
 WIDTH = BEFORE + INSIDE + AFTER
 FIELD = 5
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789 \n\"'=:/+-_.,"
-SYMBOLS = 2 * 26 + len(ALPHABET) - 26 + 2  # upper case apart; one for other characters, one for no character
+SIGNS = 2 * 26 + len(ALPHABET) - 26 + 2  # upper case apart; one for other characters, one for no character
+SYMBOLS = 2 * SIGNS  # those around a token apart, so that a key doesn't make its neighbours look like one
 CODE = {c: i for i, c in enumerate(ALPHABET + "ABCDEFGHIJKLMNOPQRSTUVWXYZ")}
-OTHER, NOTHING = SYMBOLS - 2, SYMBOLS - 1
+OTHER, NOTHING = SIGNS - 2, SIGNS - 1
 
 
 def pattern_spans(text: str) -> dict[str, list[Span]]:
@@ -71,20 +71,32 @@ def _merged(found: dict[str, list[Span]]) -> list[Span]:
 
 
 def candidates(text: str, found: dict[str, list[Span]]) -> list[Span]:
-    """Tokens that may be a secret and that no pattern has found."""
-    tokens = [m.span() for m in CANDIDATE.finditer(text) if m.end() - m.start() >= LEAST_CANDIDATE]
+    """Tokens that may be a secret and that no pattern has found; a single repeated character is none."""
+    tokens = [m.span() for m in CANDIDATE.finditer(text) if len(set(m[0])) > 1]
     return [span for span, known in _overlaps(tokens, _merged(found)) if not known]
 
 
 def window(text: str, span: Span) -> list[int]:
-    """Symbols of a token and its surroundings. A token longer than its place shows its first and last characters."""
+    """Symbols of a token, or a stretch of one, and its surroundings."""
     start, end = span
-    token = text[start:end]
-    if len(token) > INSIDE:
-        token = token[:INSIDE // 2] + token[-INSIDE // 2:]
-    parts = (text[max(0, start - BEFORE):start], BEFORE), (token, INSIDE), (text[end:end + AFTER], AFTER)
+    parts = (text[max(0, start - BEFORE):start], BEFORE), (text[start:end], INSIDE), (text[end:end + AFTER], AFTER)
     coded = [[CODE.get(c, OTHER) for c in part] + [NOTHING] * (size - len(part)) for part, size in parts]
-    return coded[0] + coded[1] + coded[2]
+    return [SIGNS + c for c in coded[0]] + coded[1] + [SIGNS + c for c in coded[2]]
+
+
+def stretches(span: Span) -> list[Span]:
+    """The token itself, or both ends of one that is longer than its place in a window."""
+    start, end = span
+    if end - start <= INSIDE:
+        return [span]
+    return [(start, start + INSIDE), (end - INSIDE, end)]
+
+
+def without_digits(token: str) -> str:
+    """The token with random letters for its digits, in the cases that it has."""
+    random = Random(token)
+    letters = "".join(s for s in (ascii_lowercase, ascii_uppercase) if set(s) & set(token)) or ascii_lowercase
+    return "".join(random.choice(letters) if c.isdigit() else c for c in token)
 
 
 @dataclass
@@ -105,8 +117,15 @@ class SecretModel:
         return {"near": near, "at": at, "pooled": pooled, "output": pooled @ p["judge"] + p["base"]}
 
     def score(self, windows: np.ndarray) -> np.ndarray:
-        """Calibrated chance that each token is a secret."""
-        return _squash(self.slope * self.forward(windows)["output"] + self.offset)
+        """Calibrated chance that each token is a secret.
+
+        What each filter hears from a symbol at each place is looked up, not multiplied anew.
+        """
+        p = self.layers
+        tables = p["symbols"] @ p["filters"].reshape(FIELD, p["symbols"].shape[1], -1)
+        heard = sum(table[windows[:, i:i + WIDTH - FIELD + 1]] for i, table in enumerate(tables))
+        pooled = np.maximum(heard.max(axis=1) + p["offset"], 0)
+        return _squash(self.slope * (pooled @ p["judge"] + p["base"]) + self.offset)
 
     def slopes(self, windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean log loss for every layer."""
@@ -169,20 +188,33 @@ def train(windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, rounds:
 
 
 def _examples(text: str) -> list[tuple[list[int], int]]:
-    """Windows of the secrets that patterns find in a text, and of as many other tokens and words, at least two.
+    """Windows of the secrets that patterns find in a text, and of as many other tokens, at least two.
 
     Each comes with its surroundings and without, so that what introduces a known
-    secret is not all that the network learns.
+    secret is not all that the network learns.  Secrets come once more with letters for
+    their digits, and all in upper case, so that it takes neither for what makes a key.
+    Runs of one character, such as dividers, are no secrets.
     """
     found = pattern_spans(text)
     secrets = _merged({"access": found["access"], "hex": found["hex"]})
     values = [m.span(2) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     secrets += [span for span, known in _overlaps(values, secrets) if not known]
-    words = [m.span() for m in WORD.finditer(text)]
-    others = candidates(text, found) + [span for span, known in _overlaps(words, _merged(found)) if not known]
-    chosen = [(s, 1) for s in secrets[:20]] + [(s, 0) for s in others[:2 + len(secrets)][:20]]
-    alone = [(window(text[start:end], (0, end - start)), label) for (start, end), label in chosen]
-    return [(window(text, span), label) for span, label in chosen] + alone
+    others = candidates(text, found)
+    windows = []
+    for (start, end), label in [(s, 1) for s in secrets[:20]] + [(s, 0) for s in others[:2 + 2 * len(secrets)][:20]]:
+        end = min(end, start + INSIDE)
+        token = text[start:end]
+        windows += [(window(text, (start, end)), label), (window(token, (0, len(token))), label)]
+        if label:
+            lettered = without_digits(token)
+            around = text[max(0, start - BEFORE):start], text[end:end + AFTER]
+            at = len(around[0])
+            windows += [(window(lettered.join(around), (at, at + len(token))), 1), (window(lettered, (0, len(token))), 1)]
+            run = Random(lettered).choice(token + "-=_") * len(token)
+            windows.append((window(run, (0, len(run))), 0))
+            token = lettered
+        windows.append((window(token.upper(), (0, len(token))), label))
+    return windows
 
 
 def fit(docs: DataFrame, text_col: str = "text", sample_rows: int = 4000) -> SecretModel:
@@ -205,6 +237,16 @@ def fit(docs: DataFrame, text_col: str = "text", sample_rows: int = 4000) -> Sec
     return train(windows, np.array([r["label"] for r in sample], dtype=float))
 
 
+def highest_scores(text: str, spans: list[Span], model: SecretModel) -> np.ndarray:
+    """Score of each token; that of its most suspicious stretch if it is long."""
+    parts = [(i, part) for i, span in enumerate(spans) for part in stretches(span)]
+    scores = np.zeros(len(spans))
+    for first in range(0, len(parts), 256):
+        some = parts[first:first + 256]
+        np.maximum.at(scores, [i for i, _ in some], model.score(np.array([window(text, part) for _, part in some])))
+    return scores
+
+
 def find_secrets(text: Column | str, model: SecretModel) -> Column:
     """All spans of secrets in a text column: array of (kind, start, end, score) by start, then kind.
 
@@ -223,7 +265,7 @@ def find_secrets(text: Column | str, model: SecretModel) -> Column:
         found = []
         for first in range(0, len(marked), 256):
             part = marked[first:first + 256]
-            scores = model.score(np.array([window(text, (start, end)) for start, _, end, _ in part]))
+            scores = highest_scores(text, [(start, end) for start, _, end, _ in part], model)
             found += [{"kind": kind, "start": start, "end": end, "score": float(score)}
                       for (start, _, end, kind), score in zip(part, scores, strict=True)
                       if kind != LEARNED_KIND or score >= model.threshold]

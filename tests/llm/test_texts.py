@@ -1,6 +1,7 @@
 """Tokens, fingerprints and the trained models, against the library, brute force and held-out rows."""
 
 import random
+from string import ascii_letters, digits
 
 import numpy as np
 import pytest
@@ -159,6 +160,28 @@ def test_secrets_the_patterns_miss(spark, odd_docs):
     assert {len(r[0]) for r in fresh.select(secrets.find_secrets("text", nothing)).collect()} == {0}
 
 
+def key_finder(rng):
+    """A network that has learned from made-up keys among made-up words."""
+    signs = ascii_letters + digits
+    word = lambda: "".join(rng.choices(LANGUAGES["bb"].split(), k=rng.randint(4, 7)))
+    texts = [f"{word()} {word()} token = {''.join(rng.choices(signs, k=24))} and /{word()}/{word()}/{i}" for i in range(400)]
+    windows, labels = zip(*(example for text in texts for example in secrets._examples(text)), strict=True)
+    return secrets.train(np.array(windows), np.array(labels, dtype=float))
+
+
+def test_keys_without_digits():
+    rng = random.Random(9)
+    model, found, others = key_finder(rng), 0, 0
+    for _ in range(100):
+        key, word = "".join(rng.choices(ascii_letters, k=20)), "".join(rng.choices(LANGUAGES["bb"].split(), k=5))
+        text = f"made up {key} and then {word}"
+        spans = secrets.candidates(text, secrets.pattern_spans(text))
+        assert [text[a:b] for a, b in spans] == [key, word]
+        scores = secrets.highest_scores(text, spans, model)
+        found, others = found + (scores[0] >= model.threshold), others + (scores[1] >= model.threshold)
+    assert found > 85 and others < 5
+
+
 def test_urls(spark):
     assert url_filter.split_words("freebets", {"free": 50, "bets": 20, "be": 40}, 1000) == ["free", "bets"]
     rows = [(1, "HTTPS://News.Example.ORG/es/1?x#y"), (2, "http://example.org/en/12"), (3, "http://a.com/de/"), (4, None),
