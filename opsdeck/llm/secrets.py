@@ -85,11 +85,11 @@ def window(text: str, span: Span) -> list[int]:
 
 
 def stretches(span: Span) -> list[Span]:
-    """The token itself, or both ends of one that is longer than its place in a window."""
+    """The token itself, or overlapping parts of one that is longer than its place in a window."""
     start, end = span
     if end - start <= INSIDE:
         return [span]
-    return [(start, start + INSIDE), (end - INSIDE, end)]
+    return [(at, at + INSIDE) for at in (*range(start, end - INSIDE, INSIDE // 2), end - INSIDE)]
 
 
 def without_digits(token: str) -> str:
@@ -193,7 +193,8 @@ def _examples(text: str) -> list[tuple[list[int], int]]:
     Each comes with its surroundings and without, so that what introduces a known
     secret is not all that the network learns.  Secrets come once more with letters for
     their digits, and all in upper case, so that it takes neither for what makes a key.
-    Runs of one character, such as dividers, are no secrets.
+    Runs of one character, such as dividers, are no secrets.  Keys also come between
+    parts of another token, as in the middle of a path, and words do as well.
     """
     found = pattern_spans(text)
     secrets = _merged({"access": found["access"], "hex": found["hex"]})
@@ -210,6 +211,10 @@ def _examples(text: str) -> list[tuple[list[int], int]]:
             around = text[max(0, start - BEFORE):start], text[end:end + AFTER]
             at = len(around[0])
             windows += [(window(lettered.join(around), (at, at + len(token))), 1), (window(lettered, (0, len(token))), 1)]
+            other = text[slice(*others[len(windows) % len(others)])] if others else ""
+            for middle, kind in ((token, 1), (other, 0)):
+                inner = f"{other[:INSIDE // 4]}/{middle[:INSIDE // 2 - 2]}/{other[-INSIDE // 4:]}"
+                windows.append((window(inner, (0, len(inner))), kind))
             run = Random(lettered).choice(token + "-=_") * len(token)
             windows.append((window(run, (0, len(run))), 0))
             token = lettered

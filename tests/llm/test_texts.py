@@ -182,6 +182,17 @@ def test_keys_without_digits():
     assert found > 85 and others < 5
 
 
+def test_keys_in_the_middle_of_long_tokens():
+    rng = random.Random(10)
+    model, found = key_finder(rng), 0
+    start, end = "/oriulo/enteori/uloente/oriente", "/uloori/enteulo/oriulo/enteente"
+    for _ in range(100):
+        text = f"{start}/{''.join(rng.choices(ascii_letters + digits, k=20))}{end}"
+        found += secrets.highest_scores(text, [(0, len(text))], model)[0] >= model.threshold
+    assert found > 85
+    assert secrets.highest_scores(start + end, [(0, len(start + end))], model)[0] < model.threshold
+
+
 def test_urls(spark):
     assert url_filter.split_words("freebets", {"free": 50, "bets": 20, "be": 40}, 1000) == ["free", "bets"]
     rows = [(1, "HTTPS://News.Example.ORG/es/1?x#y"), (2, "http://example.org/en/12"), (3, "http://a.com/de/"), (4, None),
