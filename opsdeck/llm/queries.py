@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import scan_table
-from . import exact_dedup, language, line_dedup, mixing, neighbours, piecewise_hash, quality, secrets, simhash, url_filter
+from . import (exact_dedup, language, line_dedup, mixing, neighbours, piecewise_hash, quality, repeated_passages, secrets,
+               simhash, url_filter)
 from . import sentencepiece_bpe as bpe
 
 #: Rules of the example site list: the longest that fits decides.
@@ -123,3 +124,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.where(~_held_out()))
     found = docs.select("doc_id", _held_out().alias("held_out"), language.detect("text", model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of words and digest of what stays of every document without the passages of 50 words that an earlier one has."""
+    left = repeated_passages.remove_repeats(_documents(spark, folder))
+    return left.select("doc_id", F.col("words").alias("n_words"), F.col("removed").alias("n_removed"),
+                       F.sha2("text", 256).alias("kept_sha256"))
