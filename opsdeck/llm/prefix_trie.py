@@ -97,16 +97,16 @@ def list_ranks(links: DataFrame) -> DataFrame:
     """(arc, left) with the number of arcs from each on to the end, for links (arc, next, left) of one list.
 
     In every round an arc takes over the pointer of the arc it points to, which doubles
-    the way it has behind it.  No two arcs ever point to the same one.
+    the way it has behind it, so the rounds follow from the number of arcs.  No two arcs
+    ever point to the same one.
     """
-    while True:
-        links = links.checkpoint()
-        moving = links.where("next IS NOT NULL")
-        if moving.isEmpty():
-            return links.select("arc", "left")
+    links = links.checkpoint()
+    for _ in range(links.count().bit_length()):
         ahead = links.select(F.col("arc").alias("next"), F.col("next").alias("after"), F.col("left").alias("more"))
-        moved = moving.join(ahead, "next").select("arc", F.col("after").alias("next"), F.col("left") + F.col("more"))
-        links = links.where("next IS NULL").union(moved)
+        moved = links.where("next IS NOT NULL").join(ahead, "next").select(
+            "arc", F.col("after").alias("next"), (F.col("left") + F.col("more")).alias("left"))
+        links = links.where("next IS NULL").union(moved).checkpoint()
+    return links.select("arc", "left")
 
 
 def prefix_trie(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
@@ -169,10 +169,9 @@ def _batch(found: list[tuple[dict, str]]) -> pa.RecordBatch:
 def member_digests(ends: DataFrame) -> DataFrame:
     """(node, digest): SHA-256 of the numbers of the conversations that end at a node, ascending, joined by commas.
 
-    The numbers are joined in groups of bounded size, and only hashed one after another.
+    The numbers are joined in ranges of bounded size, and only hashed one after another.
     """
-    numbered = running(ends, ["node"], ["conv"], number=("sum", F.lit(1)))
-    listed = numbered.groupBy("node", _place("number").alias("place")).agg(F.array_sort(F.collect_list("conv")).alias("convs"))
+    listed = ends.groupBy("node", _place("conv").alias("place")).agg(F.array_sort(F.collect_list("conv")).alias("convs"))
     texts = listed.select("node", "place", F.concat(F.lit(","), F.array_join(F.col("convs").cast("array<string>"), ",")).alias("text"))
     return texts.repartition("node").sortWithinPartitions("node", "place").select("node", "text").mapInArrow(
         _digests, "node struct<a: bigint, b: bigint>, digest string")

@@ -14,20 +14,19 @@ into groups of even size at prefixes that are as long as that takes.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from .running import running
-
 #: Words of a phrase that stretches are cut by.
-PHRASE = 8
+PHRASE = 16
 #: Letters that a suffix is read as, down to the depth of a window.
-LETTERS = 5
+LETTERS = 4
 #: Words looked at together, besides those of the last window.
 BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
@@ -129,45 +128,83 @@ def _suffixes(text: Column | str, spots: Column | str, window: int) -> Column:
     return lettered(text, spots)
 
 
-def repeated_windows(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Windows whose words also stand in a document with a smaller id: (id, hash, first, last).
+def _meetings(window: int, letters: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Follows the leaves of a group of subtrees in order: suffixes below a node as deep as a window, but for the first.
 
-    ``hash`` is that of the text, and ``first`` and ``last`` are the first words of the
-    first and last window in a stretch of them.
+    The first node of a group may have begun in the group before.  Its first document, and that of the
+    last node, are marked with the node, so that they can be compared.
     """
-    known = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
-    cut = known.select("id", "hash", _stretches("text", window).alias("cut")).where("size(cut.first) > 0").checkpoint()
-    each = cut.select("id", "hash", F.inline(F.arrays_zip("cut.phrase", "cut.words", "cut.first", "cut.last")))
-    phrases = each.groupBy("phrase").agg((F.min("words") != F.max("words")).alias("varied"), F.min("id").alias("a"), F.max("id").alias("b"))
-    shared = each.join(phrases.where("a != b").select("phrase", "varied"), "phrase").checkpoint()
-    copies = shared.groupBy("phrase", "words").agg(F.min("id").alias("holder"))
-    held = shared.join(copies, ["phrase", "words"]).checkpoint()
-    spots = held.where("varied AND id = holder").groupBy("id", "hash").agg(F.collect_list(F.struct("first", "last")).alias("spots"))
-    suffixes = known.join(spots, ["id", "hash"]).select("id", "hash", F.inline(_suffixes("text", "spots", window)))
-    leaves = running(suffixes, [f"l{i}" for i in range(LETTERS)], ["id"], holder=("min", F.col("id")))
-    return held.where("id > holder").select("id", "hash", "first", "last").union(
-        leaves.where("id > holder").select("id", "hash", "start", "start"))
-
-
-def _kept(text: Column | str, repeats: Column | str, window: int) -> Column:
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, initial = None, True  # the row that the present node began with
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([batch] if start is None else [start, batch]).combine_chunks().to_batches()[0]
+            path = np.stack([rows[name].to_numpy() for name in letters])
+            begins = np.append(True, (path[:, 1:] != path[:, :-1]).any(axis=0))
+            node, ids = np.flatnonzero(begins)[np.cumsum(begins) - 1], rows["id"].to_numpy()
+            open_end = initial & (node == 0) & (ids == ids[0])
+            found = (ids > ids[node]) | open_end
+            yield _marked(rows.filter(pa.array(found)), letters, open_end[found])
+            initial, start = initial and not node[-1], rows.slice(node[-1], 1)
+        if start is not None:
+            yield _marked(start, letters, np.ones(1, dtype=bool))
+
+    return met
+
+
+def _marked(rows: pa.RecordBatch, letters: list[str], open_end: np.ndarray) -> pa.RecordBatch:
+    """Suffixes that begin a repeat, with the path of their node if that is still to be compared."""
+    paths = [pa.array(rows[name].to_numpy(), pa.int64(), mask=~open_end) for name in letters]
+    return pa.RecordBatch.from_arrays([rows["id"], rows["hash"], rows["start"], *paths], ["id", "hash", "start", *letters])
+
+
+def _repeats(texts: DataFrame, spots: DataFrame, window: int) -> DataFrame:
+    """(row, starts): windows in the stretches left over that a document with a smaller id has too."""
+    letters = [f"l{i}" for i in range(LETTERS)]
+    suffixes = texts.join(spots, "row").select("row.id", "row.hash", F.inline(_suffixes("text", "spots", window)))
+    leaves = suffixes.repartitionByRange(*letters, "id").sortWithinPartitions(*letters, "id")
+    met = leaves.mapInArrow(_meetings(window, letters), "id bigint, hash bigint, start int, " + ", ".join(f"{c} bigint" for c in letters))
+    sure = F.col(letters[0]).isNull()
+    # Only the ends of groups share a node; each of the others is compared with itself.
+    node = F.when(sure, F.struct("id", "hash", "start")), F.when(~sure, F.struct(*letters))
+    first = F.min("id").over(Window.partitionBy(*node))
+    return met.withColumn("first", first).where(sure | (F.col("id") > F.col("first"))).groupBy(
+        F.struct("id", "hash").alias("row")).agg(F.collect_list("start").alias("starts"))
+
+
+def _copied(texts: DataFrame, window: int) -> DataFrame:
+    """(row, copied, spots): stretches that an earlier document has too, and those that the trees have to settle."""
+    each = texts.where("row.id IS NOT NULL").select("row", _stretches("text", window).alias("cut")).select(
+        "row.id", "row.hash", F.inline(F.arrays_zip("cut.phrase", "cut.words", "cut.first", "cut.last")))
+    shared = each.groupBy("phrase").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("phrase")
+    held = each.join(shared, "phrase").checkpoint()
+    same = held.groupBy("phrase", "words").agg(F.min("id").alias("holder"))
+    varied = same.groupBy("phrase").agg((F.count("*") > 1).alias("varied"))
+    settled = held.join(same.join(varied, "phrase"), ["phrase", "words"])
+    stretch = F.struct("first", "last")
+    return settled.groupBy(F.struct("id", "hash").alias("row")).agg(
+        F.collect_list(F.when(F.col("id") > F.col("holder"), stretch)).alias("copied"),
+        F.collect_list(F.when((F.col("id") == F.col("holder")) & F.col("varied"), stretch)).alias("spots")).checkpoint()
+
+
+def _kept(text: Column | str, copied: Column | str, starts: Column | str, window: int) -> Column:
     @F.arrow_udf("struct<words: bigint, removed: bigint, text: string>")
-    def kept(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+    def kept(texts: pa.Array, copied: pa.Array, starts: pa.Array) -> pa.Array:
         rows = []
-        for text, found in zip(texts, repeats, strict=True):
+        for text, spans, single in zip(texts, copied, starts, strict=True):
             words = words_of(text.as_py())
-            edges = np.zeros(len(words) + 1, dtype=np.int64)
-            for span in found.as_py() or []:
-                edges[span["first"]] += 1
-                edges[span["last"] + window] -= 1
-            stay = np.cumsum(edges)[:-1] == 0
-            left = words if stay.all() else [words[i] for i in np.flatnonzero(stay)]
+            spans = [(s["first"], s["last"]) for s in spans.as_py() or []] + [(s, s) for s in single.as_py() or []]
+            if spans:
+                first, last = np.array(spans).T
+                edges = np.bincount(first, minlength=len(words) + 1) - np.bincount(last + window, minlength=len(words) + 1)
+                left = [words[i] for i in np.flatnonzero(np.cumsum(edges)[:-1] == 0)]
+            else:
+                left = words
             rows.append((len(words), len(words) - len(left), b" ".join(left).decode("utf-8", "surrogatepass")))
         columns = zip(*rows, strict=True) if rows else ([], [], [])
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True)],
                                           ["words", "removed", "text"])
 
-    return kept(text, repeats)
+    return kept(text, copied, starts)
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,8 +215,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     document stay, as do all words of documents without an id, which no other document
     loses a word to either.  One row comes back per input row; a NULL text has no words.
     """
-    found = repeated_windows(docs, window, id_col, text_col).groupBy("id", "hash").agg(
-        F.collect_list(F.struct("first", "last")).alias("repeats"))
-    texts = docs.select(F.col(id_col).alias("own"), F.xxhash64(text_col).alias("own_hash"), F.col(text_col).alias("text"))
-    joined = texts.join(found, texts["own"].eqNullSafe(found["id"]) & (texts["own_hash"] == found["hash"]), "left")
-    return joined.select(F.col("own").alias(id_col), _kept("text", "repeats", window).alias("kept")).select(id_col, "kept.*")
+    # Both joins take the texts by the same key, so that they are shuffled once.
+    texts = docs.select(F.struct(F.col(id_col).cast("bigint").alias("id"), F.crc32(text_col).alias("hash")).alias("row"),
+                        F.col(text_col).alias("text"))
+    copied = _copied(texts, window)
+    repeats = _repeats(texts, copied.where("size(spots) > 0").select("row", "spots"), window)
+    joined = texts.join(copied.select("row", "copied"), "row", "left").join(repeats, "row", "left")
+    return joined.select(F.col("row.id").alias(id_col), _kept("text", "copied", "starts", window).alias("kept")).select(id_col, "kept.*")

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Aggregates that can be carried on, and how two of their results combine.
-TOTALS = {"sum": (F.sum, operator.add, operator.add), "min": (F.min, min, F.least),
-          "xor": (F.bit_xor, operator.xor, lambda a, b: a.bitwiseXOR(b))}
+TOTALS = {"sum": (F.sum, operator.add, operator.add), "xor": (F.bit_xor, operator.xor, lambda a, b: a.bitwiseXOR(b))}
 
 
 def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **totals: tuple[str, Column]) -> DataFrame:
