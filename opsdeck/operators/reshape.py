@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import json_array
+from ..functions.json import json_elements
 from ..functions.text import non_blank
 
 
@@ -15,13 +15,12 @@ def explode_json_array(df: DataFrame, col: str, position: str = "position",
                        element: str = "element") -> DataFrame:
     """One row per element of a JSON array column (lateral ``UNNEST``).
 
-    The text is parsed once per row into ``array<variant>``; NULL, malformed and
-    non-array values (a lone object included) and empty arrays give no rows.
-    ``element`` stays a variant so callers can extract several fields from one
-    parse; ``position`` is 0-based.
+    The text is parsed once per row; NULL, malformed and non-array values (a lone
+    object included) and empty arrays give no rows.  ``element`` holds the parsed
+    value for ``element_scalar`` and ``element_json``, so callers can extract several
+    fields from one parse; ``position`` is 0-based.
     """
-    others = [c for c in df.columns]
-    return df.select(*others, F.posexplode(json_array(col)).alias(position, element))
+    return df.select(*df.columns, F.posexplode(json_elements(col)).alias(position, element))
 
 
 def unpivot_non_blank(df: DataFrame, ids: Sequence[str], columns: dict[str, str],

@@ -1,8 +1,8 @@
 """CRM attribute/value store to tables: e-mail and company views, pivots and
 consistency reports.
 
-Each attribute row's ``value`` is a JSON array; it is parsed once per row into
-variants and every field is read from that parse.
+Each attribute row's ``value`` is a JSON array; it is parsed once per row and every
+field is read from that parse.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import is_valid_json, json_array, variant_scalar_text
+from ..functions.json import element_json, element_scalar, is_valid_json, json_elements
 from ..operators.reshape import explode_json_array, pivot_attributes
 
 VALUE_COLUMNS = ["record_id", "object_noun", "name", "active_from", "active_until"]
@@ -20,15 +20,15 @@ def crm_values_exploded(record_values: DataFrame) -> DataFrame:
     """Every element of every value array as its own row (element as JSON text)."""
     ex = explode_json_array(record_values.select(*VALUE_COLUMNS, "value"), "value")
     return ex.select("record_id", "object_noun", "name", F.col("position").cast("int"),
-                     F.to_json("element").alias("element"), "active_from", "active_until")
+                     element_json("element").alias("element"), "active_from", "active_until")
 
 
 def crm_email_addresses(record_values: DataFrame) -> DataFrame:
     """One row per element of ``email_addresses`` attributes; nothing folded or removed."""
     rows = record_values.where(F.col("name") == "email_addresses").select("record_id", "value")
     ex = explode_json_array(rows, "value")
-    return ex.select("record_id", variant_scalar_text(F.col("element"), "$.email_address").alias("email_address"),
-                     variant_scalar_text(F.col("element"), "$.email_domain").alias("domain"))
+    return ex.select("record_id", element_scalar(F.col("element"), "$.email_address").alias("email_address"),
+                     element_scalar(F.col("element"), "$.email_domain").alias("domain"))
 
 
 def crm_companies(record_values: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def crm_companies(record_values: DataFrame) -> DataFrame:
     rows = record_values.where(F.col("object_noun") == "Company").select("record_id", "name", "value")
     ex = explode_json_array(rows, "value")
     # Each attribute reads its own field of the element.
-    value = (F.when(F.col("name") == "name", variant_scalar_text(F.col("element"), "$.value"))
-             .when(F.col("name") == "domains", variant_scalar_text(F.col("element"), "$.domain")))
+    value = (F.when(F.col("name") == "name", element_scalar(F.col("element"), "$.value"))
+             .when(F.col("name") == "domains", element_scalar(F.col("element"), "$.domain")))
     pivoted = pivot_attributes(ex, "record_id", "name", value, {"company_name": "name", "domain": "domains"})
     return pivoted.select(F.col("record_id").alias("company_id"), "company_name", "domain")
 
@@ -51,14 +51,14 @@ def crm_attribute_pivot(record_values: DataFrame) -> DataFrame:
     rows = record_values.where(F.col("active_until").isNull()).select("record_id", "object_noun", "name", "value")
     ex = explode_json_array(rows, "value")
     el = F.col("element")
-    name_text = F.greatest(variant_scalar_text(el, "$.value"), variant_scalar_text(el, "$.full_name"))
+    name_text = F.greatest(element_scalar(el, "$.value"), element_scalar(el, "$.full_name"))
     return ex.groupBy("record_id").agg(
         F.max("object_noun").alias("object_noun"),
         F.max(F.when(_named("name"), name_text)).alias("name"),
-        F.array_sort(F.collect_set(F.when(_named("domains"), variant_scalar_text(el, "$.domain")))).alias("domains"),
+        F.array_sort(F.collect_set(F.when(_named("domains"), element_scalar(el, "$.domain")))).alias("domains"),
         F.array_sort(F.collect_set(F.when(_named("email_addresses"),
-                                          variant_scalar_text(el, "$.email_address")))).alias("email_addresses"),
-        F.max(F.when(_named("company"), variant_scalar_text(el, "$.target_record_id"))).alias("company_record_id"),
+                                          element_scalar(el, "$.email_address")))).alias("email_addresses"),
+        F.max(F.when(_named("company"), element_scalar(el, "$.target_record_id"))).alias("company_record_id"),
         F.countDistinct("name").cast("int").alias("attributes"))
 
 
@@ -67,7 +67,7 @@ def crm_domain_conflicts(record_values: DataFrame) -> DataFrame:
     rows = record_values.where((F.col("object_noun") == "Company") & (F.col("name") == "domains")).select(
         "record_id", "value")
     ex = explode_json_array(rows, "value").select(
-        "record_id", variant_scalar_text(F.col("element"), "$.domain").alias("domain")).where(
+        "record_id", element_scalar(F.col("element"), "$.domain").alias("domain")).where(
         F.col("domain").isNotNull())
     per = ex.groupBy("record_id").agg(F.array_sort(F.collect_set("domain")).alias("domains"))
     return per.where(F.size("domains") >= 2).select(
@@ -100,7 +100,7 @@ def crm_shared_emails(record_values: DataFrame) -> DataFrame:
 
 def crm_value_parse_errors(record_values: DataFrame) -> DataFrame:
     """Attribute rows the views drop silently, with the reason."""
-    arr = json_array("value")
+    arr = json_elements("value")
     problem = (F.when(F.col("value").isNull(), "null_value")
                .when(~is_valid_json("value"), "malformed")
                .when(arr.isNull(), "not_array")
@@ -140,6 +140,6 @@ def crm_company_domain_edges(record_values: DataFrame) -> DataFrame:
         "record_id", "value")
     return explode_json_array(rows, "value").select(
         F.col("record_id").alias("company_id"),
-        variant_scalar_text(F.col("element"), "$.domain").alias("domain")).where(
+        element_scalar(F.col("element"), "$.domain").alias("domain")).where(
         F.col("domain").isNotNull()).distinct()
 

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from opsdeck import jobs
-from opsdeck.functions.json import is_valid_json, json_scalar, variant_scalar_text
+from opsdeck.functions.json import element_json, element_scalar, is_valid_json, json_scalar
 from opsdeck.functions.text import first_non_blank, first_text, prefixed_id
 from opsdeck.operators.reshape import explode_json_array
 from opsdeck.operators.writeback import classify_responses, failures, outcome_summary, scrub
@@ -30,7 +30,7 @@ def test_json_scalar_only_strings_and_numbers(spark):
 def test_only_arrays_are_unnested(spark):
     df = spark.createDataFrame([("a", '[{"x":1},{"x":2}]'), ("b", '{"x":3}'), ("c", "[]"), ("d", None),
                                 ("e", "[{"), ("f", '[1,"t",null]')], "k string, v string")
-    rows = explode_json_array(df, "v").select("k", "position", F.to_json("element").alias("e")).collect()
+    rows = explode_json_array(df, "v").select("k", "position", element_json("element").alias("e")).collect()
     assert [(r.k, r.position, r.e) for r in rows] == [
         ("a", 0, '{"x":1}'), ("a", 1, '{"x":2}'), ("f", 0, "1"), ("f", 1, '"t"'), ("f", 2, "null")]
 
@@ -110,12 +110,27 @@ def test_large_json_arrays_keep_their_elements(spark):
     df = spark.range(1, 4).selectExpr("id AS k", f"""CASE id WHEN 1 THEN concat('[{row}', repeat('x', 21000000 + int(id)), '"}}, "text", 7]')
         WHEN 2 THEN concat('["', repeat('x', 21000000 + int(id)), '"] x') ELSE '["small"]' END AS v""")
     assert [r.ok for r in df.orderBy("k").select(is_valid_json("v").alias("ok")).collect()] == [True, False, True]
-    found = explode_json_array(df, "v").select("k", "position", variant_scalar_text(F.col("element"), "$.email_address").alias("e"),
-                                               F.schema_of_variant("element").alias("type")).collect()
+    found = explode_json_array(df, "v").select("k", "position", element_scalar("element", "$.email_address").alias("e"),
+                                               F.schema_of_variant("element.value").alias("type")).collect()
     assert sorted((r.k, r.position, r.e) for r in found if r.e) == [(1, 0, "a@example.org")]
     assert [r.type for r in sorted(found, key=lambda r: (r.k, r.position))][1:] == ["STRING", "BIGINT", "STRING"]
 
 
+def test_very_long_strings_cost_no_other_value(spark):
+    # Made-up documents around one string above the parser's usual limit, and one element above a variant's.
+    long, longer = F.repeat(F.lit("x"), 21_000_000), F.repeat(F.lit("x"), 140_000_000)
+    one = spark.range(1)
+    ref = F.concat(F.lit('{"id":"A-1","x":"'), long, F.lit('"}'))
+    assert one.select(json_scalar(ref, "$.id").alias("v")).first().v == "A-1"
+    body = F.concat(F.lit('{"zaps":[{"id":1,"title":"t","nodes":{"1":{"root_id":7,"x":"'), long, F.lit('"}}},{"id":2,"title":"u"}]}'))
+    exports = one.select(F.lit("a").alias("file_name"), body.alias("body"))
+    assert sorted(map(tuple, automation_roots(exports).collect()), key=repr) == [("7", "t"), (None, "u")]
+    value = F.concat(F.lit('[{"email_address":"a@x.example"},{"email_address":"b@x.example","note":"'), longer, F.lit('"},"s",5]'))
+    found = explode_json_array(one.coalesce(1).select(value.alias("v")).checkpoint(), "v").select(
+        "position", element_scalar("element", "$.email_address").alias("e"), F.length(element_json("element")).alias("n"))
+    assert list(map(tuple, found.collect())) == [(0, "a@x.example", 31), (1, "b@x.example", 140_000_041), (2, None, 3), (3, None, 1)]
+
+
 def test_only_exports_go_through_one_writer(spark, sf0001, monkeypatch):
     written = {}
     monkeypatch.setattr(jobs, "write_csv", lambda df, path, single_file=True: written.update({path.split("/")[-1]: single_file}))
