@@ -19,6 +19,8 @@ SKETCH_BITS = 12
 MARGIN = 0.1
 #: Lines under so many characters are short, and from so many on long (some 35 to 50 words).
 SHORT, LONG = 20, 200
+#: Groups that the documents with one line are dealt into when they meet what is known of the line.
+GROUPS = 16
 
 
 def _line_hashes(text: Column) -> Column:
@@ -36,6 +38,13 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, needed: C
         "line IS NOT NULL")
 
 
+def _meet(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Each line of a document beside what is known of it; no task has to take all documents with a common line."""
+    dealt = lines.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(GROUPS)).cast("int"))
+    copies = known.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+    return dealt.join(copies, ["line", "group"])
+
+
 def sites_needed(min_sites: int, short_sites: int, long_sites: int) -> Callable[[Column], Column]:
     """Number of sites at which a line counts as shared, from its length."""
     return lambda size: F.when(size < SHORT, short_sites).when(size < LONG, min_sites).otherwise(long_sites)
@@ -57,7 +66,7 @@ def shared_lines(docs: DataFrame, min_sites: int = 3, short_sites: int = 15, lon
     wide = spread.select("line", "needed", "first", F.hll_sketch_estimate("sketch").alias("sites")).where(
         F.col("sites") >= F.col("needed") * (1 - MARGIN)).checkpoint()
     near = wide.where(F.col("sites") <= F.col("needed") * (1 + MARGIN))
-    exact = lines.join(near.select("line"), "line", "left_semi").select("line", "site").distinct().groupBy(
+    exact = _meet(lines, near.select("line").distinct()).select("line", "site").distinct().groupBy(
         "line").agg(F.count("site").alias("exact"))
     counted = wide.join(exact, "line", "left").withColumn("sites", F.coalesce("exact", "sites"))
     return counted.where("sites >= needed").select("line", "sites", "first")
@@ -74,14 +83,17 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 3, short_sites: int =
     """
     columns = [c for c in docs.columns if c != "lines_removed"]
     shared = shared_lines(docs, min_sites, short_sites, long_sites, id_col, text_col, site_col).checkpoint()
-    lines = _lines(docs, id_col, text_col, site_col, sites_needed(min_sites, short_sites, long_sites))
-    found = lines.join(shared, "line").where("row != first")
-    gone = found.groupBy("row").agg(F.collect_set("line").alias("_gone")).select(
-        F.col("row.id").alias("_id"), F.col("row.hash").alias("_hash"), "_gone")
-    keyed = docs.select(*columns).withColumn("_text_hash", F.xxhash64(text_col))
-    joined = keyed.join(gone, keyed[id_col].eqNullSafe(gone["_id"]) & (F.col("_text_hash") == F.col("_hash")), "left")
-    lines = F.arrays_zip(F.split(text_col, "\n").alias("line"), _line_hashes(F.col(text_col)).alias("hash"))
-    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_gone", x["hash"]), F.lit(False)))
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept["line"], "\n"))
-    removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
-    return joined.select(*(text.alias(c) if c == text_col else c for c in columns), removed.alias("lines_removed"))
+    lines = _lines(docs, id_col, text_col, site_col, sites_needed(min_sites, short_sites, long_sites)).select("row", "line")
+    found = _meet(lines, shared.select("line", "first").distinct()).where("row != first")
+    gone = found.groupBy("row").agg(F.collect_set("line").alias("gone"))
+    # The caller's columns stay in one struct, so that no name of theirs can clash.
+    keyed = docs.select(F.struct(*map(F.col, columns)).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("hash"))
+    joined = keyed.join(gone, F.col("id").eqNullSafe(F.col("row.id")) & (F.col("hash") == F.col("row.hash")), "left")
+    lines = F.arrays_zip(F.split("text", "\n").alias("line"), _line_hashes(F.col("text")).alias("hash"))
+    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("gone", x["hash"]), F.lit(False)))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept["line"], "\n"))
+    removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
+    cleaned = joined.select("doc", text.alias("text"), removed.alias("removed"))
+    return cleaned.select(*(F.col("text" if c == text_col else f"doc.`{c}`").alias(c) for c in columns),
+                          F.col("removed").alias("lines_removed"))

@@ -68,17 +68,18 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 7, id_col: str =
     ``seed``.
     """
     parts = F.greatest(F.ceil(F.col("rate") / PART_MEAN), F.lit(1)).cast("int")
-    chances = rates.where("rate > 0").select(F.col("source").alias("_source"), parts.alias("_parts"),
-                                             _cumulative(F.col("rate") / parts).alias("_chances"))
+    chances = rates.where("rate > 0").select("source", parts.alias("parts"), _cumulative(F.col("rate") / parts).alias("chances"))
     if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         chances = F.broadcast(chances)
-    columns = [c for c in docs.columns if c != "copy"]
-    key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    rated = docs.select(*columns, key.alias("_key")).join(chances, F.col(source_col).eqNullSafe(F.col("_source")))
-    draws = F.transform(F.sequence(F.lit(1), F.col("_parts")), lambda part: F.size(
-        F.filter("_chances", lambda chance: chance <= _uniform(F.col("_key"), part))))
+    # The caller's columns stay in one struct, so that no name of theirs can clash.
+    doc = F.struct(*(F.col(c) for c in docs.columns if c != "copy"))
+    keyed = docs.select(doc.alias("doc"), F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("key"),
+                        F.col(source_col).alias("own_source"))
+    rated = keyed.join(chances, F.col("own_source").eqNullSafe(F.col("source")))
+    draws = F.transform(F.sequence(F.lit(1), F.col("parts")), lambda part: F.size(
+        F.filter("chances", lambda chance: chance <= _uniform(F.col("key"), part))))
     count = F.aggregate(draws, F.lit(0), lambda total, drawn: total + drawn)
-    drawn = rated.select(*columns, "_key", count.alias("_count")).where("_count > 0")
-    copies = drawn.select(*columns, "_key", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("copy"))
-    order = F.xxhash64(F.col("_key"), F.col("copy"), F.lit("order"))
-    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").select(*columns, "copy")
+    drawn = rated.select("doc", "key", count.alias("count")).where("count > 0")
+    copies = drawn.select("doc", "key", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
+    order = F.xxhash64(F.col("key"), F.col("copy"), F.lit("order"))
+    return copies.select("doc", "copy", order.alias("order")).repartition("order").sortWithinPartitions("order").select("doc.*", "copy")

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Words and pairs of pieces remembered by each Python worker. Others are worked out again.
-WORD_CACHE = 1 << 19
-PAIR_CACHE = 1 << 19
+#: Words of up to so many characters, and pairs of pieces, remembered by each Python worker: some 130 MB in all.
+#: Others are worked out again.
+WORD_CACHE, LONGEST = 1 << 18, 32
+PAIR_CACHE = 1 << 18
 
 
 class PrefixTable:
@@ -50,7 +51,7 @@ class PrefixTable:
         self.automaton.make_automaton()
         self.words = re.compile(self._word_pattern())
         self.stay_apart = lru_cache(PAIR_CACHE)(self._stay_apart)
-        self.word_ids = lru_cache(WORD_CACHE)(self._word_ids)
+        self.known_word_ids = lru_cache(WORD_CACHE)(self._word_ids)
 
     def _word_pattern(self) -> str:
         """Pattern of a word with the marks of the spaces before it, or of the marks at the end of a text.
@@ -116,6 +117,9 @@ class PrefixTable:
         ids.reverse()
         return ids.tobytes()
 
+    def word_ids(self, word: str) -> bytes:
+        return self.known_word_ids(word) if len(word) <= LONGEST else self._word_ids(word)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, as the sentencepiece library's ``encode`` gives them."""
         words = self.words.findall(self.model.normalize(text))
@@ -128,6 +132,12 @@ def table(model_file: str) -> PrefixTable:
     return PrefixTable(model_file)
 
 
+@cache
+def decoder(model_file: str) -> SentencePieceProcessor:
+    """The library's own decoder, which needs none of the encoder's tables."""
+    return SentencePieceProcessor(model_file=model_file)
+
+
 def token_ids(text: Column | str, model_file: str) -> Column:
     """Ids of a text column as array<int>, without begin or end ids; NULL counts as the empty text.
 
@@ -147,6 +157,6 @@ def text_of_ids(ids: Column | str, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         each = (x.values.to_numpy().tolist() if x.is_valid else [] for x in lists)
-        return pa.array([table(model_file).model.decode(x) for x in each], pa.string())
+        return pa.array([decoder(model_file).decode(x) for x in each], pa.string())
 
     return decoded(ids)

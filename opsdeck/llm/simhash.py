@@ -110,7 +110,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     of its group has one.  Of rows that repeat both id and text, one stays.
     """
     _, firsts = _grouped(docs, id_col, text_col, words, max_distance)
-    stay = firsts.select(F.col("first.id").alias("_id"), F.col("first.hash").alias("_hash")).distinct()
-    keyed = docs.withColumn("_hash", F.xxhash64(text_col))
-    kept = keyed.join(stay, keyed[id_col].eqNullSafe(stay["_id"]) & (keyed["_hash"] == stay["_hash"]), "left_semi")
-    return kept.dropDuplicates([id_col, "_hash"]).select(*docs.columns)
+    stay = firsts.select("first.id", "first.hash").distinct()
+    keyed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_hash"))
+    kept = keyed.join(stay, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("hash")), "left_semi")
+    return kept.dropDuplicates(["own_id", "own_hash"]).select("doc.*")

@@ -17,7 +17,9 @@ ODD_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bi
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     docs = spark.createDataFrame(ODD_ROWS, ODD_SCHEMA)
-    return docs.withColumns({c: F.lit("clash") for c in ("id", "copy", "digest", "fingerprint", "lines_removed", "row", "rate")})
+    names = ("id", "copy", "digest", "fingerprint", "lines_removed", "row", "rate", "hash", "line", "key", "count", "order", "doc",
+             "_hash", "_id", "_key", "_count", "_order", "_source", "_gone", "_text_hash", "group", "gone", "own_id")
+    return docs.withColumns({c: F.lit("clash") for c in names})
 
 
 @pytest.fixture(scope="session")
