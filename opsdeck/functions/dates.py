@@ -31,3 +31,8 @@ def as_of_date(as_of) -> Column:
     if as_of is None:
         return F.current_date()
     return F.lit(str(as_of)).cast("date")
+
+
+def day_start(d: Column) -> Column:
+    """First instant of a date in UTC."""
+    return F.timestamp_micros(F.unix_date(d).cast("bigint") * F.lit(_MICROS_PER_DAY))

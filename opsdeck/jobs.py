@@ -10,9 +10,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import automation, contracts, crm, estimates, hierarchy, merges, quality, subscriptions, timesheets, tracker, workspace
+from .plans import accounts, automation, contracts, crm, estimates, hierarchy, merges, quality, subscriptions, timesheets, tracker, workspace
 from .session import shared_work_dir
+from .sources.catalog import CatalogTables, create_namespace, publish, register_tables
 from .sources.csv import write_csv
+from .sources.json_files import read_json_export
 from .sources.pages import read_envelopes
 from .sources.views import replace_view
 from .streaming import jobs as streaming
@@ -434,3 +436,59 @@ def points_by_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def hours_by_issue_month(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return timesheets.hours_by_issue_month(t.time_entries, t.tracker_issues)
+
+
+# ---- accounts --------------------------------------------------------------
+
+def account_directory(spark: SparkSession, root: str, namespace: str | None = None) -> DataFrame:
+    """Publishes the views ``crm_email_addresses``, ``crm_companies`` and ``account_directory`` for later sessions.
+
+    The source tables are read from the catalog.  Without a ``namespace`` that holds them, those
+    of the folder are first registered under one of their own.
+    """
+    work = _work(spark, "catalog", root)
+    if namespace is None:
+        namespace = f"replica_{work.rsplit('/', 1)[-1]}"
+        create_namespace(spark, namespace, f"{work}/tables")
+        register_tables(spark, namespace, root, ["crm_record_values", "subscription_history", "account_links"])
+    t = CatalogTables(spark, namespace)
+    emails = publish(crm.crm_email_addresses(t.crm_record_values), f"{namespace}.crm_email_addresses", f"{work}/crm_email_addresses")
+    companies = publish(crm.crm_companies(t.crm_record_values), f"{namespace}.crm_companies", f"{work}/crm_companies")
+    directory = accounts.account_directory(companies, emails, t.crm_record_values, t.subscription_history, t.account_links)
+    return publish(directory, f"{namespace}.account_directory", f"{work}/account_directory")
+
+
+def company_revenue_vs_effort(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return accounts.company_revenue_vs_effort(t.contracts, t.subscription_history, t.crm_record_values, t.account_links,
+                                              t.time_entries, t.tracker_issues)
+
+
+def crm_person_company_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.crm_person_company_mismatch(Tables(spark, root).crm_record_values)
+
+
+def account_link_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return accounts.account_link_suggestions(t.subscription_history, t.crm_record_values, t.account_links)
+
+
+def subscription_period_history(spark: SparkSession, root: str) -> DataFrame:
+    return subscriptions.subscription_period_history(Tables(spark, root).subscription_history)
+
+
+def points_by_billing_period(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return subscriptions.points_by_billing_period(t.subscription_history, t.crm_record_values, t.account_links, t.tracker_issues)
+
+
+def timesheet_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return timesheets.timesheet_restatements(Tables(spark, root).time_entries)
+
+
+def automation_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory over all export files in ``folder``; the names of invalid files go to a quarantine table."""
+    exports = read_json_export(spark, folder)
+    automation.invalid_export_files(exports).write.mode("overwrite").parquet(
+        f"{_work(spark, 'automation_inventory', folder)}/quarantine")
+    return automation.automation_inventory(exports)

@@ -9,6 +9,8 @@ the skew-join rule.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +49,20 @@ def join_in_period(periods: DataFrame, items: DataFrame, on: str, at: Column, st
     if or_else is not None:
         cond = cond | or_else
     return joined.where(cond)
+
+
+def totals_in_periods(periods: DataFrame, daily: DataFrame, on: str, start: str, end: str, day: str,
+                      totals: Sequence[str], bucket_days: int = 32) -> DataFrame:
+    """Sums of daily totals over each period, both ends inclusive: the columns of ``periods`` and ``totals``.
+
+    ``daily`` has one row per ``on`` and day, so a period meets no more rows than it has
+    days, however much happened on them.  The join is keyed by ``on`` and a bucket of days
+    rather than by ``on`` alone, which may stand for a large part of all rows.  Periods
+    without a day in ``daily``, and those that end before they start, give no row.
+    """
+    def bucket(c: str) -> Column:
+        return F.floor(F.unix_date(c) / F.lit(bucket_days))
+
+    spread = periods.where(F.col(start) <= F.col(end)).withColumn("_bucket", F.explode(F.sequence(bucket(start), bucket(end))))
+    met = spread.join(daily.withColumn("_bucket", bucket(day)), [on, "_bucket"]).where(F.col(day).between(F.col(start), F.col(end)))
+    return met.groupBy(*periods.columns).agg(*(F.sum(c).alias(c) for c in totals))

@@ -17,7 +17,7 @@ def distinct_contracts(contracts: DataFrame) -> DataFrame:
 def contract_schedules(contracts: DataFrame) -> DataFrame:
     """One row per schedulable contract with its full schedule in ``periods``."""
     c = schedulable(distinct_contracts(contracts)).where(F.col("total_amount").isNotNull())
-    return with_schedule(c.select("id", "currency", "total_amount", "start_date", "end_date"),
+    return with_schedule(c.select("id", "customer_id", "currency", "total_amount", "start_date", "end_date"),
                          "start_date", "end_date", "total_amount").drop("start_date", "end_date")
 
 

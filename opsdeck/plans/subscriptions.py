@@ -3,15 +3,15 @@ and the points tracker that counts issues against each billing period."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_of_date, utc_date
 from ..functions.json import json_scalar
-from ..operators.joins import join_in_period
+from ..operators.joins import join_in_period, totals_in_periods
 from ..operators.versions import SYNCED, active_as_of, latest_per_key, newest_first
 from .crm import crm_companies, crm_email_addresses
-from .tracker import team_states
+from .tracker import latest_issues, team_states
 
 
 def latest_subscriptions(subscription_history: DataFrame) -> DataFrame:
@@ -190,3 +190,68 @@ def project_update(subscription_history: DataFrame, record_values: DataFrame, ac
 def points_by_status(report: DataFrame) -> DataFrame:
     """Points per status over the status report; copies count, as in the report."""
     return report.groupBy("Issue Status").agg(F.sum("Points Assigned").alias("Points Assigned"))
+
+
+def _periods(subscription_history: DataFrame) -> DataFrame:
+    """The chosen version of every billing period of every subscription, with its ``items``."""
+    dated = subscription_history.withColumns({"period_start": utc_date("current_period_start"),
+                                              "period_end": utc_date("current_period_end")})
+    return latest_per_key(dated, ["id", "period_start"], newest_first("created", "_fivetran_start", SYNCED)).withColumnRenamed(
+        "id", "subscription_id")
+
+
+def subscription_period_history(subscription_history: DataFrame) -> DataFrame:
+    """Every billing period that each subscription has had, as recorded.
+
+    Versions whose periods start on the same day are one period; its values come from
+    the newest of them, so the current version always stands for its own period.
+    """
+    return _periods(subscription_history).select(
+        "subscription_id", "period_start", "period_end", "customer_id", "customer_email", "status",
+        F.greatest(F.coalesce(F.size("items"), F.lit(0)), F.lit(0)).cast("int").alias("item_count"))
+
+
+def email_companies(emails: DataFrame, companies: DataFrame) -> DataFrame:
+    """Companies that each e-mail address leads to by its domain, each once: (customer_email, company_id)."""
+    addresses = emails.select(F.col("email_address").alias("customer_email"), "domain").distinct()
+    return addresses.join(companies.select("domain", "company_id"), "domain").select("customer_email", "company_id").distinct()
+
+
+def company_projects(account_links: DataFrame) -> DataFrame:
+    """Tracker projects of each company in the crosswalk, each once: (company_id, linear_project_id)."""
+    return account_links.where("linear_project_id IS NOT NULL").select(
+        F.col("attio_company_id").alias("company_id"), "linear_project_id").distinct()
+
+
+def points_by_billing_period(subscription_history: DataFrame, record_values: DataFrame, account_links: DataFrame,
+                             tracker_issues: DataFrame) -> DataFrame:
+    """Issues and points of every past and present billing period, against its monthly allowance.
+
+    An issue counts on the day it was completed, else started, else created, in each
+    period that holds that day.  Issues are added up by project and day before periods
+    are joined, so neither a project with very many issues nor one that very many
+    subscriptions lead to multiplies rows.
+    """
+    def points(item: Column) -> Column:
+        text = json_scalar(item["product_metadata"], "$.monthly_points")
+        return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
+
+    allowances = F.filter(F.transform("items", points), lambda p: p.isNotNull())
+    allowance = F.when(F.size(allowances) > 0, F.aggregate(allowances, F.lit(0).cast("bigint"), lambda a, b: a + b))
+    periods = _periods(subscription_history).select("subscription_id", "period_start", "period_end", "customer_email",
+                                                    allowance.alias("allowance"))
+    reached = email_companies(crm_email_addresses(record_values), crm_companies(record_values)).join(
+        company_projects(account_links), "company_id").select("customer_email", "linear_project_id").distinct()
+    key = ["subscription_id", "period_start", "period_end"]
+    linked = periods.select(*key, "customer_email").join(reached, "customer_email").select(*key, "linear_project_id")
+    daily = latest_issues(tracker_issues).where("project_id IS NOT NULL").groupBy(
+        F.col("project_id").alias("linear_project_id"),
+        utc_date(F.coalesce("completed_at", "started_at", "created_at")).alias("day")).agg(
+        F.count("*").alias("issues"), F.coalesce(F.sum("estimate"), F.lit(0.0)).alias("points"))
+    counted = totals_in_periods(linked, daily, "linear_project_id", "period_start", "period_end", "day", ["issues", "points"])
+    used = counted.groupBy(*key).agg(F.sum("issues").alias("issues"), F.sum("points").alias("points"))
+    projects = linked.groupBy(*key).agg(F.count("*").alias("projects"))
+    none = F.lit(0).cast("bigint")
+    return periods.join(projects, key, "left").join(used, key, "left").select(
+        *key, F.coalesce("projects", none).alias("projects"), F.coalesce("issues", none).alias("issues"),
+        F.coalesce("points", F.lit(0.0)).alias("points"), "allowance")

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_start, utc_date, week_start
+from ..functions.dates import day_start, month_start, utc_date, week_start
 from ..functions.json import is_valid_json, json_scalar
 from ..operators.versions import (SYNCED, TIE_BREAK, latest_per_key, live_rows, newest_first,
                                   numbered_versions, tie_break, value_runs)
@@ -250,3 +250,33 @@ def hours_by_issue_month(time_entries: DataFrame, tracker_issues: DataFrame) ->
         F.count(F.lit(1)).alias("entries"), _hours().alias("hours"))
     issues = live_issues(tracker_issues).select(F.col("id").alias("issue_id"), "identifier")
     return per.join(issues, "issue_id", "left").select("issue_id", "identifier", "month", "entries", "hours")
+
+
+def timesheet_restatements(time_entries: DataFrame) -> DataFrame:
+    """Client months whose entries changed after the month was over.
+
+    What was known when a month closed is the winning version of every entry among
+    those loaded before the next month began.  The winner can only change when a
+    version arrives, so one pass over each entry's versions, in the order they arrived,
+    gives the state at every close as well as the present one.
+    """
+    version = F.struct("updated_at", SYNCED, "client_id", "spent_date", "rounded_hours", "_fivetran_deleted")
+    arrived = Window.partitionBy("id").orderBy(SYNCED)
+    states = time_entries.select("id", SYNCED, F.max(version).over(arrived).alias("won"), F.lead(SYNCED).over(arrived).alias("next"))
+    close = day_start(F.add_months(month_start("won.spent_date"), 1))
+    now = F.col("next").isNull()
+    closed = (F.col(SYNCED) < close) & (now | (close <= F.col("next")))
+    known = states.where(F.col("won._fivetran_deleted").eqNullSafe(False)).select(
+        "id", "won.client_id", month_start("won.spent_date").alias("month"), "won.rounded_hours", now.alias("now"), closed.alias("closed"))
+
+    def one(state: str) -> list[Column]:
+        return [F.max(state).alias(state), F.max(F.when(F.col(state), F.col("rounded_hours"))).alias(f"{state}_hours")]
+
+    entries = known.where("now OR closed").groupBy("id", "client_id", "month").agg(*one("now"), *one("closed"))
+    changed = F.col("now") & F.col("closed") & ~F.col("now_hours").eqNullSafe(F.col("closed_hours"))
+    totals = entries.groupBy("client_id", "month").agg(
+        F.coalesce(F.sum("closed_hours"), F.lit(0.0)).alias("closed_hours"),
+        F.coalesce(F.sum("now_hours"), F.lit(0.0)).alias("current_hours"),
+        F.count_if(F.col("now") & ~F.col("closed")).alias("added"), F.count_if(F.col("closed") & ~F.col("now")).alias("removed"),
+        F.count_if(changed).alias("changed"))
+    return totals.where("added + removed + changed > 0")

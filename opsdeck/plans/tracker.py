@@ -16,14 +16,18 @@ def issue_version_order():
     return newest_first(SYNCED) + tie_break("tracker_issues")
 
 
+def latest_issues(tracker_issues: DataFrame) -> DataFrame:
+    """The latest delivered row of every issue, deleted or not."""
+    return latest_per_key(tracker_issues, ["id"], issue_version_order())
+
+
 def live_issues(tracker_issues: DataFrame) -> DataFrame:
     """One current row per issue (latest delivery wins); deleted issues dropped.
 
     Deletion is tested after ranking, so an older live copy never replaces a
     deleted latest one.
     """
-    latest = latest_per_key(tracker_issues, ["id"], issue_version_order())
-    return live_rows(latest).select(*ISSUE_COLUMNS)
+    return live_rows(latest_issues(tracker_issues)).select(*ISSUE_COLUMNS)
 
 
 def team_states(tracker_teams: DataFrame) -> DataFrame:
