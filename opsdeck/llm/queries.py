@@ -55,12 +55,12 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
-    model = bpe_model_path()
-    ids = _documents(spark, folder).select("doc_id", bpe.token_ids("text", model).alias("ids"))
-    return ids.select(
+    tokens = _documents(spark, folder).select("doc_id", bpe.round_trip("text", bpe_model_path()).alias("tokens")).select(
+        "doc_id", "tokens.*")
+    return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.text_of_ids("ids", model), 256).alias("decoded_sha256"))
+        F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def fingerprints_after_edit(spark: SparkSession, folder: str) -> DataFrame:

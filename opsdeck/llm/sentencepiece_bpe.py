@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Words of up to so many characters, and pairs of pieces, remembered by each Python worker: some 130 MB in all.
+#: Words of up to so many characters, and pairs of pieces, remembered by each Python worker: some 60 MB in all.
 #: Others are worked out again.
-WORD_CACHE, LONGEST = 1 << 18, 32
-PAIR_CACHE = 1 << 18
+WORD_CACHE, LONGEST = 1 << 17, 32
+PAIR_CACHE = 1 << 17
 
 
 class PrefixTable:
@@ -138,6 +138,17 @@ def decoder(model_file: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=model_file)
 
 
+def _encoded(texts: pa.Array, model_file: str) -> pa.ListArray:
+    ids = [table(model_file).encode(t.as_py() or "") for t in texts]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]))
+
+
+def _decoded(lists: pa.Array, model_file: str) -> pa.Array:
+    each = (x.values.to_numpy().tolist() if x.is_valid else [] for x in lists)
+    return pa.array([decoder(model_file).decode(x) for x in each], pa.string())
+
+
 def token_ids(text: Column | str, model_file: str) -> Column:
     """Ids of a text column as array<int>, without begin or end ids; NULL counts as the empty text.
 
@@ -145,9 +156,7 @@ def token_ids(text: Column | str, model_file: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids = [table(model_file).encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]))
+        return _encoded(texts, model_file)
 
     return encoded(text)
 
@@ -156,7 +165,19 @@ def text_of_ids(ids: Column | str, model_file: str) -> Column:
     """Text that a column of token ids stands for; NULL and no ids give the empty text."""
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        each = (x.values.to_numpy().tolist() if x.is_valid else [] for x in lists)
-        return pa.array([decoder(model_file).decode(x) for x in each], pa.string())
+        return _decoded(lists, model_file)
 
     return decoded(ids)
+
+
+def round_trip(text: Column | str, model_file: str) -> Column:
+    """struct<ids, text>: the ids of a text column, and the text that they decode to.
+
+    Spark would encode a text twice if both were asked for by the two functions above.
+    """
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, model_file)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, model_file)], ["ids", "text"])
+
+    return both(text)
