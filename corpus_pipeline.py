@@ -43,9 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, in the order of the mixture, and the text they decode to."""
-    model = queries.bpe_model_path()
-    ids = docs.select("doc_id", "source", bpe.token_ids("text", model).alias("ids"))
-    return ids.withColumn("text", bpe.text_of_ids("ids", model))
+    tokens = bpe.round_trip("text", queries.bpe_model_path())
+    return docs.select("doc_id", "source", tokens.alias("tokens")).select("doc_id", "source", "tokens.*")
 
 
 STAGES = [
