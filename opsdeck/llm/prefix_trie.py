@@ -10,9 +10,10 @@ branch, so the tour is about as long as there are different conversations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from .running import running
 
 #: Rows that meet their parent, branch or node in one group, so that no key holds more.
 FAMILY = 4096
+#: Arcs of the tour that are linked up in memory at a time, some 10 MB.
+STRETCH = 65536
 
 
 def _place(number: Column | str) -> Column:
@@ -70,7 +73,8 @@ def _branches(nodes: DataFrame) -> DataFrame:
     runs = nodes.groupBy("conv", "run").agg(
         F.min_by(top, "depth").alias("top"), F.max_by(end, "depth").alias("end"), F.sum("saved").alias("saved"),
         F.max("depth").alias("deepest"))
-    named = runs.select(F.monotonically_increasing_id().alias("branch"), "conv", "run", "top.*", "end.*", "saved", "deepest").checkpoint()
+    # Numbered in the order of conversations, branches that follow each other in the tour have close numbers.
+    named = runs.repartitionByRange("conv", "run").sortWithinPartitions("conv", "run").select(F.monotonically_increasing_id().alias("branch"), "conv", "run", "top.*", "end.*", "saved", "deepest").checkpoint()
     ends = _copies(named.where("children > 0").select(F.col("branch").alias("above"), F.col("node").alias("parent"), "children"), "children")
     return named.withColumn("place", _place("number")).join(
         ends.drop("children"), ["parent", "place"], "left").drop("place").checkpoint()
@@ -93,14 +97,54 @@ def _tour(branches: DataFrame) -> DataFrame:
     return links.toDF("arc", "next").withColumn("left", F.lit(1).cast("bigint"))
 
 
-def list_ranks(links: DataFrame) -> DataFrame:
-    """(arc, left) with the number of arcs from each on to the end, for links (arc, next, left) of one list.
+def _chained(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links up to ``most`` arcs at a time into chains.
+
+    Each arc comes back with the first arc of its chain (``head``), the length between the two
+    (``passed``), what follows the chain (``next``) and the length of the chain (``left``).
+    """
+
+    def chain(arcs: pa.Table) -> Iterator[pa.RecordBatch]:
+        arc, left = arcs["arc"].to_numpy(), arcs["left"].to_numpy()
+        after = arcs["next"].fill_null(-1).to_numpy()
+        order = np.argsort(arc)
+        arc, left, after = arc[order], left[order], after[order]
+        spot = np.minimum(np.searchsorted(arc, after), len(arc) - 1)
+        inside = arc[spot] == after
+        head, passed = np.arange(len(arc)), np.zeros(len(arc), np.int64)
+        head[spot[inside]], passed[spot[inside]] = np.flatnonzero(inside), left[inside]
+        while (head[head] != head).any():
+            passed, head = passed + passed[head], head[head]
+        ends, total, beyond = np.flatnonzero(~inside), np.zeros(len(arc), np.int64), np.full(len(arc), -1)
+        total[head[ends]], beyond[head[ends]] = passed[ends] + left[ends], after[ends]
+        beyond = beyond[head]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(arc), pa.array(arc[head]), pa.array(passed), pa.array(beyond, mask=beyond < 0), pa.array(total[head])],
+            ["arc", "head", "passed", "next", "left"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, most):
+                part = batch.slice(start, most)
+                if rows + part.num_rows > most:
+                    yield from chain(pa.Table.from_batches(held))
+                    held, rows = [], 0
+                held.append(part)
+                rows += part.num_rows
+        if rows:
+            yield from chain(pa.Table.from_batches(held))
+
+    return run
+
+
+def _jumped(links: DataFrame) -> DataFrame:
+    """(arc, left) by pointer jumping.
 
     In every round an arc takes over the pointer of the arc it points to, which doubles
     the way it has behind it, so the rounds follow from the number of arcs.  No two arcs
     ever point to the same one.
     """
-    links = links.checkpoint()
     for _ in range(links.count().bit_length()):
         ahead = links.select(F.col("arc").alias("next"), F.col("next").alias("after"), F.col("left").alias("more"))
         moved = links.where("next IS NOT NULL").join(ahead, "next").select(
@@ -109,6 +153,25 @@ def list_ranks(links: DataFrame) -> DataFrame:
     return links.select("arc", "left")
 
 
+def list_ranks(links: DataFrame, most: int = STRETCH) -> DataFrame:
+    """(arc, left) with the number of arcs from each on to the end, for links (arc, next, left) of one list.
+
+    Arcs with close numbers mostly follow each other.  So each stretch of up to ``most`` arcs is first
+    drawn together into its chains, and only the first arc of each chain is ranked among all others: in
+    one more stretch if they fit, else by pointer jumping.
+    """
+    schema = "arc bigint, head bigint, passed bigint, next bigint, left bigint"
+    chains = links.repartitionByRange("arc").sortWithinPartitions("arc").mapInArrow(_chained(most), schema).checkpoint()
+    heads = chains.where("arc = head").select("arc", "next", "left")
+    if heads.count() <= most:
+        # They form a single chain, which is as long as the list.
+        ranks = heads.repartition(1).mapInArrow(_chained(most), schema).select("arc", (F.col("left") - F.col("passed")).alias("left"))
+    else:
+        ranks = _jumped(heads)
+    return chains.drop("left").join(ranks.withColumnRenamed("arc", "head"), "head").select(
+        "arc", (F.col("left") - F.col("passed")).alias("left"))
+
+
 def prefix_trie(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                 text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """Nodes of the trie, and the conversations that end at each: (nodes, ends).

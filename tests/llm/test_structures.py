@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsdeck.llm import merkle, running
-from opsdeck.llm.prefix_trie import member_digests, prefix_trie
+from opsdeck.llm.prefix_trie import list_ranks, member_digests, prefix_trie
 from opsdeck.llm.repeated_passages import remove_repeats
 
 
@@ -89,6 +89,15 @@ def test_trie_equals_brute_force(spark, seed):
     assert {tuple(r) for r in found} == brute_trie(conversations) and len(found) == len(brute_trie(conversations))
 
 
+@pytest.mark.parametrize("most", [4, 150, 5000])
+def test_arcs_are_ranked_whatever_fits_a_stretch(spark, most):
+    # A list that mostly goes on to the next number, and in its second half at random.
+    order = [*range(0, 1000, 2), *random.Random(3).sample(range(1, 1000, 2), 500)]
+    links = [(arc, after, 1) for arc, after in zip(order, [*order[1:], None])]
+    found = list_ranks(spark.createDataFrame(links, "arc bigint, next bigint, left bigint").repartition(5), most)
+    assert sorted(map(tuple, found.collect())) == sorted((arc, 1000 - place) for place, arc in enumerate(order))
+
+
 def test_trie_of_no_conversations(spark):
     nodes, ends = prefix_trie(spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string"))
     assert nodes.count() == ends.count() == 0
