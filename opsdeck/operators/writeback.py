@@ -11,9 +11,9 @@ picklable callable returning an object with
 
 A transport is created once per partition.  These are the only Python steps on
 executors; everything else is Spark expressions.  The number of partitions
-caps the concurrent load on the service.  Spark may re-run a task, so results
-are written once and read back; patches set absolute values, so a repeated
-delivery is harmless.
+caps the concurrent load on the service.  Outcomes of patches are kept in a
+ledger, so that a job that starts again sends only the rest.  A task that Spark
+runs again repeats its own patches; they set absolute values, so that is harmless.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENVELOPE_ROWS = ("collection_id string, collection_kind string, request_seq bigint, fetched_at timestamp, "
                  "has_more boolean, next_cursor string, results_json string")
-AUDIT_ROWS = "page_id string, response string, error string, sent_at timestamp"
+LEDGER_ROWS = "patch_id string, page_id string, response string, error string, sent_at timestamp"
 _SECRET = re.compile(r"(?i)(bearer\s+|token[=:]\s*|secret[=:]\s*|key[=:]\s*)\S+")
 
 
@@ -93,29 +93,46 @@ def _patch_partition(make_transport: Callable):
         transport = make_transport()
         for batch in batches:
             rows = []
-            for page_id, body in zip(batch["page_id"], batch["patch"]):
+            for patch_id, page_id, body in zip(batch["patch_id"], batch["page_id"], batch["patch"]):
                 sent = dt.datetime.now(dt.timezone.utc)
                 try:
-                    rows.append((page_id, transport.patch(page_id, body), None, sent))
+                    rows.append((patch_id, page_id, transport.patch(page_id, body), None, sent))
                 except Exception as exc:  # a failed row is recorded, not fatal
-                    rows.append((page_id, None, scrub(f"{type(exc).__name__}: {exc}"), sent))
-            yield pd.DataFrame(rows, columns=["page_id", "response", "error", "sent_at"])
+                    rows.append((patch_id, page_id, None, scrub(f"{type(exc).__name__}: {exc}"), sent))
+            yield pd.DataFrame(rows, columns=["patch_id", "page_id", "response", "error", "sent_at"])
     return run
 
 
-def apply_updates(plan: DataFrame, make_transport: Callable, audit_path: str, partitions: int = 8) -> DataFrame:
-    """Send each planned patch once and store the raw outcome per page.
+def _sent_before(plan: DataFrame, ledger_path: str) -> DataFrame:
+    """(patch_id, outcome): the newest recorded outcome of every patch in the ledger."""
+    recorded = plan.sparkSession.read.schema(LEDGER_ROWS).parquet(ledger_path)
+    return recorded.groupBy("patch_id").agg(F.max_by(F.struct("response", "error", "sent_at"), "sent_at").alias("outcome"))
 
-    ``plan`` needs ``page_id`` and ``patch``; its other columns are kept in the
-    audit.  The audit is written once to ``audit_path`` and read back, so later
-    actions never re-send.  An empty plan sends nothing and writes an empty audit.
+
+def apply_updates(plan: DataFrame, make_transport: Callable, ledger_path: str, partitions: int = 8,
+                  wave: int = 10_000) -> DataFrame:
+    """Send each planned patch once, and return the plan with the raw outcome of each.
+
+    ``plan`` needs ``page_id`` and ``patch``; its other columns are kept.  Patches go out in
+    waves of about ``wave``, and the outcomes of each wave are added to the ledger, a Parquet
+    folder, before the next begins.  A job that was stopped and starts again with the same
+    ledger sends what is not recorded there, and what failed.  Use a new ledger for a new plan:
+    a page that was emptied since needs its patch again.  Equal patches of one page go out once.
     """
-    plan = plan.checkpoint()  # what is sent and what is reported are the same plan
-    sent = plan.select("page_id", "patch").repartition(partitions, "page_id").mapInPandas(
-        _patch_partition(make_transport), AUDIT_ROWS)
-    sent.write.mode("overwrite").parquet(audit_path)
-    outcomes = plan.sparkSession.read.parquet(audit_path)
-    return plan.join(outcomes, "page_id", "left")
+    spark = plan.sparkSession
+    key = F.sha2(F.to_json(F.struct("page_id", "patch")), 256)
+    plan = plan.withColumn("patch_id", key).checkpoint()  # what is sent and what is reported are the same plan
+    spark.createDataFrame([], LEDGER_ROWS).write.mode("append").parquet(ledger_path)
+    delivered = _sent_before(plan, ledger_path).where("outcome.error IS NULL")
+    left = plan.select("patch_id", "page_id", "patch").dropDuplicates(["patch_id"]).join(
+        delivered, "patch_id", "left_anti").checkpoint()
+    waves = -(-left.count() // wave)
+    for number in range(waves):
+        due = left.where(F.pmod(F.xxhash64("patch_id"), F.lit(waves)) == number)
+        due.repartition(partitions, "patch_id").mapInPandas(_patch_partition(make_transport), LEDGER_ROWS).write.mode(
+            "append").parquet(ledger_path)
+    return plan.join(_sent_before(plan, ledger_path), "patch_id", "left").select(
+        *(f"`{c}`" for c in plan.columns if c != "patch_id"), "outcome.*")
 
 
 def _get_partition(make_transport: Callable):

@@ -16,11 +16,12 @@ def backfill_titles(envelopes: DataFrame, make_transport: Callable, work: str, p
                     ) -> dict[str, DataFrame]:
     """Plan, write the plan, send, judge, summarise, list failures and verify.
 
+    Started again with the same ``work`` folder, it sends only what is not delivered yet.
     Returns the stored outputs by name: plan, audit, summary, failures, verified.
     """
     plan = backfill_title_plan(envelopes)
     write_csv(plan, f"{work}/plan_csv")
-    audit = classify_responses(apply_updates(plan, make_transport, f"{work}/raw_audit", partitions),
+    audit = classify_responses(apply_updates(plan, make_transport, f"{work}/ledger", partitions),
                                "title_equals", prop="Name", sent_col="book_title")
     audit.write.mode("overwrite").parquet(f"{work}/audit")
     audit = envelopes.sparkSession.read.parquet(f"{work}/audit")
@@ -36,7 +37,7 @@ def set_covers(envelopes: DataFrame, make_transport: Callable, work: str, partit
     """Set each planned cover, with the same audit steps as the title backfill."""
     plan = cover_update_plan(envelopes)
     write_csv(plan, f"{work}/plan_csv")
-    audit = classify_responses(apply_updates(plan, make_transport, f"{work}/raw_audit", partitions),
+    audit = classify_responses(apply_updates(plan, make_transport, f"{work}/ledger", partitions),
                                "cover_external")
     audit.write.mode("overwrite").parquet(f"{work}/audit")
     audit = envelopes.sparkSession.read.parquet(f"{work}/audit")

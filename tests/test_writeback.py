@@ -1,8 +1,11 @@
 """Paged fetching and audited patching through a transport built for the test."""
 
 import json
+import os
 import sys
 import tempfile
+from collections import Counter
+from uuid import uuid4
 
 import pytest
 from pyspark import cloudpickle
@@ -69,3 +72,42 @@ def test_patches_are_sent_once_and_failures_recorded(spark):
     assert tuple(outcome_summary(audit).collect()[0]) == (6, 5, 1)
     # The stored audit is read back, so a second action does not send again.
     assert spark.read.parquet(audit_path).count() == 6
+
+
+class StoppingWorkspace:
+    """A made-up service that notes every patch as a file in ``log``, and takes the job down after ``most`` of them."""
+
+    def __init__(self, log, most):
+        self.log, self.most = log, most
+
+    def __call__(self):
+        return self
+
+    def patch(self, page_id, body):
+        if len(os.listdir(self.log)) >= self.most:
+            raise SystemExit("the job is stopped (made up)")
+        open(os.path.join(self.log, f"{page_id}.{uuid4().hex}"), "w").close()
+        return body
+
+
+def test_a_restarted_job_sends_only_what_is_not_recorded(spark):
+    plan = spark.createDataFrame([(f"p{i}", json.dumps({"n": i}), i) for i in range(40)], "page_id string, patch string, n int")
+    log, ledger = tempfile.mkdtemp(prefix="sent-"), tempfile.mkdtemp(prefix="ledger-") + "/ledger"
+    with pytest.raises(Exception):
+        apply_updates(plan, StoppingWorkspace(log, 25), ledger, partitions=2, wave=8)
+    recorded = {r.page_id for r in spark.read.parquet(ledger).collect()}
+    assert 0 < len(recorded) <= 25
+    outcome = apply_updates(plan, StoppingWorkspace(log, 1000), ledger, partitions=2, wave=8)
+    assert sorted((r.n, r.response, r.error) for r in outcome.collect()) == [(i, json.dumps({"n": i}), None) for i in range(40)]
+    calls = Counter(name.split(".")[0] for name in os.listdir(log))
+    assert len(calls) == 40 and all(calls[page] == 1 for page in recorded)
+    apply_updates(plan, StoppingWorkspace(log, 0), ledger)  # nothing is left to send
+
+
+def test_failed_patches_are_sent_again(spark):
+    plan = spark.createDataFrame([("p-3", "{}"), ("p-4", "{}"), ("p-4", "{}")], "page_id string, patch string")
+    ledger = tempfile.mkdtemp(prefix="ledger-") + "/ledger"
+    assert apply_updates(plan, MadeUpWorkspace(), ledger).where("error IS NOT NULL").count() == 1
+    log = tempfile.mkdtemp(prefix="sent-")
+    assert apply_updates(plan, StoppingWorkspace(log, 10), ledger).where("error IS NULL").count() == 3
+    assert [name.split(".")[0] for name in os.listdir(log)] == ["p-3"]
