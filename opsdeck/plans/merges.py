@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.merge import Rollup, VersionedMerge
 from ..operators.versions import SYNCED, newest_first, tie_break
@@ -24,14 +27,15 @@ def issue_store(spark: SparkSession, path: str) -> VersionedMerge:
     return VersionedMerge(spark, path, ["id"], newest_first(SYNCED) + tie_break("tracker_issues"))
 
 
-def new_files(rows: DataFrame, applied: set[str]) -> dict[str, str]:
-    """Files of a stored table that are not applied yet, by a mark of path, size and time of change."""
-    context, marks = rows.sparkSession.sparkContext, {}
-    for file in rows.inputFiles():
-        path = context._jvm.org.apache.hadoop.fs.Path(context._jvm.java.net.URI(file))
-        status = path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path)
-        marks[f"{file}:{status.getLen()}:{status.getModificationTime()}"] = file
-    return {mark: file for mark, file in marks.items() if mark not in applied}
+def new_files(rows: DataFrame, applied: DataFrame) -> dict[str, str]:
+    """Files of a stored table that are not applied yet, by a mark of path, size and time of change.
+
+    Executors read the marks with the rows, so files without rows don't appear.
+    """
+    file = F.col("_metadata.file_path")
+    mark = F.concat_ws(":", file, "_metadata.file_size", F.unix_millis("_metadata.file_modification_time"))
+    marks = rows.select(mark.alias("batch_id"), file.alias("file")).distinct()
+    return {r.batch_id: unquote(r.file) for r in marks.join(applied, "batch_id", "left_anti").collect()}
 
 
 def replay(store: VersionedMerge, rows: DataFrame) -> VersionedMerge:
@@ -39,7 +43,7 @@ def replay(store: VersionedMerge, rows: DataFrame) -> VersionedMerge:
 
     Merging a row twice changes nothing, so a file that was written again is read again.
     """
-    files = new_files(rows, store.applied_batches())
+    files = new_files(rows, store.applied())
     if files:
         store.merge(rows.sparkSession.read.schema(rows.schema).parquet(*files.values()), *files)
     return store

@@ -5,7 +5,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from opsdeck.plans.merges import time_entry_store
+from opsdeck.operators.merge import MARKER, VersionedMerge
+from opsdeck.operators.versions import newest_first
+from opsdeck.plans.merges import new_files, time_entry_store
 from opsdeck.plans.timesheets import ENTRY_COLUMNS
 from opsdeck.sources.tables import scan_table
 
@@ -71,8 +73,9 @@ def test_replay_after_stop_and_small_batches_touch_few_buckets(spark, sf001):
     store.merge(te.where(F.year("_fivetran_synced") < 2025), "early")
     # Stop after staging the next batch but before its commit, then go on with a different one.
     late = te.where(F.year("_fivetran_synced") >= 2025)
-    store._note(["late"], f"{path}/pending/{store._next()}")
-    store._stage(late, f"{path}/staging/{store._next()}")
+    buckets = store._buckets_for(late)
+    store._note(["late"], buckets, f"{path}/pending/{store._next()}")
+    store._stage(late, f"{path}/staging/{store._next()}", buckets)
     store.merge(te.where("_fivetran_synced IS NULL"), "rest")
     assert {"early", "late", "rest"} == store.applied_batches() and not store.merge(late, "late")
     reference = time_entry_store(spark, tempfile.mkdtemp(prefix="merge-"))
@@ -99,3 +102,37 @@ def test_streams_over_empty_input_give_typed_empty_results(spark, sf001):
     assert current.columns == ENTRY_COLUMNS and current.count() == 0
     daily = streams.stream_daily_client_hours(spark, source, tempfile.mkdtemp(prefix="stream-"))
     assert daily.columns == ["client_id", "spent_date", "entries", "hours"] and daily.count() == 0
+
+
+def test_buckets_follow_the_size_of_the_table(spark):
+    store = VersionedMerge(spark, tempfile.mkdtemp(prefix="merge-"), ["id"], newest_first("v"), deleted=None, buckets=2, bucket_rows=50)
+    expected = {}
+    for number, (start, end) in enumerate([(0, 60), (40, 90), (30, 400), (395, 396)]):
+        store.merge(spark.range(start, end).select("id", F.lit(number).alias("v")), f"b{number}")
+        expected |= dict.fromkeys(range(start, end), number)
+        assert sorted(map(tuple, store.state().collect())) == sorted(expected.items())
+    assert store._stored_buckets() == 16
+    # A marker names its own batch only, however many came before.
+    markers = spark.read.schema(MARKER).json(f"{store.path}/_progress/*").collect()
+    assert sorted(m.applied for m in markers) == [["b0"], ["b1"], ["b2"], ["b3"]]
+
+
+def test_tables_with_buckets_numbered_from_zero_are_taken_over(spark):
+    path = tempfile.mkdtemp(prefix="merge-")
+    bucket = F.pmod(F.xxhash64("id"), F.lit(64)).cast("int")
+    spark.range(100).select("id", F.lit(1).alias("v"), bucket.alias("_bucket")).write.partitionBy("_bucket").parquet(f"{path}/state")
+    spark.createDataFrame([(["a", "b"],)], "applied array<string>").coalesce(1).write.json(f"{path}/_progress/00000000")
+    store = VersionedMerge(spark, path, ["id"], newest_first("v"), deleted=None)
+    assert store.state().count() == 100 and not store.merge(spark.range(1), "b")
+    store.merge(spark.range(99, 102).select("id", F.lit(2).alias("v")), "c")
+    assert sorted(map(tuple, store.state().collect())) == [*((i, 1) for i in range(99)), (99, 2), (100, 2), (101, 2)]
+
+
+def test_only_new_and_changed_files_are_read_again(spark):
+    folder = tempfile.mkdtemp(prefix="files with space %41-")
+    spark.range(10).coalesce(1).write.parquet(f"{folder}/t", mode="append")
+    first = new_files(spark.read.parquet(f"{folder}/t"), spark.createDataFrame([], "batch_id string"))
+    spark.range(10, 15).coalesce(1).write.parquet(f"{folder}/t", mode="append")
+    applied = spark.createDataFrame([(mark,) for mark in first], "batch_id string")
+    later = new_files(spark.read.parquet(f"{folder}/t"), applied)
+    assert len(first) == len(later) == 1 and spark.read.parquet(*later.values()).count() == 5
