@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import accounts, automation, contracts, crm, estimates, hierarchy, merges, quality, subscriptions, timesheets, tracker, workspace
+from .plans import accounts, automation, contracts, crm, estimates, hierarchy, merges, quality, search, subscriptions, timesheets, tracker, workspace
 from .session import shared_work_dir
 from .sources.catalog import CatalogTables, create_namespace, publish, register_tables
 from .sources.csv import write_csv
@@ -440,6 +440,14 @@ def hours_by_issue_month(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- accounts --------------------------------------------------------------
 
+def _namespace(spark: SparkSession, root: str) -> tuple[str, str]:
+    """The catalog namespace for what is published from a folder's tables, and where its rows are stored."""
+    work = _work(spark, "catalog", root)
+    namespace = f"replica_{work.rsplit('/', 1)[-1]}"
+    create_namespace(spark, namespace, f"{work}/tables")
+    return namespace, work
+
+
 def account_directory(spark: SparkSession, root: str, namespace: str | None = None) -> DataFrame:
     """Publishes the views ``crm_email_addresses``, ``crm_companies`` and ``account_directory`` for later sessions.
 
@@ -448,8 +456,7 @@ def account_directory(spark: SparkSession, root: str, namespace: str | None = No
     """
     work = _work(spark, "catalog", root)
     if namespace is None:
-        namespace = f"replica_{work.rsplit('/', 1)[-1]}"
-        create_namespace(spark, namespace, f"{work}/tables")
+        namespace, _ = _namespace(spark, root)
         register_tables(spark, namespace, root, ["crm_record_values", "subscription_history", "account_links"])
     t = CatalogTables(spark, namespace)
     emails = publish(crm.crm_email_addresses(t.crm_record_values), f"{namespace}.crm_email_addresses", f"{work}/crm_email_addresses")
@@ -486,6 +493,27 @@ def timesheet_restatements(spark: SparkSession, root: str) -> DataFrame:
     return timesheets.timesheet_restatements(Tables(spark, root).time_entries)
 
 
+def subscription_retention(spark: SparkSession, root: str) -> DataFrame:
+    return subscriptions.subscription_retention(Tables(spark, root).subscription_history)
+
+
+def billable_value_by_client_month(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return timesheets.billable_value_by_client_month(t.time_entries, t.work_tasks, t.work_clients)
+
+
+def contract_service_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return accounts.contract_service_gaps(t.contracts, t.subscription_history)
+
+
+def workspace_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the index as ``workspace_search_index`` in the folder's namespace, where later sessions look up words."""
+    namespace, work = _namespace(spark, root)
+    index = search.workspace_search_index(Tables(spark, root).tracker_issues, _envelopes(spark, root))
+    return publish(index, f"{namespace}.workspace_search_index", f"{work}/workspace_search_index")
+
+
 def automation_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Inventory over all export files in ``folder``; the names of invalid files go to a quarantine table."""
     exports = read_json_export(spark, folder)

@@ -7,13 +7,15 @@ crosswalk rows never multiply amounts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_start
+from ..functions.dates import month_start, utc_date
 from ..functions.json import element_scalar
 from ..operators.reshape import explode_json_array
-from .contracts import contract_schedules
+from ..operators.schedules import schedulable, with_schedule
+from ..operators.versions import SYNCED, value_runs
+from .contracts import contract_schedules, distinct_contracts
 from .crm import crm_companies, crm_company_domain_edges, crm_email_addresses
 from .subscriptions import company_projects, email_companies, latest_subscriptions
 from .timesheets import time_entry_issue_refs
@@ -126,3 +128,33 @@ def account_link_suggestions(subscription_history: DataFrame, record_values: Dat
         subscriptions.join(owners, "domain").select("subscription_id", "company_id", F.lit("domain")))
     projects = company_projects(account_links).select(_folded("company_id").alias("company_id"), "linear_project_id").distinct()
     return found.join(projects, "company_id").groupBy("subscription_id", "linear_project_id").agg(F.max("evidence").alias("evidence"))
+
+
+def contract_service_gaps(contracts: DataFrame, subscription_history: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which a customer had a contract but no active subscription, or the reverse.
+
+    Contracts and active states are reduced to the days on which they begin and end.  These are
+    added up by customer before they are put in order, so a customer with very many contracts
+    has one row for each such day at most.  Days after the newest row of the history are left out.
+    """
+    known_until = subscription_history.select(utc_date(F.max(SYNCED))).scalar()
+    dated = with_schedule(schedulable(distinct_contracts(contracts)), "start_date", "end_date", None)
+    covered = dated.select("customer_id", F.col("start_date").alias("first"), F.element_at("periods", -1)["period_end"].alias("last"),
+                           F.lit(1).alias("contract"), F.lit(0).alias("service"))
+    states = subscription_history.groupBy("id", utc_date("_fivetran_start").alias("first")).agg(
+        F.max(F.struct("_fivetran_start", SYNCED, "status", "customer_id")).alias("state"))
+    until = F.date_sub(F.lead("first").over(Window.partitionBy("id").orderBy("first")), 1)
+    served = states.withColumn("last", F.coalesce(until, known_until)).where("state.status = 'active'").select(
+        "state.customer_id", "first", "last", F.lit(0).alias("contract"), F.lit(1).alias("service"))
+    spans = covered.unionByName(served).withColumn("last", F.least("last", known_until)).where("first <= last")
+    edges = spans.select("customer_id", F.inline(F.array(
+        F.struct(F.col("first").alias("day"), "contract", "service"),
+        F.struct(F.date_add("last", 1).alias("day"), (-F.col("contract")).alias("contract"), (-F.col("service")).alias("service")))))
+    daily = edges.groupBy("customer_id", "day").agg(F.sum("contract").alias("contract"), F.sum("service").alias("service"))
+    ordered = Window.partitionBy("customer_id").orderBy("day")
+    contract, service = F.sum("contract").over(ordered) > 0, F.sum("service").over(ordered) > 0
+    kinds = daily.select("customer_id", "day", F.date_sub(F.lead("day").over(ordered), 1).alias("until"),
+                         F.when(contract & ~service, "contract_only").when(service & ~contract, "subscription_only").alias("kind"))
+    runs = value_runs(kinds, "customer_id", [F.col("day")], "kind").where("kind IS NOT NULL")
+    return runs.groupBy("customer_id", "run_no", "kind").agg(F.min("day").alias("first_day"), F.max("until").alias("last_day")).select(
+        "customer_id", "first_day", "last_day", "kind")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import as_of_date, utc_date
+from ..functions.dates import as_of_date, month_start, utc_date
 from ..functions.json import json_scalar
 from ..operators.joins import join_in_period, totals_in_periods
 from ..operators.versions import SYNCED, active_as_of, latest_per_key, newest_first
@@ -255,3 +255,34 @@ def points_by_billing_period(subscription_history: DataFrame, record_values: Dat
     return periods.join(projects, key, "left").join(used, key, "left").select(
         *key, F.coalesce("projects", none).alias("projects"), F.coalesce("issues", none).alias("issues"),
         F.coalesce("points", F.lit(0.0)).alias("points"), "allowance")
+
+
+def subscription_retention(subscription_history: DataFrame) -> DataFrame:
+    """Subscriptions begun in each month, and how many of them are active at the end of every later one.
+
+    A subscription's state holds from the month it was recorded until the next month with a
+    version.  Only the months in which states begin and end are added up, so the work grows
+    with the versions and not with the months that a subscription lives.  Months end with the
+    last one that was over when the newest row arrived.
+    """
+    recorded = month_start(utc_date("_fivetran_start"))
+    states = subscription_history.groupBy("id", recorded.alias("month")).agg(
+        F.min("created").alias("created"), F.max(F.struct("_fivetran_start", SYNCED, "status")).alias("last"))
+    own = Window.partitionBy("id")
+    spans = states.select(
+        month_start(utc_date(F.min("created").over(own))).alias("cohort"), "month", (F.col("last.status") == "active").alias("active"),
+        F.lead("month").over(own.orderBy("month")).alias("next"), F.row_number().over(own.orderBy("month")).alias("place"))
+
+    def change(month: str, active: int, begun: Column) -> Column:
+        counts = F.when(F.col("active"), active).otherwise(0).alias("active")
+        return F.struct(F.greatest("cohort", month).alias("month"), counts, begun.cast("int").alias("begun"))
+
+    changes = spans.select("cohort", F.inline(F.array(
+        change("month", 1, F.col("place") == 1), F.when(F.col("next").isNotNull(), change("next", -1, F.lit(False))))))
+    monthly = changes.groupBy("cohort", "month").agg(F.sum("active").alias("change"), F.sum("begun").alias("begun"))
+    last = subscription_history.select(F.add_months(month_start(utc_date(F.max(SYNCED))), -1)).scalar()
+    cohorts = monthly.groupBy("cohort").agg(F.sum("begun").alias("subscriptions")).where(F.col("cohort") <= last)
+    months = cohorts.select("cohort", "subscriptions", F.explode(F.sequence("cohort", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    so_far = Window.partitionBy("cohort").orderBy("month")
+    return months.join(monthly.drop("begun"), ["cohort", "month"], "left").select(
+        "cohort", "month", "subscriptions", F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("active"))

@@ -280,3 +280,35 @@ def timesheet_restatements(time_entries: DataFrame) -> DataFrame:
         F.count_if(F.col("now") & ~F.col("closed")).alias("added"), F.count_if(F.col("closed") & ~F.col("now")).alias("removed"),
         F.count_if(changed).alias("changed"))
     return totals.where("added + removed + changed > 0")
+
+
+def rates_by_day(work_tasks: DataFrame, days: DataFrame) -> DataFrame:
+    """Hourly rate of each task on each of ``days`` (task_id, day): the newest live version dated that day or earlier.
+
+    Versions and days go through one window per task, which holds no more rows than the task has versions and days.
+    """
+    version = F.struct("updated_at", SYNCED, F.col("default_hourly_rate").alias("rate"))
+    versions = live_rows(work_tasks).select(F.col("id").alias("task_id"), utc_date("updated_at").alias("day"), version.alias("version"))
+    dated = versions.groupBy("task_id", "day").agg(F.max("version").alias("version")).withColumn("asked", F.lit(False)).unionByName(
+        days.distinct().withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    known = F.max("version").over(Window.partitionBy("task_id").orderBy("day"))
+    return dated.select("task_id", "day", "asked", known["rate"].alias("rate")).where("asked").drop("asked")
+
+
+def billable_value_by_client_month(time_entries: DataFrame, work_tasks: DataFrame, work_clients: DataFrame) -> DataFrame:
+    """Billable hours of each client and month, valued at the rate that their task had on the day worked.
+
+    Hours are added up by client, task and day before rates are joined.  Hours whose task
+    had no rate that day are reported apart.
+    """
+    entries = current_time_entries(time_entries, ["client_id", "task_id", "spent_date", "rounded_hours", "is_billable"])
+    daily = entries.where("is_billable").groupBy("client_id", "task_id", F.col("spent_date").alias("day")).agg(
+        F.sum("rounded_hours").alias("rounded_hours"))
+    priced = daily.join(rates_by_day(work_tasks, daily.select("task_id", "day")), ["task_id", "day"], "left")
+    value = F.coalesce(F.sum(F.col("rounded_hours") * F.col("rate")), F.lit(0.0))
+    totals = priced.groupBy("client_id", month_start("day").alias("month")).agg(
+        _hours().alias("hours"), _hours(F.col("rate").isNull()).alias("unpriced_hours"), value.alias("amount"))
+    newest = F.max(F.struct("updated_at", SYNCED, "currency"))
+    currencies = work_clients.groupBy(F.col("id").alias("client_id")).agg(newest["currency"].alias("currency"))
+    return totals.join(currencies, "client_id", "left").select(
+        "client_id", "month", "currency", "hours", "unpriced_hours", "amount")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from opsdeck import jobs
 from opsdeck.operators.joins import totals_in_periods
-from opsdeck.plans.accounts import crm_person_company_mismatch
-from opsdeck.plans.timesheets import timesheet_restatements
+from opsdeck.plans.accounts import contract_service_gaps, crm_person_company_mismatch
+from opsdeck.plans.search import words
+from opsdeck.plans.subscriptions import subscription_retention
+from opsdeck.plans.timesheets import billable_value_by_client_month, timesheet_restatements
 
 
 def test_directory_and_views_outlive_the_session(spark, sf0001):
@@ -81,3 +83,51 @@ def test_one_shared_company_clears_a_person(spark):
     table = spark.createDataFrame(rows, "record_id string, object_noun string, name string, value string, active_until timestamp")
     assert [tuple(r) for r in crm_person_company_mismatch(table).collect()] == [("p1", ["c1"], ["c2"])]
     assert crm_person_company_mismatch(table.where(F.lit(False))).count() == 0
+
+
+def test_an_active_month_ends_with_the_status_and_may_come_back(spark):
+    def version(i, created, start, status):
+        return i, "c1", status, dt.datetime.fromisoformat(created), dt.datetime.fromisoformat(start), dt.datetime(2025, 5, 1)
+
+    rows = [version("a", "2025-01-10", "2025-01-10", "active"), version("a", "2025-01-10", "2025-02-28T23:59:59", "canceled"),
+            version("a", "2025-01-10", "2025-04-02", "active"), version("b", "2025-01-31", "2025-03-01", "active")]
+    table = spark.createDataFrame(rows * 2, "id string, customer_id string, status string, created timestamp, _fivetran_start timestamp, "
+                                            "_fivetran_synced timestamp")
+    january = dt.date(2025, 1, 1)
+    assert sorted(tuple(r) for r in subscription_retention(table).collect()) == [
+        (january, dt.date(2025, month, 1), 2, active) for month, active in [(1, 1), (2, 0), (3, 1), (4, 2)]]
+    assert subscription_retention(table.where(F.lit(False))).count() == 0
+    contracts = spark.createDataFrame([(1, "c1", dt.date(2025, 1, 5), dt.date(2025, 1, 20)), (2, "c2", dt.date(2025, 4, 30), dt.date(2025, 6, 30)),
+                                       (3, "c1", dt.date(2025, 1, 7), None)], "id int, customer_id string, start_date date, end_date date")
+    assert sorted(tuple(r) for r in contract_service_gaps(contracts, table).collect()) == [
+        ("c1", dt.date(2025, 1, 5), dt.date(2025, 1, 9), "contract_only"),
+        ("c1", dt.date(2025, 1, 20), dt.date(2025, 2, 27), "subscription_only"),
+        ("c1", dt.date(2025, 3, 1), dt.date(2025, 5, 1), "subscription_only"), ("c2", dt.date(2025, 4, 30), dt.date(2025, 5, 1), "contract_only")]
+
+
+def test_a_later_rate_never_reprices_earlier_work(spark):
+    seen = dt.datetime(2025, 6, 1)
+    entries = spark.createDataFrame(
+        [(i, 7, 1, task, dt.date(2025, 1, day), 2.0, True, seen, False, seen) for i, (task, day) in enumerate([(1, 1), (1, 2), (1, 9), (2, 9)])],
+        "id int, client_id int, user_id int, task_id int, spent_date date, rounded_hours double, is_billable boolean, updated_at timestamp, "
+        "_fivetran_deleted boolean, _fivetran_synced timestamp")
+    tasks = spark.createDataFrame([(1, 10.0, dt.datetime(2025, 1, 2, 23), False, seen), (1, 30.0, dt.datetime(2025, 1, 9), False, seen),
+                                   (2, None, dt.datetime(2025, 1, 1), False, seen)],
+                                  "id int, default_hourly_rate double, updated_at timestamp, _fivetran_deleted boolean, _fivetran_synced timestamp")
+    clients = spark.createDataFrame([(7, "EUR", seen, seen)], "id int, currency string, updated_at timestamp, _fivetran_synced timestamp")
+    assert [tuple(r) for r in billable_value_by_client_month(entries, tasks, clients).collect()] == [
+        (7, dt.date(2025, 1, 1), "EUR", 8.0, 4.0, 80.0)]
+
+
+def test_words_of_a_text(spark):
+    text = "Zoë's cóte, ́ ΑΒΓ-12 x_y 漢字"
+    found = spark.createDataFrame([(text,)], "text string").select(words(F.col("text"))).first()[0]
+    assert found == ["zoë", "s", "cóte", "αβγ", "12", "x", "y", "漢字"]
+
+
+def test_later_sessions_look_up_words(spark, sf0001):
+    found = jobs.workspace_search_index(spark, sf0001)
+    name = next(t for n in spark.catalog.listDatabases() if n.name.startswith("replica_")
+                for t in [f"{n.name}.workspace_search_index"] if spark.catalog.tableExists(t))
+    word = found.first().word
+    assert spark.newSession().table(name).where(F.col("word") == word).count() == found.where(F.col("word") == word).count() > 0
