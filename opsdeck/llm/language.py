@@ -92,9 +92,13 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
     keyed = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
     keys = keyed.select("lang", "key").distinct()
-    each = max(1, sample_rows // max(1, keys.select("lang").distinct().count()))
+    sizes = keys.groupBy("lang").count().collect()
+    each = max(1, sample_rows // max(1, len(sizes)))
+    # Hashes are spread evenly, so the lowest ones lie below a bound that only some four times as many stay under.
+    share = F.create_map(*(F.lit(x) for lang, size in sizes for x in (lang, min(1.0, (4 * each + 40) / size))))
+    low = keys.where(F.col("key") / 2.0 ** 64 + 0.5 <= share[F.col("lang")]) if sizes else keys
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = keys.withColumn("place", place).where(F.col("place") <= each).select("lang", "key")
+    chosen = low.withColumn("place", place).where(F.col("place") <= each).select("lang", "key")
     rows = keyed.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"])
 
     @F.arrow_udf("binary")
