@@ -220,6 +220,24 @@ def test_site_names_are_split_whatever_the_number_of_their_pages(spark):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     counts = url_filter.word_counts(pages)
     assert counts.count() > 30_000
-    hosts = spark.createDataFrame([("freebets.net",)], "host string")
-    assert set(url_filter.host_words(hosts, counts).first().words) >= {"free", "bets"}
+    names = spark.createDataFrame([("freebets",)], "name string")
+    assert url_filter.name_words(names, counts).first().words == ["free", "bets"]
     assert {r.verdict for r in url_filter.judge_urls(pages, {}).where("page_id >= 10000").collect()} == {"block"}
+
+
+def test_words_of_blocked_sites_block_others(spark):
+    """Made-up sites: the listed words never stand in the ones that are asked for."""
+    rng = random.Random(5)
+    lucky, plain = ["lucky", "jackpot", "spins", "bonus", "payout"], ["garden", "recipe", "travel", "school", "music", "weather"]
+    rows = []
+    for i in range(400):
+        words, name = (lucky, "casino") if i % 5 == 0 else (plain, "daily")
+        rows.append((i, f"http://{name}-{rng.choice(words)}.net/{rng.choice(words)}/{''.join(rng.sample(words, 2))}"))
+    new = [(1000 + i, f"http://{''.join(rng.sample(lucky if i % 2 else plain, 2))}.net/{rng.choice(lucky if i % 2 else plain)}") for i in range(100)]
+    long = "casino" + "zyxwv" * 7_000
+    pages = spark.createDataFrame([*rows, *new, (2000, f"http://{long}.net/")], "page_id bigint, url string").withColumn(
+        "html", F.lit(None).cast("string"))
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, {}).select("page_id", "verdict").collect()}
+    wrong = sum((found[i] == "block") != bool(i % 2) for i, _ in new)
+    assert wrong <= 2, wrong
+    assert found[2000] == "block"
