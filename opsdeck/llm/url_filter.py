@@ -126,7 +126,8 @@ def _scores(urls: DataFrame, in_names: DataFrame, smoothing: float) -> DataFrame
     bad_pages = F.sum(F.when(F.col("bad"), F.col("pages")).otherwise(0)).alias("bad")
     good_pages = F.sum(F.when(F.col("bad"), 0).otherwise(F.col("pages"))).alias("good")
     by_name = each.groupBy("name").agg(bad_pages, good_pages)
-    by_word = by_name.join(in_names, "name").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).checkpoint()
+    # Learned once from each name, so that a single endless name can't outweigh all others.
+    by_word = by_name.join(in_names.distinct(), "name").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).checkpoint()
     bad, good, size = by_word.agg(F.sum("bad"), F.sum("good"), F.count(F.lit(1))).first()
     bad_all, good_all = urls.agg(bad_pages, good_pages).first()
     prior = log(((bad_all or 0) + smoothing) / ((good_all or 0) + smoothing))
@@ -148,7 +149,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     to allow, counted over all pages.  Every other word of the blocked hosts and of their
     paths is learned too, so a host without a listed word is blocked if its words are
     mostly theirs.  The urls blocked that way are examples for a second and last model.  Run-together names are split in hosts and paths alike, and a word
-    counts as often as it stands in a url.  ``score`` is the log odds for blocking, and a
+    counts as often as it stands in a url; within one name it is learned once.  ``score`` is the log odds for blocking, and a
     url is blocked above 0.  A url without letters in host and path is allowed unless a rule
     says otherwise, with score 0.
     """
