@@ -3,6 +3,7 @@ clients, the hours report linked to tracker issues, and rollups."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -157,12 +158,18 @@ def hours_vs_estimate_per_issue(time_entries: DataFrame, tracker_issues: DataFra
 
 
 def approx_distinct_users_per_client_month(time_entries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct people per client and month by HyperLogLog++ (mergeable sketches,
-    so the partial aggregate is a fixed-size sketch per group and map task)."""
+    """Distinct people per client and month from mergeable HyperLogLog sketches.
+
+    A sketch grows with the people it has seen up to a fixed size, which ``rsd``
+    (its relative standard error then) sets; most client months have a handful
+    of people and cost a few bytes for each.
+    """
     current = current_time_entries(time_entries, ["client_id", "spent_date", "user_id"]).where(
         F.col("spent_date").isNotNull() & F.col("user_id").isNotNull())
+    # Merged sketches of 2^bits registers have a standard error of 1.04 / sqrt(2^bits); Spark takes 4 to 21 bits.
+    bits = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     return current.groupBy("client_id", month_start("spent_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("entries"), F.approx_count_distinct("user_id", rsd).alias("users"))
+        F.count(F.lit(1)).alias("entries"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).alias("users"))
 
 
 def approx_hours_percentiles_per_task(time_entries: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -27,6 +27,32 @@ def test_distinct_users_within_tolerance(spark, sf001):
         assert abs(g.users - row.users) <= tol, key
 
 
+def shuffled_bytes(plan) -> int:
+    """Bytes that the exchanges of a finished plan have written."""
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_client_months_with_few_people_stay_small(spark):
+    """Each of many clients has two people a month, one has 3,000: only the latter needs a large sketch."""
+    few, many = 2_000, 3_000
+    te = spark.range(2 * few + many).selectExpr(
+        "id", f"if(id < {2 * few}, id div 2, -1) AS client_id", "id AS user_id", "DATE'2025-03-09' AS spent_date",
+        "TIMESTAMP'2025-03-10' AS updated_at", "TIMESTAMP'2025-03-10' AS _fivetran_synced", "false AS _fivetran_deleted")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = approx_distinct_users_per_client_month(te)
+        got = {r.client_id: (r.entries, r.users) for r in df.collect()}
+        size = shuffled_bytes(df._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert 0 < size < 1_000 * few
+    entries, users = got.pop(-1)
+    assert entries == many and abs(users - many) <= 0.05 * many
+    assert got == {c: (2, 2) for c in range(few)}
+
+
 def test_percentiles_within_rank_tolerance(spark, sf001):
     te = scan_table(spark, sf001, "time_entries")
     cur = current_time_entries(te).toPandas()
